@@ -1,0 +1,47 @@
+"""Reference SQL (DuckDB dialect) for the gold star schema, used to test it."""
+
+from strata.plans.silver_sql import ALL_SILVER_CTES
+
+GOLD_CTES = (
+    ALL_SILVER_CTES
+    + """,
+customer_rows AS (
+  SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,
+         c.cst_lastname AS last_name, l.cntry AS country, c.cst_marital_status AS marital_status,
+         coalesce(nullif(c.cst_gndr, 'Unknown'), d.gen, 'Unknown') AS gender,
+         d.bdate AS birthdate, c.cst_create_date AS create_date
+  FROM silver_customers c
+  LEFT JOIN silver_demographics d ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(d.cid, ' '))
+  LEFT JOIN silver_locations l ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(l.cid, ' '))),
+dim_customers AS (
+  SELECT CAST(row_number() OVER (
+           ORDER BY customer_id NULLS FIRST, customer_number NULLS FIRST, first_name NULLS FIRST,
+                    last_name NULLS FIRST, country NULLS FIRST, marital_status NULLS FIRST, gender NULLS FIRST,
+                    birthdate NULLS FIRST, create_date NULLS FIRST) AS BIGINT) AS customer_key, *
+  FROM customer_rows),
+product_rows AS (
+  SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name, p.cat_id AS category_id,
+         c.cat AS category, c.subcat AS subcategory, c.maintenance AS maintenance_required, p.prd_cost AS cost,
+         p.prd_line AS product_line, p.prd_start_dt AS start_date
+  FROM silver_products p
+  LEFT JOIN silver_categories c ON upper(rtrim(p.cat_id, ' ')) = upper(rtrim(c.id, ' '))
+  WHERE p.prd_end_dt IS NULL),
+dim_products AS (
+  SELECT CAST(row_number() OVER (
+           ORDER BY start_date NULLS FIRST, product_number NULLS FIRST, product_id NULLS FIRST,
+                    product_name NULLS FIRST, category_id NULLS FIRST, category NULLS FIRST,
+                    subcategory NULLS FIRST, maintenance_required NULLS FIRST, cost NULLS FIRST,
+                    product_line NULLS FIRST) AS BIGINT) AS product_key, *
+  FROM product_rows),
+fact_sales AS (
+  SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key, s.sls_order_dt AS order_date,
+         s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date, s.sls_sales AS sales_amount,
+         s.sls_quantity AS quantity, s.sls_price AS price
+  FROM silver_sales s
+  LEFT JOIN dim_products p ON upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(p.product_number, ' '))
+  LEFT JOIN dim_customers c ON s.sls_cust_id = c.customer_id)"""
+)
+
+DIM_CUSTOMERS_SQL = f"WITH {GOLD_CTES} SELECT * FROM dim_customers"
+DIM_PRODUCTS_SQL = f"WITH {GOLD_CTES} SELECT * FROM dim_products"
+FACT_SALES_SQL = f"WITH {GOLD_CTES} SELECT * FROM fact_sales"
