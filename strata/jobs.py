@@ -10,9 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import checks, reports
+from strata.operators.materialize import scratch_path
+from strata.plans import checks, loads, reports
 from strata.plans.layers import Layers
 from strata.plans.settings import SNAPSHOT_RUN
+from strata.sources import extracts
+from strata.sources.bronze import read_bronze, read_table
+from strata.sources.contracts import BRONZE_TABLES
+from strata.sources.tables import TableStore, new_run_id
 
 
 def _layers(spark: SparkSession, source_dir: str) -> Layers:
@@ -258,3 +263,90 @@ def customer_cohorts_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeat_customers_yearly(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.repeat_customers_yearly(_layers(spark, source_dir).fact_sales)
+
+
+# Landed extracts ------------------------------------------------------------------------------
+
+
+def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "extract_lines")
+
+
+def parse_sales_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted landed sales lines typed by position, with file and line of origin."""
+    return extracts.parse_sales_extracts(_lines(spark, source_dir))
+
+
+def extract_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed line that fails parsing, with the reason and whether its file fails."""
+    return extracts.extract_rejects(_lines(spark, source_dir))
+
+
+def failed_extract_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed files with more than ten rejected lines (they load nothing)."""
+    return extracts.failed_extract_files(_lines(spark, source_dir))
+
+
+# Loads ----------------------------------------------------------------------------------------
+
+
+def _store(spark: SparkSession) -> TableStore:
+    """A fresh store below the cluster's shared checkpoint folder."""
+    return TableStore(spark, scratch_path(spark, "warehouse"))
+
+
+def _given_bronze(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {t: read_bronze(spark, source_dir, t) for t in BRONZE_TABLES}
+
+
+def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every landed file onto the given bronze extracts; one summary row per table."""
+    return loads.load_bronze(_store(spark), _given_bronze(spark, source_dir), _lines(spark, source_dir))
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the six given bronze tables into silver; one row per table with read and written counts."""
+    return loads.load_silver(_store(spark), lambda t: read_bronze(spark, source_dir, t), SNAPSHOT_RUN)
+
+
+def _published_silver(spark: SparkSession, source_dir: str) -> TableStore:
+    store = _store(spark)
+    loads.load_silver(store, lambda t: read_bronze(spark, source_dir, t), SNAPSHOT_RUN)
+    return store
+
+
+def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the given bronze tables, then build and publish both dimensions and the fact."""
+    store = _published_silver(spark, source_dir)
+    return loads.publish_gold(store, lambda t: store.read("silver", t))
+
+
+def run_silver_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offending-row counts of every silver and raw-sales check, rows kept for inspection."""
+    store = _published_silver(spark, source_dir)
+    frames = loads.silver_check_frames(
+        lambda t: store.read("silver", t), read_bronze(spark, source_dir, "crm_sales_details"), SNAPSHOT_RUN
+    )
+    return loads.run_checks(store, frames, "silver_checks")
+
+
+def run_gold_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offending-row counts of the gold key-uniqueness, integrity and fan-out checks."""
+    store = _published_silver(spark, source_dir)
+    loads.publish_gold(store, lambda t: store.read("silver", t))
+    return loads.run_checks(store, loads.gold_check_frames(lambda t: store.read("gold", t)), "gold_checks")
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed files through bronze, silver, gold and checks in one resumable run; returns the fact."""
+    store = _store(spark)
+    return loads.refresh_warehouse(
+        store, _given_bronze(spark, source_dir), _lines(spark, source_dir), SNAPSHOT_RUN, new_run_id()
+    )
+
+
+def upsert_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver customers seeded from the full extract, then merged with every landed customer file."""
+    store = _store(spark)
+    loads.initialise_customers(store, read_bronze(spark, source_dir, "crm_cust_info"), SNAPSHOT_RUN)
+    return loads.upsert_customers(store, _lines(spark, source_dir), SNAPSHOT_RUN)
