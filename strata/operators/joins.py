@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.keys import match_key
+from strata.operators.materialize import known_rows
 
 # Row limits; a broadcast table is held in memory by every executor.
 BROADCAST_ROWS = 2_000_000
@@ -23,8 +24,15 @@ SALT_BUCKETS = 64
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """Count ``df`` (cheap for materialised or small inputs) against ``max_rows``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` has at most ``max_rows`` rows.
+
+    A materialised input already knows its count; otherwise at most
+    ``max_rows + 1`` rows are counted, so a large input is not scanned in full.
+    """
+    rows = known_rows(df)
+    if rows is None:
+        rows = df.limit(max_rows + 1).count()
+    return rows <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -45,12 +53,16 @@ def skew_safe_left_join(
     broadcast_rows: int = BROADCAST_ROWS,
     hot_key_rows: int = HOT_KEY_ROWS,
     salt_buckets: int = SALT_BUCKETS,
+    right_is_small: bool | None = None,
 ) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON left_key = right_key, keeping every left row.
 
     NULL keys never match.  Every matching pair is a row (no de-duplication).
+    ``right_is_small`` may carry a size decision already made for ``right``.
     """
-    if is_small(right, broadcast_rows):
+    if right_is_small is None:
+        right_is_small = is_small(right, broadcast_rows)
+    if right_is_small:
         return left.join(F.broadcast(right), F.col(left_key) == F.col(right_key), "left")
 
     # Rows with a NULL key can never match; keep them out of the shuffle so a

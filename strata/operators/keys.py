@@ -2,9 +2,9 @@
 
 ``row_number()`` over an unpartitioned window funnels every row through one task.
 Instead the rows are range-partitioned and sorted by the key order, each row
-records its partition and position, the result is checkpointed so the sampled
-range boundaries are fixed, and a tiny per-partition count gives each
-partition's offset.  The offsets table has one row per partition, so
+records its partition and position, the result is written once below the
+checkpoint folder so the sampled range boundaries are fixed, and a tiny
+per-partition count gives each partition's offset.  The offsets table has one row per partition, so
 broadcasting it is bounded by the partition count, not by the data.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions._col import ColumnOrName, as_col
-from strata.operators.materialize import materialize
+from strata.operators.materialize import known_rows, materialize, with_known_rows
 
 _PART, _POS, _OFFSET, _ROWS = "_sk_part", "_sk_pos", "_sk_offset", "_sk_rows"
 
@@ -38,11 +38,12 @@ def with_surrogate_key(df: DataFrame, order: Sequence[ColumnOrName], name: str)
         # Partition index in the upper bits, position within the sorted partition below.
         F.monotonically_increasing_id().alias(_POS),
     )
-    staged = materialize(tagged)
+    staged = materialize(tagged, "surrogate-keys")
     counts = staged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_ROWS))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum(_ROWS).over(before), F.lit(0)).alias(_OFFSET))
     local_pos = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    return staged.join(F.broadcast(offsets), _PART).select(
+    keyed = staged.join(F.broadcast(offsets), _PART).select(
         (F.col(_OFFSET) + local_pos + F.lit(1)).cast("long").alias(name), *[F.col(c) for c in columns]
     )
+    return with_known_rows(keyed, known_rows(staged))

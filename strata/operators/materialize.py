@@ -1,17 +1,24 @@
 """Cutting lineage through the cluster's reliable checkpoint folder.
 
 Anything that must be computed exactly once (sampled range boundaries, a
-dimension whose keys a fact will reference) is materialised with a reliable
-``checkpoint()`` into ``spark.checkpoint.dir``, which survives executor loss.
-The folder is read from the session and never invented here.
+dimension whose keys a fact will reference) is written as a Parquet table into
+a fresh folder below ``spark.checkpoint.dir`` and read back.  The written table
+survives executor loss, carries exact on-disk size statistics for the planner,
+and its row count comes from the write itself.
+The folder is read from the session; only a local master (where every task runs
+on this machine) falls back to a temporary folder of its own.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+ROWS_ATTRIBUTE = "strata_rows"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -22,6 +29,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if path:
             spark.sparkContext.setCheckpointDir(path)
             path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A local master runs every task on this machine, so its own temporary
+        # folder is the shared folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-checkpoints-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
@@ -35,7 +47,24 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and read it back from the reliable checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, purpose: str = "staged") -> DataFrame:
+    """Compute ``df`` once, write it below the checkpoint folder and read it back.
+
+    The returned DataFrame remembers its row count (see ``known_rows``).
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    obs = Observation(f"{purpose}-{uuid.uuid4().hex}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    staged = spark.read.parquet(path)
+    return with_known_rows(staged, int(obs.get["rows"]))
+
+
+def with_known_rows(df: DataFrame, rows: int) -> DataFrame:
+    setattr(df, ROWS_ATTRIBUTE, rows)
+    return df
+
+
+def known_rows(df: DataFrame) -> int | None:
+    """The exact row count of a materialised DataFrame, when this process knows it."""
+    return getattr(df, ROWS_ATTRIBUTE, None)

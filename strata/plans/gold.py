@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import match_key, source_precedence
-from strata.operators.joins import skew_safe_left_join
+from strata.operators.joins import is_small, skew_safe_left_join
 from strata.operators.keys import with_surrogate_key
+from strata.operators.materialize import known_rows, with_known_rows
 
 CUSTOMER_COLUMNS = [
     "customer_id",
@@ -105,7 +106,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
     order = ["start_date", "product_number"] + [c for c in PRODUCT_COLUMNS if c not in ("start_date", "product_number")]
     keyed = with_surrogate_key(joined, order, "product_key")
-    return keyed.select("product_key", *PRODUCT_COLUMNS)
+    return with_known_rows(keyed.select("product_key", *PRODUCT_COLUMNS), known_rows(keyed))
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -113,11 +114,14 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
 
     Unmatched lines stay once with a NULL key; natural keys are not output.
     """
+    products_small, customers_small = is_small(products), is_small(customers)
     prod_keys = products.select(match_key("product_number").alias("_dim_pn"), "product_key")
     cust_keys = customers.select(F.col("customer_id").alias("_dim_cid"), "customer_key")
     lines = sales.withColumn("_sls_pn", match_key("sls_prd_key"))
-    with_product = skew_safe_left_join(lines, prod_keys, "_sls_pn", "_dim_pn")
-    with_customer = skew_safe_left_join(with_product, cust_keys, "sls_cust_id", "_dim_cid")
+    with_product = skew_safe_left_join(lines, prod_keys, "_sls_pn", "_dim_pn", right_is_small=products_small)
+    with_customer = skew_safe_left_join(
+        with_product, cust_keys, "sls_cust_id", "_dim_cid", right_is_small=customers_small
+    )
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
