@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators import profile
 from strata.operators.materialize import scratch_path
-from strata.plans import checks, loads, reports
+from strata.plans import analytics, checks, ingest, loads, reports
 from strata.plans.layers import Layers
 from strata.plans.settings import SNAPSHOT_RUN
 from strata.sources import extracts
 from strata.sources.bronze import read_bronze, read_table
 from strata.sources.contracts import BRONZE_TABLES
 from strata.sources.tables import TableStore, new_run_id
+from strata.streaming import sales_extracts
 
 
 def _layers(spark: SparkSession, source_dir: str) -> Layers:
@@ -350,3 +352,84 @@ def upsert_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _store(spark)
     loads.initialise_customers(store, read_bronze(spark, source_dir, "crm_cust_info"), SNAPSHOT_RUN)
     return loads.upsert_customers(store, _lines(spark, source_dir), SNAPSHOT_RUN)
+
+
+# Profiles -------------------------------------------------------------------------------------
+
+
+def _each_bronze(spark: SparkSession, source_dir: str, build) -> DataFrame:
+    frames = [build(read_bronze(spark, source_dir, t), t) for t in BRONZE_TABLES]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def profile_bronze_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact row, NULL and distinct counts and text lengths of every bronze column."""
+    return _each_bronze(spark, source_dir, lambda df, t: profile.profile_columns(df, t))
+
+
+def approx_profile_bronze_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row and NULL counts with sketch-estimated distinct counts of every bronze column."""
+    return _each_bronze(spark, source_dir, lambda df, t: profile.profile_columns(df, t, approximate=True))
+
+
+def text_length_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze text values over the 50-character contract limit, per table and column."""
+    return _each_bronze(spark, source_dir, profile.text_length_violations)
+
+
+# Approximate and advanced analytics -----------------------------------------------------------
+
+
+def approx_customers_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_customers_per_month(_layers(spark, source_dir).fact_sales)
+
+
+def approx_sales_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_sales_amount_quantiles(_layers(spark, source_dir).fact_sales)
+
+
+def approx_frequent_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_frequent_products(read_bronze(spark, source_dir, "crm_sales_details"))
+
+
+def product_pairs_in_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.product_pairs_in_orders(_layers(spark, source_dir).fact_sales)
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency/frequency/spend segments of customers found with k-means."""
+    w = _layers(spark, source_dir)
+    return analytics.customer_segments(w.sales, w.dim_customers)
+
+
+def sales_forecast_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next months' sales per category from a trend-and-seasonality fit of the monthly history."""
+    w = _layers(spark, source_dir)
+    return analytics.sales_forecast_monthly(w.sales, w.dim_products)
+
+
+# Landed sales lines and streams ---------------------------------------------------------------
+
+
+def sales_extract_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted landed sales lines by arrival day and days late."""
+    return ingest.sales_extract_lateness(_lines(spark, source_dir))
+
+
+def stream_sales_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the landed lines table through the ingestion job and return every accepted, cleaned line."""
+    root = scratch_path(spark, "sales-stream")
+    return sales_extracts.run_sales_ingestion(
+        spark, source_dir, f"{root}/output", f"{root}/checkpoint", file_glob="extract_lines.parquet"
+    )
+
+
+def stream_daily_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the landed lines table through the running daily totals and return the totals."""
+    root = scratch_path(spark, "sales-totals-stream")
+    return sales_extracts.run_daily_totals(
+        spark, source_dir, f"{root}/output", f"{root}/checkpoint", file_glob="extract_lines.parquet"
+    )

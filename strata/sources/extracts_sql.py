@@ -73,14 +73,18 @@ FAILED_EXTRACT_FILES_SQL = f"""WITH {JUDGED_LINES_CTE}
 SELECT file_name, target_table, arrived_at, data_lines, rejected_lines FROM files WHERE file_failed"""
 
 
-def accepted_rows_sql(table: str, extra: str = "") -> str:
+def accepted_rows_select(table: str) -> str:
+    """SELECT of the typed accepted lines of ``table`` (file, line, arrival, columns) over ``judged``/``files``."""
     typed = ", ".join(
         f"{_typed(f'fields[{i}]', f.dataType)} AS {f.name}" for i, f in enumerate(BRONZE[table].fields, start=1)
     )
-    return f"""WITH {JUDGED_LINES_CTE}
-SELECT j.file_name, j.line_no, {extra}{typed}
+    return f"""SELECT j.file_name, j.line_no, j.arrived_at, {typed}
 FROM judged j JOIN files f USING (file_name)
 WHERE j.target_table = '{table}' AND j.reason IS NULL AND NOT f.file_failed"""
 
 
-PARSE_SALES_EXTRACTS_SQL = accepted_rows_sql("crm_sales_details")
+ACCEPTED_SALES_CTES = f"""{JUDGED_LINES_CTE},
+accepted_sales AS ({accepted_rows_select("crm_sales_details")})"""
+
+PARSE_SALES_EXTRACTS_SQL = f"""WITH {ACCEPTED_SALES_CTES}
+SELECT * EXCLUDE (arrived_at) FROM accepted_sales"""

@@ -1,0 +1,13 @@
+"""Reference SQL (DuckDB dialect) for the final results of the sales extract streams."""
+
+from strata.plans.ingest_sql import CLEANED_SALES_EXTRACTS_CTES
+
+STREAM_SALES_EXTRACTS_SQL = f"""WITH {CLEANED_SALES_EXTRACTS_CTES}
+SELECT file_name, line_no, sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt,
+       sls_sales, sls_quantity, sls_price
+FROM cleaned_sales"""
+
+STREAM_DAILY_SALES_TOTALS_SQL = f"""WITH {CLEANED_SALES_EXTRACTS_CTES}
+SELECT sls_order_dt AS order_date, count(*) AS lines, CAST(sum(sls_sales) AS BIGINT) AS total_sales,
+       CAST(sum(sls_quantity) AS BIGINT) AS total_quantity
+FROM cleaned_sales GROUP BY sls_order_dt"""

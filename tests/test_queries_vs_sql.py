@@ -5,10 +5,23 @@ from __future__ import annotations
 import pytest
 
 from strata import jobs
-from strata.plans import checks_sql, gold_sql, reports_sql, silver_sql
+from strata.operators import profile_sql
+from strata.plans import analytics_sql, checks_sql, gold_sql, ingest_sql, reports_sql, silver_sql
+from strata.sources import extracts_sql
+from strata.streaming import sales_extracts_sql
 from tests.compare import assert_same_rows
 
-SQL_MODULES = (silver_sql, gold_sql, checks_sql, reports_sql)
+SQL_MODULES = (
+    silver_sql,
+    gold_sql,
+    checks_sql,
+    reports_sql,
+    extracts_sql,
+    ingest_sql,
+    profile_sql,
+    analytics_sql,
+    sales_extracts_sql,
+)
 
 QUERIES = [
     "silver_customers",
@@ -62,6 +75,15 @@ QUERIES = [
     "order_fulfilment_monthly",
     "customer_cohorts_monthly",
     "repeat_customers_yearly",
+    "parse_sales_extracts",
+    "extract_rejects",
+    "failed_extract_files",
+    "sales_extract_lateness",
+    "profile_bronze_columns",
+    "text_length_violations",
+    "product_pairs_in_orders",
+    "stream_sales_extracts",
+    "stream_daily_sales_totals",
 ]
 
 
