@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.history import keep_latest
+from strata.operators.materialize import materialize
 from strata.plans import checks, gold, silver
 from strata.plans.settings import RunSettings
 from strata.sources import extracts
@@ -46,7 +47,10 @@ def load_bronze(
     spark = store.spark
     run_id = run_id or new_run_id()
     try:
-        files = extracts.all_files(lines)
+        # Parse every line once; each table's rows and the quarantine derive from this.
+        judged = materialize(extracts.judged_lines(lines), "judged-lines")
+        summary = materialize(extracts.file_summary(judged), "file-summary")
+        files = extracts.all_files(lines, summary)
         per_table = {
             r["target_table"]: r
             for r in files.groupBy("target_table")
@@ -59,9 +63,9 @@ def load_bronze(
         }
         written: list[Written] = []
         log_rows = []
-        summary = []
+        report = []
         for table in BRONZE_TABLES:
-            landed = extracts.accepted_rows(lines, table).drop("file_name", "line_no", "arrived_at")
+            landed = extracts.accepted_from(judged, summary, table).drop("file_name", "line_no", "arrived_at")
             given_obs, landed_obs = Observation(f"given_{table}_{run_id}"), Observation(f"landed_{table}_{run_id}")
             combined = given[table].observe(given_obs, F.count(F.lit(1)).alias("n")).unionByName(
                 landed.observe(landed_obs, F.count(F.lit(1)).alias("n"))
@@ -70,7 +74,7 @@ def load_bronze(
             written.append(w)
             loaded = int(landed_obs.get["n"])
             stats = per_table.get(table)
-            summary.append(
+            report.append(
                 (
                     table,
                     int(stats["files_loaded"]) if stats else 0,
@@ -81,14 +85,14 @@ def load_bronze(
                 )
             )
             log_rows.append((run_id, "bronze", table, int(given_obs.get["n"]) + loaded, w.rows, w.seconds, "ok", None))
-        rejects = extracts.extract_rejects(lines).withColumn("run_id", F.lit(run_id))
+        rejects = extracts.rejects_from(judged, summary).withColumn("run_id", F.lit(run_id))
         written.append(store.write(rejects, "quarantine", "extract_rejects", run_id))
         store.publish(written, run_id)
         store.append_log(log_rows)
     except Exception as exc:
         _log_failure(store, run_id, "bronze", exc)
         raise
-    return spark.createDataFrame(summary, SUMMARY_SCHEMA)
+    return spark.createDataFrame(report, SUMMARY_SCHEMA)
 
 
 # Silver -------------------------------------------------------------------------------------
@@ -279,14 +283,14 @@ def refresh_warehouse(
     settings: RunSettings,
     run_id: str,
     stop_after: str | None = None,
-) -> DataFrame:
+) -> DataFrame | None:
     """Landed files -> bronze -> silver -> gold -> checks, resumable by ``run_id``.
 
     Each completed step is recorded in ``_run_state``; calling again with the same
     ``run_id`` skips the recorded steps, so a stop at any point resumes without
     loading a line twice.  The last published gold stays readable throughout.
     ``stop_after`` ends the run after the named step (used to exercise resuming).
-    Returns the published sales fact.
+    Returns the published sales fact, or None when the run stopped before the end.
     """
     spark = store.spark
     done = {
@@ -330,6 +334,6 @@ def refresh_warehouse(
             continue
         action()
         if finish(step):
-            break
+            return None
     return store.read("gold", "fact_sales")
 

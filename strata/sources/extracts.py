@@ -131,12 +131,14 @@ def file_summary(judged: DataFrame) -> DataFrame:
     )
 
 
-def all_files(lines: DataFrame) -> DataFrame:
+def all_files(lines: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Every landed file, including those with no data line, with its summary (zeros when empty)."""
     files = lines.groupBy("file_name").agg(
         F.first("target_table").alias("target_table"), F.min("arrived_at").alias("arrived_at")
     )
-    summary = file_summary(judged_lines(lines)).select("file_name", "data_lines", "rejected_lines", "file_failed")
+    if summary is None:
+        summary = file_summary(judged_lines(lines))
+    summary = summary.select("file_name", "data_lines", "rejected_lines", "file_failed")
     return files.join(summary, "file_name", "left").select(
         "file_name",
         "target_table",
@@ -147,10 +149,9 @@ def all_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def extract_rejects(lines: DataFrame) -> DataFrame:
-    """Every rejected data line with its reason and whether its whole file fails."""
-    judged = judged_lines(lines)
-    failed = broadcast_if_small(file_summary(judged).select("file_name", "file_failed"))
+def rejects_from(judged: DataFrame, summary: DataFrame) -> DataFrame:
+    """Rejected lines of already judged lines, flagged with their file's outcome."""
+    failed = broadcast_if_small(summary.select("file_name", "file_failed"))
     return (
         judged.where(F.col("reason").isNotNull())
         .join(failed, "file_name", "left")
@@ -158,6 +159,12 @@ def extract_rejects(lines: DataFrame) -> DataFrame:
     )
 
 
+def extract_rejects(lines: DataFrame) -> DataFrame:
+    """Every rejected data line with its reason and whether its whole file fails."""
+    judged = judged_lines(lines)
+    return rejects_from(judged, file_summary(judged))
+
+
 def failed_extract_files(lines: DataFrame) -> DataFrame:
     """Files with more than ``MAX_REJECTS`` rejected lines; they load nothing."""
     return (
@@ -167,13 +174,12 @@ def failed_extract_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
-    """Typed rows of ``table`` from accepted lines of files that do not fail, with their origin."""
-    judged = judged_lines(lines.where(F.col("target_table") == F.lit(table)), (table,))
+def accepted_from(judged: DataFrame, summary: DataFrame, table: str) -> DataFrame:
+    """Typed rows of ``table`` from already judged lines, leaving out failed files."""
     failed = broadcast_if_small(
-        file_summary(judged).where(F.col("file_failed")).select(F.col("file_name").alias("_failed_file"))
+        summary.where(F.col("file_failed")).select(F.col("file_name").alias("_failed_file"))
     )
-    accepted = judged.where(F.col("reason").isNull()).join(
+    accepted = judged.where(F.col("reason").isNull() & (F.col("target_table") == F.lit(table))).join(
         failed, F.col("file_name") == F.col("_failed_file"), "left_anti"
     )
     return with_fields(accepted.select("file_name", "line_no", "arrived_at", "line")).select(
@@ -181,6 +187,12 @@ def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
     )
 
 
+def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
+    """Typed rows of ``table`` from accepted lines of files that do not fail, with their origin."""
+    judged = judged_lines(lines.where(F.col("target_table") == F.lit(table)), (table,))
+    return accepted_from(judged, file_summary(judged), table)
+
+
 def parse_sales_extracts(lines: DataFrame) -> DataFrame:
     """Accepted sales lines typed by position, identified by file and line number."""
     return accepted_rows(lines, "crm_sales_details").drop("arrived_at")

@@ -65,6 +65,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.catalog_prefix = catalog_prefix
+        # Versions this object published; other processes read the pointer log.
+        self._published: dict[tuple[str, str], str] = {}
 
     # Writing -------------------------------------------------------------------------------
     def write(self, df: DataFrame, layer: str, table: str, run_id: str) -> Written:
@@ -83,6 +85,7 @@ class TableStore:
             self._pointer_path
         )
         for w in written:
+            self._published[(w.layer, w.table)] = w.path
             self._register_view(w.layer, w.table, w.path)
 
     def append_log(self, rows: list[tuple]) -> None:
@@ -96,6 +99,8 @@ class TableStore:
 
     # Reading -------------------------------------------------------------------------------
     def current_path(self, layer: str, table: str) -> str | None:
+        if (layer, table) in self._published:
+            return self._published[(layer, table)]
         if not self._exists(self._pointer_path):
             return None
         latest = (
