@@ -17,10 +17,15 @@ def int_to_date(c: ColumnOrName) -> Column:
     impossible days (a 30 February) all give NULL.
     """
     col = as_col(c)
-    return F.when(
-        col.between(10000000, 99999999),
-        F.try_to_date(col.cast("string"), "yyyyMMdd"),
-    )
+    # Split the digits arithmetically; the constructor returns NULL for a day
+    # that does not exist.  Same result as parsing the text, without a
+    # per-row formatter.
+    year = (col / 10000).cast("int")
+    month = (col / 100).cast("int") % 100
+    day = col % 100
+    zero = F.lit(0)
+    built = F.try_make_timestamp_ntz(years=year, months=month, days=day, hours=zero, mins=zero, secs=zero)
+    return F.when(col.between(10000000, 99999999), built.cast("date"))
 
 
 def timestamp_to_date(c: ColumnOrName) -> Column:

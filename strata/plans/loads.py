@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.history import keep_latest
-from strata.operators.materialize import materialize
 from strata.plans import checks, gold, silver
 from strata.plans.settings import RunSettings
 from strata.sources import extracts
@@ -48,8 +47,7 @@ def load_bronze(
     run_id = run_id or new_run_id()
     try:
         # Parse every line once; each table's rows and the quarantine derive from this.
-        judged = materialize(extracts.judged_lines(lines), "judged-lines")
-        summary = materialize(extracts.file_summary(judged), "file-summary")
+        judged, summary = extracts.judge(lines)
         files = extracts.all_files(lines, summary)
         per_table = {
             r["target_table"]: r

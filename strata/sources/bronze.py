@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.sources.contracts import BRONZE, conform_schema
+from strata.sources.contracts import BRONZE, STORED, conform_schema
 
 
 def table_path(source_dir: str, table: str) -> str:
@@ -15,8 +15,15 @@ def table_path(source_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Read one stored table as Parquet (column pruning and filters reach the scan)."""
-    return spark.read.parquet(table_path(source_dir, table))
+    """Read one stored table as Parquet (column pruning and filters reach the scan).
+
+    Known tables are read with their declared schema, which spares reading file
+    footers to infer it.
+    """
+    reader = spark.read
+    if table in STORED:
+        reader = reader.schema(STORED[table])
+    return reader.parquet(table_path(source_dir, table))
 
 
 def read_bronze(spark: SparkSession, source_dir: str, table: str) -> DataFrame:

@@ -54,6 +54,13 @@ BRONZE = {
 
 BRONZE_TABLES = tuple(BRONZE)
 
+# Landed extract files, one row per raw line.
+EXTRACT_LINES = _schema(
+    "file_name string, target_table string, line_no bigint, line string, arrived_at timestamp_ntz"
+)
+
+STORED = {**BRONZE, "extract_lines": EXTRACT_LINES}
+
 AUDIT_COLUMN = "dwh_create_date"
 
 SILVER = {

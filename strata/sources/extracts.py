@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.joins import broadcast_if_small
+from strata.operators.materialize import materialize
 from strata.sources.contracts import BRONZE, TEXT_LIMIT
 
 MAX_REJECTS = 10
@@ -131,6 +132,18 @@ def file_summary(judged: DataFrame) -> DataFrame:
     )
 
 
+def judge(lines: DataFrame, tables: tuple[str, ...] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Judge every data line once and summarise every file; both results are materialised.
+
+    Reading the stored judgement keeps the optimizer from re-splitting a line
+    inside every pushed-down predicate, and lets the rows, the quarantine and the
+    file report all derive from one parse.
+    """
+    judged = materialize(judged_lines(lines, tables), "judged-lines")
+    summary = materialize(file_summary(judged), "file-summary")
+    return judged, summary
+
+
 def all_files(lines: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Every landed file, including those with no data line, with its summary (zeros when empty)."""
     files = lines.groupBy("file_name").agg(
@@ -161,15 +174,14 @@ def rejects_from(judged: DataFrame, summary: DataFrame) -> DataFrame:
 
 def extract_rejects(lines: DataFrame) -> DataFrame:
     """Every rejected data line with its reason and whether its whole file fails."""
-    judged = judged_lines(lines)
-    return rejects_from(judged, file_summary(judged))
+    return rejects_from(*judge(lines))
 
 
 def failed_extract_files(lines: DataFrame) -> DataFrame:
     """Files with more than ``MAX_REJECTS`` rejected lines; they load nothing."""
+    _, summary = judge(lines)
     return (
-        file_summary(judged_lines(lines))
-        .where(F.col("file_failed"))
+        summary.where(F.col("file_failed"))
         .select("file_name", "target_table", "arrived_at", "data_lines", "rejected_lines")
     )
 
@@ -189,8 +201,8 @@ def accepted_from(judged: DataFrame, summary: DataFrame, table: str) -> DataFram
 
 def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
     """Typed rows of ``table`` from accepted lines of files that do not fail, with their origin."""
-    judged = judged_lines(lines.where(F.col("target_table") == F.lit(table)), (table,))
-    return accepted_from(judged, file_summary(judged), table)
+    judged, summary = judge(lines.where(F.col("target_table") == F.lit(table)), (table,))
+    return accepted_from(judged, summary, table)
 
 
 def parse_sales_extracts(lines: DataFrame) -> DataFrame:

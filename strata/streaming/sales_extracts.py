@@ -25,21 +25,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.plans.ingest import SALES_TABLE, clean_sales_lines, daily_totals
 from strata.sources import extracts
+from strata.sources.contracts import EXTRACT_LINES
 
-LINES_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("target_table", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("arrived_at", T.TimestampNTZType()),
-    ]
-)
+LINES_SCHEMA = EXTRACT_LINES
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -99,9 +91,12 @@ def ingest_batch(batch: DataFrame, batch_id: int, output_root: str) -> None:
     """Judge, clean and write one micro-batch of landed lines (idempotent per ``batch_id``)."""
     lines = _new_sales_files(batch, output_root, batch_id).persist()
     try:
-        accepted = clean_sales_lines(extracts.accepted_rows(lines, SALES_TABLE)).select(*OUTPUT_COLUMNS)
+        judged, summary = extracts.judge(lines, (SALES_TABLE,))
+        accepted = clean_sales_lines(extracts.accepted_from(judged, summary, SALES_TABLE)).select(*OUTPUT_COLUMNS)
         accepted.write.mode("overwrite").parquet(_batch_path(output_root, ACCEPTED, batch_id))
-        extracts.extract_rejects(lines).write.mode("overwrite").parquet(_batch_path(output_root, REJECTED, batch_id))
+        extracts.rejects_from(judged, summary).write.mode("overwrite").parquet(
+            _batch_path(output_root, REJECTED, batch_id)
+        )
         _record_handled(lines, output_root, batch_id)
     finally:
         lines.unpersist()
@@ -112,7 +107,8 @@ def totals_batch(batch: DataFrame, batch_id: int, output_root: str) -> None:
     spark = batch.sparkSession
     lines = _new_sales_files(batch, output_root, batch_id).persist()
     try:
-        partial = daily_totals(clean_sales_lines(extracts.accepted_rows(lines, SALES_TABLE)))
+        judged, summary = extracts.judge(lines, (SALES_TABLE,))
+        partial = daily_totals(clean_sales_lines(extracts.accepted_from(judged, summary, SALES_TABLE)))
         previous = _read_partitions(
             spark, output_root, TOTALS, "order_date date, lines bigint, total_sales bigint, total_quantity bigint"
         )
