@@ -26,19 +26,37 @@ def _unpivot(summary: DataFrame, table: str, per_column: list[tuple[str, list[Co
     return summary.select(F.explode(F.array(*structs)).alias("p")).select("p.*")
 
 
-def profile_columns(df: DataFrame, table: str, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+# log2 of the HLL sketch size: 2^14 buckets give about 0.8% relative standard error.
+HLL_LG_K = 14
+
+
+def sketch_input(df: DataFrame, column: str) -> Column:
+    """The column in a type the HLL sketch accepts; other types compare through their text form."""
+    dtype = df.schema[column].dataType
+    col = F.col(column)
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return col
+    return col.cast("string")
+
+
+def approx_distinct(df: DataFrame, column: str, lg_k: int = HLL_LG_K) -> Column:
+    """Estimated distinct non-NULL values from a mergeable HLL sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(df, column), lg_k))
+
+
+def profile_columns(df: DataFrame, table: str, approximate: bool = False) -> DataFrame:
     """Row count, NULL count and distinct count of every column (plus text lengths when exact).
 
-    Distinct values compare exactly as stored.  ``approximate`` uses HyperLogLog++
-    sketches (relative standard deviation ``rsd``) instead of exact distinct counts,
-    avoiding the per-column shuffle of distinct values.
+    Distinct values compare exactly as stored.  ``approximate`` uses HLL sketches
+    instead of exact distinct counts, avoiding the per-column shuffle of distinct
+    values; sketches are mergeable, so partial results combine map-side.
     """
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):
         col = F.col(c)
         aggs.append(F.count_if(col.isNull()).alias(f"_n{i}"))
         if approximate:
-            aggs.append(F.approx_count_distinct(col, rsd).alias(f"_d{i}"))
+            aggs.append(approx_distinct(df, c).alias(f"_d{i}"))
         else:
             aggs.append(F.count_distinct(col).alias(f"_d{i}"))
             if _is_string(df, c):

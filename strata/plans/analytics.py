@@ -1,6 +1,6 @@
 """Approximate dashboards, market-basket pairs, customer segments and a sales forecast.
 
-Approximate reports use mergeable sketches (HyperLogLog++, quantile summaries,
+Approximate reports use mergeable sketches (HLL, quantile summaries,
 Misra-Gries) so their cost is one pass with map-side partial aggregation.
 """
 
@@ -13,7 +13,7 @@ from strata.functions import month_start
 from strata.operators.sketches import frequent_items
 
 # Accuracy targets of the approximate reports.
-DISTINCT_RSD = 0.01
+HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 HEAVY_HITTER_SHARE = 0.01
 HEAVY_HITTER_ERROR = 0.001
@@ -24,7 +24,7 @@ def approx_customers_per_month(fact: DataFrame) -> DataFrame:
     rows = fact.where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
     return rows.groupBy(month_start("order_date").alias("month")).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("customer_key", DISTINCT_RSD).cast("bigint").alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", HLL_LG_K)).cast("bigint").alias("approx_customers"),
     )
 
 
