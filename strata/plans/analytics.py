@@ -49,24 +49,53 @@ def approx_frequent_products(bronze_sales: DataFrame) -> DataFrame:
     return found.select(F.col("item").alias("sls_prd_key"), F.col("estimate").alias("approx_lines"), "share")
 
 
-def product_pairs_in_orders(fact: DataFrame) -> DataFrame:
+# An order with more distinct products than this has its pairs formed by
+# SALT_BUCKETS tasks instead of one.
+HOT_BASKET_PRODUCTS = 2_000
+BASKET_SALT_BUCKETS = 32
+
+
+def product_pairs_in_orders(
+    fact: DataFrame, hot_basket_products: int = HOT_BASKET_PRODUCTS, salt_buckets: int = BASKET_SALT_BUCKETS
+) -> DataFrame:
     """Number of orders containing each unordered pair of different products.
 
-    Lines are first reduced to distinct (order, product) pairs with map-side
-    aggregation, so repeated lines of a hot product cost nothing extra.  The
-    self-join on the order number then forms each order's product pairs, and the
-    per-pair counts are partially aggregated in the same stage before the only
-    shuffle of pairs.
+    Lines are first reduced to distinct (order, product) with map-side
+    aggregation, so repeated lines of a hot product cost nothing extra.  Pairs
+    are formed by a self-join on the order number and counted with partial
+    aggregation in the same stage.  Orders with more than
+    ``hot_basket_products`` distinct products are salted: one side is split by a
+    hash of the product into ``salt_buckets`` groups and the other side is
+    repeated per group, so the pairs of one huge order are formed by many tasks.
+    A NULL order number is not an order, as in every distinct-order count.
     """
-    baskets = (
-        fact.where(F.col("product_key").isNotNull())
-        .select("order_number", "product_key")
-        .distinct()
-    )
-    a = baskets.select(F.col("order_number").alias("_order"), F.col("product_key").alias("product_a"))
-    b = baskets.select(F.col("order_number").alias("_order_b"), F.col("product_key").alias("product_b"))
-    # A NULL order number is not an order, as in every distinct-order count.
-    pairs = a.join(b, (F.col("_order") == F.col("_order_b")) & (F.col("product_a") < F.col("product_b")))
+    baskets = fact.where(F.col("product_key").isNotNull() & F.col("order_number").isNotNull()).select(
+        "order_number", "product_key"
+    ).distinct()
+    sizes = baskets.groupBy("order_number").agg(F.count(F.lit(1)).alias("_products"))
+    hot = sizes.where(F.col("_products") > hot_basket_products).select(
+        F.col("order_number").alias("_hot_order"), F.lit(True).alias("_is_hot")
+    )
+    # At most rows / hot_basket_products orders can be hot.
+    flagged = baskets.join(F.broadcast(hot), F.col("order_number") == F.col("_hot_order"), "left")
+    cold = flagged.where(F.col("_is_hot").isNull())
+    big = flagged.where(F.col("_is_hot"))
+
+    def side(df: DataFrame, suffix: str) -> DataFrame:
+        return df.select(F.col("order_number").alias(f"_order_{suffix}"), F.col("product_key").alias(f"product_{suffix}"))
+
+    a, b = side(cold, "a"), side(cold, "b")
+    cold_pairs = a.join(b, (F.col("_order_a") == F.col("_order_b")) & (F.col("product_a") < F.col("product_b")))
+
+    salted_a = side(big, "a").withColumn("_salt", F.pmod(F.hash("product_a"), F.lit(salt_buckets)))
+    salted_b = side(big, "b").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    hot_pairs = salted_a.join(
+        salted_b,
+        (F.col("_order_a") == F.col("_order_b"))
+        & (salted_a["_salt"] == salted_b["_salt"])
+        & (F.col("product_a") < F.col("product_b")),
+    )
+    pairs = cold_pairs.select("product_a", "product_b").unionByName(hot_pairs.select("product_a", "product_b"))
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import month_start
+from strata.operators.joins import is_small, skew_safe_left_join
 
 
 def _sum_bigint(c: str) -> Column:
@@ -21,20 +22,24 @@ def _sum_or_zero(c: str) -> Column:
     return F.coalesce(_sum_bigint(c), F.lit(0).cast("bigint"))
 
 
-def _with_product_attrs(fact: DataFrame, dim_products: DataFrame, attrs: list[str]) -> DataFrame:
-    """Attach product attributes to fact rows by surrogate key (NULL key or miss gives NULL).
+def _with_attrs(rows: DataFrame, dim: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """Attach dimension attributes to rows by surrogate key (NULL key or miss gives NULL).
 
-    The product dimension is small (current versions only) and is broadcast by AQE
-    when its materialised size allows; the fact is never shuffled for it otherwise
-    than by the join's own choice.
+    The dimension is broadcast when its materialised row count allows; otherwise
+    NULL keys bypass the join and hot keys (one customer with a large share of
+    the fact) are split off, so no reducer receives a whole hot key.
     """
-    dim = dim_products.select(F.col("product_key").alias("_dim_pk"), *attrs)
-    return fact.join(dim, F.col("product_key") == F.col("_dim_pk"), "left").drop("_dim_pk")
+    small = is_small(dim)
+    right = dim.select(F.col(key).alias("_dim_key"), *attrs)
+    return skew_safe_left_join(rows, right, key, "_dim_key", right_is_small=small).drop("_dim_key")
+
+
+def _with_product_attrs(fact: DataFrame, dim_products: DataFrame, attrs: list[str]) -> DataFrame:
+    return _with_attrs(fact, dim_products, "product_key", attrs)
 
 
 def _with_customer_attrs(fact: DataFrame, dim_customers: DataFrame, attrs: list[str]) -> DataFrame:
-    dim = dim_customers.select(F.col("customer_key").alias("_dim_ck"), *attrs)
-    return fact.join(dim, F.col("customer_key") == F.col("_dim_ck"), "left").drop("_dim_ck")
+    return _with_attrs(fact, dim_customers, "customer_key", attrs)
 
 
 def report_customers(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:

@@ -106,3 +106,33 @@ def test_frequent_items_bounds(spark):
             assert key not in found
     for key, est in found.items():
         assert exact[key] - 0.001 * n <= est <= exact[key]
+
+
+def test_salted_basket_pairs_match_unsalted(spark):
+    from strata.plans.analytics import product_pairs_in_orders
+
+    rnd = random.Random(2)
+    rows = []
+    # One huge order, a few ordinary ones, NULL order numbers and NULL products.
+    for p in range(60):
+        rows.append(("SO1", p))
+        rows.append(("SO1", p))
+    for o in range(2, 40):
+        for _ in range(rnd.randint(1, 5)):
+            rows.append((f"SO{o}", rnd.randint(0, 70)))
+    rows += [(None, 3), (None, 4), ("SO2", None)]
+    fact = spark.createDataFrame(rows, "order_number string, product_key bigint")
+    plain = _canon(product_pairs_in_orders(fact, hot_basket_products=10**6))
+    salted = _canon(product_pairs_in_orders(fact, hot_basket_products=20, salt_buckets=7))
+    assert plain == salted
+    brute = {}
+    baskets = {}
+    for o, p in rows:
+        if o is not None and p is not None:
+            baskets.setdefault(o, set()).add(p)
+    for items in baskets.values():
+        items = sorted(items)
+        for i, x in enumerate(items):
+            for y in items[i + 1 :]:
+                brute[(x, y)] = brute.get((x, y), 0) + 1
+    assert plain == sorted((a, b, n) for (a, b), n in brute.items())
