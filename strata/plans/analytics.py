@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import month_start
+from strata.operators.materialize import materialize
 from strata.operators.sketches import frequent_items
 
 # Accuracy targets of the approximate reports.
@@ -69,9 +70,12 @@ def product_pairs_in_orders(
     repeated per group, so the pairs of one huge order are formed by many tasks.
     A NULL order number is not an order, as in every distinct-order count.
     """
-    baskets = fact.where(F.col("product_key").isNotNull() & F.col("order_number").isNotNull()).select(
-        "order_number", "product_key"
-    ).distinct()
+    baskets = materialize(
+        fact.where(F.col("product_key").isNotNull() & F.col("order_number").isNotNull())
+        .select("order_number", "product_key")
+        .distinct(),
+        "baskets",
+    )
     sizes = baskets.groupBy("order_number").agg(F.count(F.lit(1)).alias("_products"))
     hot = sizes.where(F.col("_products") > hot_basket_products).select(
         F.col("order_number").alias("_hot_order"), F.lit(True).alias("_is_hot")
@@ -199,7 +203,8 @@ def sales_forecast_monthly(sales: DataFrame, dim_products: DataFrame, horizon: i
     between a category's first and last month.  Everything is grouped
     aggregation over at most one row per category and month.
     """
-    monthly = monthly_category_sales(sales, dim_products)
+    # One row per category and month, written once: every later step reads it.
+    monthly = materialize(monthly_category_sales(sales, dim_products), "monthly-category-sales")
     index = (F.year("month") * 12 + F.month("month")).alias("t")
     bounds = monthly.groupBy("category").agg(F.min(index).alias("t0"), F.max(index).alias("t1"))
     # Fill the gaps so a month without sales counts as zero.

@@ -26,13 +26,11 @@ def test_surrogate_keys_are_dense_and_ordered(spark):
     assert got == expected
 
 
-def test_surrogate_key_plan_has_no_table_sized_single_partition(spark):
+def test_keyed_table_reads_without_exchanges(spark):
     df = spark.range(0, 5000).select((F.col("id") % 97).alias("k"), "id")
     plan = with_surrogate_key(df, ["k", "id"], "sk")._jdf.queryExecution().executedPlan().toString()
-    # The only single-partition exchange carries one count per partition.
-    for line in plan.splitlines():
-        if "SinglePartition" in line:
-            assert "_sk_part" in plan
+    assert "Exchange" not in plan
+    assert "Window" not in plan
 
 
 def test_keep_latest_nulls_and_ties(spark):
