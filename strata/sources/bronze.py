@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.sources.contracts import BRONZE, STORED, conform_schema
@@ -55,3 +55,45 @@ def read_csv_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
         .csv(path)
         .withColumn("_source_file", F.col("_metadata.file_path"))
     )
+
+
+def read_landed_files(spark: SparkSession, paths: str | list[str], target_table: str, arrived_at=None) -> DataFrame:
+    """Raw extract files as landed lines: one row per line with its 1-based number in its file.
+
+    Lines are split on line feeds only, so a carriage return stays at the end of
+    a line, as the line parser expects.  Files are read in splits by many tasks;
+    each line's number is its position within its split plus the lines of the
+    file's earlier splits, found from a small per-split count, so no file passes
+    whole through one task.  ``arrived_at`` defaults to each file's modification
+    time.
+    """
+    from strata.operators.joins import broadcast_if_small
+    from strata.operators.materialize import materialize
+
+    raw = spark.read.option("lineSep", "\n").text(paths)
+    tagged = raw.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("_modified"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    # Row ids are only stable for one execution, so fix them before counting.
+    staged = materialize(tagged, "landed-lines")
+    blocks = staged.groupBy("file_name", "_block").agg(
+        F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_lines")
+    )
+    # One row per file split: small enough for a window per file.
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        "file_name", "_block", "_first_row", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_earlier")
+    )
+    # One row per split of the input, so broadcast only after checking its size.
+    numbered = staged.join(broadcast_if_small(blocks), ["file_name", "_block"]).select(
+        "file_name",
+        F.lit(target_table).alias("target_table"),
+        (F.col("_earlier") + F.col("_row") - F.col("_first_row") + 1).alias("line_no"),
+        "line",
+        (F.lit(arrived_at) if arrived_at is not None else F.col("_modified")).cast("timestamp_ntz").alias("arrived_at"),
+    )
+    return numbered
