@@ -433,3 +433,24 @@ def stream_daily_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame
     return sales_extracts.run_daily_totals(
         spark, source_dir, f"{root}/output", f"{root}/checkpoint", file_glob="extract_lines.parquet"
     )
+
+
+# Further reports ------------------------------------------------------------------------------
+
+
+def report_customer_lifetime(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer lifespan, ordering rhythm and average order value, to spot churn risk."""
+    w = _layers(spark, source_dir)
+    return reports.report_customer_lifetime(w.fact_sales, w.dim_customers)
+
+
+def sales_by_product_line_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales per decoded product line."""
+    w = _layers(spark, source_dir)
+    return reports.sales_by_product_line_month(w.fact_sales, w.dim_products)
+
+
+def check_orphan_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP category rows that no product version uses."""
+    w = _layers(spark, source_dir)
+    return checks.check_orphan_categories(w.categories, w.products)

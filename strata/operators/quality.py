@@ -46,7 +46,3 @@ def rows_where(df: DataFrame, condition: Column, output: Sequence[str] | None =
     """Rows that satisfy ``condition``; NULL conditions do not report."""
     out = df.where(condition)
     return out.select(*output) if output else out
-
-
-def count_rows(df: DataFrame) -> Column:
-    return F.count(F.lit(1))

@@ -281,3 +281,13 @@ def reconcile_fact_to_silver(sales: DataFrame, fact: DataFrame) -> DataFrame:
         F.count_if(in_fact & F.col("_ck").isNull()).alias("missing_customer"),
     )
     return totals.select("*", (F.col("fact_lines") - F.col("silver_lines")).alias("extra_fact_lines"))
+
+
+def check_orphan_categories(categories: DataFrame, products: DataFrame) -> DataFrame:
+    """Category rows whose id no product version derives (repeats kept; NULL ids reported)."""
+    used = products.select(match_key("cat_id").alias("_used_mk")).where(F.col("_used_mk").isNotNull())
+    return (
+        categories.withColumn("_cat_mk", match_key("id"))
+        .join(used, F.col("_cat_mk") == F.col("_used_mk"), "left_anti")
+        .select("id", "cat", "subcat", "maintenance")
+    )

@@ -118,3 +118,7 @@ FROM (SELECT count(*) AS silver_lines, CAST(sum(sls_sales) AS BIGINT) AS silver_
      (SELECT count(*) AS fact_lines, CAST(sum(sales_amount) AS BIGINT) AS fact_sales_total,
              count(*) FILTER (WHERE product_key IS NULL) AS missing_product,
              count(*) FILTER (WHERE customer_key IS NULL) AS missing_customer FROM fact_sales) f"""
+
+CHECK_ORPHAN_CATEGORIES_SQL = f"""{_W}
+SELECT id, cat, subcat, maintenance FROM silver_categories c
+WHERE NOT EXISTS (SELECT 1 FROM silver_products p WHERE upper(rtrim(p.cat_id, ' ')) = upper(rtrim(c.id, ' ')))"""

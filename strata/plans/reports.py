@@ -276,3 +276,44 @@ def repeat_customers_yearly(fact: DataFrame) -> DataFrame:
             (F.col("repeat_customers") / F.col("customers")).alias("repeat_share"),
         )
     )
+
+
+def report_customer_lifetime(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Per customer: first and last order, lifespan, average days between orders and average order value.
+
+    Fact rows without a customer key are left out.  Averages over orders are
+    NULL for customers with fewer than two dated orders (days between) or with
+    no order number (order value).
+    """
+    per_customer = (
+        fact.where(F.col("customer_key").isNotNull())
+        .groupBy("customer_key")
+        .agg(
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
+            F.count_distinct("order_number").alias("orders"),
+            _sum_or_zero("sales_amount").alias("total_sales"),
+        )
+    )
+    lifespan = F.datediff("last_order_date", "first_order_date")
+    dim = dim_customers.select("customer_key", "customer_id")
+    return per_customer.join(dim, "customer_key", "left").select(
+        "customer_key",
+        "customer_id",
+        "first_order_date",
+        "last_order_date",
+        lifespan.alias("lifespan_days"),
+        "orders",
+        F.when(F.col("orders") >= 2, lifespan / (F.col("orders") - 1)).alias("avg_days_between_orders"),
+        F.when(F.col("orders") > 0, F.col("total_sales") / F.col("orders")).alias("avg_order_value"),
+    )
+
+
+def sales_by_product_line_month(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Sales, units and lines per order month and decoded product line (NULL line: no product)."""
+    rows = _with_product_attrs(fact.where(F.col("order_date").isNotNull()), dim_products, ["product_line"])
+    return rows.groupBy(month_start("order_date").alias("month"), "product_line").agg(
+        _sum_bigint("sales_amount").alias("total_sales"),
+        _sum_bigint("quantity").alias("total_quantity"),
+        F.count(F.lit(1)).alias("lines"),
+    )

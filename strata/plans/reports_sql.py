@@ -109,3 +109,21 @@ REPEAT_CUSTOMERS_YEARLY_SQL = f"""{_W}, per_customer AS (
 SELECT order_year, count(*) AS customers, count(*) FILTER (WHERE orders >= 2) AS repeat_customers,
        count(*) FILTER (WHERE orders >= 2) / count(*) AS repeat_share
 FROM per_customer GROUP BY 1"""
+
+REPORT_CUSTOMER_LIFETIME_SQL = f"""{_W}, per_customer AS (
+  SELECT customer_key, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+         count(DISTINCT order_number) AS orders, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS total_sales
+  FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key)
+SELECT p.customer_key, c.customer_id, p.first_order_date, p.last_order_date,
+       CAST(p.last_order_date - p.first_order_date AS INTEGER) AS lifespan_days, p.orders,
+       CASE WHEN p.orders >= 2 THEN (p.last_order_date - p.first_order_date) / (p.orders - 1) END
+         AS avg_days_between_orders,
+       CASE WHEN p.orders > 0 THEN p.total_sales / p.orders END AS avg_order_value
+FROM per_customer p LEFT JOIN dim_customers c ON c.customer_key = p.customer_key"""
+
+SALES_BY_PRODUCT_LINE_MONTH_SQL = f"""{_W}
+SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS month, p.product_line,
+       CAST(sum(f.sales_amount) AS BIGINT) AS total_sales, CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+       count(*) AS lines
+FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key
+WHERE f.order_date IS NOT NULL GROUP BY 1, 2"""

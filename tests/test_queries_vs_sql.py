@@ -84,6 +84,9 @@ QUERIES = [
     "product_pairs_in_orders",
     "stream_sales_extracts",
     "stream_daily_sales_totals",
+    "report_customer_lifetime",
+    "sales_by_product_line_month",
+    "check_orphan_categories",
 ]
 
 
