@@ -1,4 +1,9 @@
-"""Reading the bronze layer: typed tables and raw CSV extracts."""
+"""Reading the bronze layer: typed tables and raw extract files.
+
+Raw extract files are read as numbered lines (``read_landed_files``) and typed
+by ``strata.sources.extracts``, which applies the warehouse's positional rules
+and quarantines every line that breaks them.
+"""
 
 from __future__ import annotations
 
@@ -31,32 +36,6 @@ def read_bronze(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return conform_schema(read_table(spark, source_dir, table), BRONZE[table])
 
 
-def read_csv_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one raw CSV extract by position into its bronze contract.
-
-    The header row is skipped rather than matched, empty fields become NULL,
-    quotes are ordinary characters and spaces are kept.  Rows that do not parse
-    are kept in ``_corrupt_record`` so the caller can quarantine them; the parsed
-    frame must be materialised before splitting rows from rejects because Spark
-    parses lazily per selected column.
-    """
-    schema = BRONZE[table].add("_corrupt_record", "string")
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .csv(path)
-        .withColumn("_source_file", F.col("_metadata.file_path"))
-    )
-
-
 def read_landed_files(spark: SparkSession, paths: str | list[str], target_table: str, arrived_at=None) -> DataFrame:
     """Raw extract files as landed lines: one row per line with its 1-based number in its file.
 

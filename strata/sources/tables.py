@@ -15,6 +15,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +46,18 @@ LOG_SCHEMA = T.StructType(
 )
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """Read a Parquet folder with a known schema, or None when nothing was written there yet."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.limit(0).collect()
+        return df
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
+
+
 def new_run_id() -> str:
     return dt.datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
@@ -101,11 +114,11 @@ class TableStore:
     def current_path(self, layer: str, table: str) -> str | None:
         if (layer, table) in self._published:
             return self._published[(layer, table)]
-        if not self._exists(self._pointer_path):
+        pointers = read_if_exists(self.spark, self._pointer_path, POINTER_SCHEMA)
+        if pointers is None:
             return None
         latest = (
-            self.spark.read.parquet(self._pointer_path)
-            .where((F.col("layer") == layer) & (F.col("table_name") == table))
+            pointers.where((F.col("layer") == layer) & (F.col("table_name") == table))
             .orderBy(F.col("published_at").desc(), F.col("path").desc())
             .select("path")
             .limit(1)
@@ -119,11 +132,9 @@ class TableStore:
             raise LookupError(f"{layer}.{table} has not been published")
         return self.spark.read.parquet(path)
 
-    def read_rows(self, name: str, schema: T.StructType) -> DataFrame:
-        path = os.path.join(self.root, name)
-        if not self._exists(path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+    def read_rows(self, name: str, schema: T.StructType | str) -> DataFrame:
+        found = read_if_exists(self.spark, os.path.join(self.root, name), schema)
+        return found if found is not None else self.spark.createDataFrame([], schema)
 
     def load_log(self) -> DataFrame:
         return self.read_rows("_load_log", LOG_SCHEMA)
@@ -137,12 +148,6 @@ class TableStore:
     def _log_path(self) -> str:
         return os.path.join(self.root, "_load_log")
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(jpath))
-
     def _register_view(self, layer: str, table: str, path: str) -> None:
         db = f"{self.catalog_prefix}{layer}"
         location = os.path.join(self.root, "_catalog", f"{db}.db")

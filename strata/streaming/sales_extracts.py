@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.plans.ingest import SALES_TABLE, clean_sales_lines, daily_totals
 from strata.sources import extracts
 from strata.sources.contracts import EXTRACT_LINES
+from strata.sources.tables import read_if_exists
 
 LINES_SCHEMA = EXTRACT_LINES
 
@@ -66,13 +67,9 @@ def _batch_path(root: str, name: str, batch_id: int) -> str:
 
 
 def _read_partitions(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    path = os.path.join(root, name)
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return spark.createDataFrame([], f"{schema}, batch_id long")
-    return spark.read.schema(f"{schema}, batch_id long").parquet(path)
+    full = f"{schema}, batch_id long"
+    found = read_if_exists(spark, os.path.join(root, name), full)
+    return found if found is not None else spark.createDataFrame([], full)
 
 
 def _new_sales_files(batch: DataFrame, output_root: str, batch_id: int) -> DataFrame:

@@ -50,3 +50,4 @@ def test_landed_files_feed_the_parser(spark):
     rejects = extracts.extract_rejects(lines).collect()
     assert [(r.line_no, r.reason) for r in rejects] == [(4, "expected 2 fields")]
     assert lines.where(F.col("target_table") != "erp_loc_a101").count() == 0
+
