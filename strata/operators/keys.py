@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions._col import ColumnOrName, as_col
+from strata.functions._col import ColumnOrName
 from strata.operators.materialize import known_rows, materialize, with_known_rows
 
 _PART, _POS, _ROWS = "_sk_part", "_sk_pos", "_sk_rows"
