@@ -107,11 +107,29 @@ def skew_safe_left_join(
     return hot_part.unionByName(cold_part).unionByName(left_null)
 
 
-def rows_matching(left: DataFrame, right_keys: DataFrame, left_key: Column, right_key: Column) -> DataFrame:
-    """Left rows whose key equals some right key (semi join, each left row at most once)."""
-    return left.join(right_keys, left_key == right_key, "left_semi")
+def flag_matches(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, **join_options) -> DataFrame:
+    """``left`` with ``_matched`` true where its key equals some right key (NULL never matches).
+
+    The right side is reduced to its distinct non-NULL keys (partially
+    aggregated), so joining it cannot multiply left rows; the join itself is
+    the skew-safe left join.
+    """
+    keys = (
+        right.select(right_key.alias("_match_key"))
+        .where(F.col("_match_key").isNotNull())
+        .distinct()
+        .withColumn("_matched", F.lit(True))
+    )
+    probe = left.withColumn("_probe_key", left_key)
+    joined = skew_safe_left_join(probe, keys, "_probe_key", "_match_key", **join_options)
+    return joined.drop("_probe_key", "_match_key")
+
+
+def rows_matching(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, **join_options) -> DataFrame:
+    """Left rows whose key equals some right key, each left row at most once (a semi join)."""
+    return flag_matches(left, right, left_key, right_key, **join_options).where(F.col("_matched")).drop("_matched")
 
 
-def rows_not_matching(left: DataFrame, right_keys: DataFrame, left_key: Column, right_key: Column) -> DataFrame:
-    """Left rows whose key equals no right key; a NULL left key is reported (anti join)."""
-    return left.join(right_keys, left_key == right_key, "left_anti")
+def rows_not_matching(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, **join_options) -> DataFrame:
+    """Left rows whose key equals no right key; a NULL left key is reported (an anti join)."""
+    return flag_matches(left, right, left_key, right_key, **join_options).where(F.col("_matched").isNull()).drop("_matched")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import match_key
 from strata.functions.measures import AS_WRITTEN, CONSISTENT, repair_sales
+from strata.operators.joins import flag_matches, rows_matching, rows_not_matching
 from strata.operators.quality import distinct_values, leading_space_rows, repeated_keys, rows_where
 
 OLDEST_BIRTHDATE = dt.date(1924, 1, 1)
@@ -167,13 +168,9 @@ def profile_maintenance(categories: DataFrame) -> DataFrame:
 
 def orphan_erp_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """ERP rows whose customer number matches no CRM customer (NULL ids included)."""
-    crm = customers.select(match_key("cst_key").alias("_crm_mk")).where(F.col("_crm_mk").isNotNull())
-
     def orphans(df: DataFrame, source: str) -> DataFrame:
-        keyed = df.select("cid", match_key("cid").alias("_erp_mk"))
-        return keyed.join(crm, F.col("_erp_mk") == F.col("_crm_mk"), "left_anti").select(
-            F.lit(source).alias("source"), "cid"
-        )
+        missing = rows_not_matching(df.select("cid"), customers, match_key("cid"), match_key("cst_key"))
+        return missing.select(F.lit(source).alias("source"), "cid")
 
     return orphans(demographics, "erp_cust_az12").unionByName(orphans(locations, "erp_loc_a101"))
 
@@ -183,30 +180,19 @@ def orphan_erp_customers(customers: DataFrame, demographics: DataFrame, location
 
 def products_with_sales(products: DataFrame, sales: DataFrame) -> DataFrame:
     """Product versions whose number appears on at least one sales line."""
-    sold = sales.select(match_key("sls_prd_key").alias("_sold_mk")).where(F.col("_sold_mk").isNotNull())
-    return (
-        products.withColumn("_prd_mk", match_key("prd_key"))
-        .join(sold, F.col("_prd_mk") == F.col("_sold_mk"), "left_semi")
-        .select(*PRODUCT_COLUMNS)
-    )
+    return rows_matching(products, sales, match_key("prd_key"), match_key("sls_prd_key")).select(*PRODUCT_COLUMNS)
 
 
 def products_without_category(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product versions whose derived category id is not in the category extract."""
-    ids = categories.select(match_key("id").alias("_cat_mk")).where(F.col("_cat_mk").isNotNull())
-    return (
-        products.withColumn("_prd_cat_mk", match_key("cat_id"))
-        .join(ids, F.col("_prd_cat_mk") == F.col("_cat_mk"), "left_anti")
-        .select("prd_id", "cat_id", "prd_key", "prd_nm", "prd_start_dt", "prd_end_dt")
-    )
+    missing = rows_not_matching(products, categories, match_key("cat_id"), match_key("id"))
+    return missing.select("prd_id", "cat_id", "prd_key", "prd_nm", "prd_start_dt", "prd_end_dt")
 
 
 def sales_without_customer(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales lines whose customer id is not among the cleaned customers (NULL ids reported)."""
-    ids = customers.select(F.col("cst_id").alias("_cst_id")).where(F.col("_cst_id").isNotNull())
-    return sales.join(ids, F.col("sls_cust_id") == F.col("_cst_id"), "left_anti").select(
-        "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales"
-    )
+    missing = rows_not_matching(sales, customers, F.col("sls_cust_id"), F.col("cst_id"))
+    return missing.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales")
 
 
 # Gold ---------------------------------------------------------------------------------------
@@ -223,19 +209,17 @@ def check_product_key_unique(dim_products: DataFrame) -> DataFrame:
 def check_fact_integrity(fact: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Fact rows whose product or customer key reaches no dimension row, with a flag per side.
 
-    Each side is tested with a semi-join against the distinct keys, so repeated
-    dimension keys cannot multiply fact rows.
+    Each side is tested against the distinct dimension keys through the
+    skew-safe join, so repeated keys cannot multiply fact rows and a hot
+    customer or NULL keys cannot overload one task.
     """
-    prod = dim_products.select(F.col("product_key").alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    cust = dim_customers.select(F.col("customer_key").alias("_ck")).where(F.col("_ck").isNotNull()).distinct()
-    flagged = (
-        fact.join(prod.withColumn("_has_product", F.lit(True)), F.col("product_key") == F.col("_pk"), "left")
-        .join(cust.withColumn("_has_customer", F.lit(True)), F.col("customer_key") == F.col("_ck"), "left")
-        .select(
-            *fact.columns,
-            F.col("_has_product").isNull().alias("missing_product"),
-            F.col("_has_customer").isNull().alias("missing_customer"),
-        )
+    with_product = flag_matches(fact, dim_products, F.col("product_key"), F.col("product_key")).withColumnRenamed(
+        "_matched", "_has_product"
+    )
+    flagged = flag_matches(with_product, dim_customers, F.col("customer_key"), F.col("customer_key")).select(
+        *fact.columns,
+        F.col("_has_product").isNull().alias("missing_product"),
+        F.col("_matched").isNull().alias("missing_customer"),
     )
     return flagged.where(F.col("missing_product") | F.col("missing_customer"))
 
@@ -285,9 +269,5 @@ def reconcile_fact_to_silver(sales: DataFrame, fact: DataFrame) -> DataFrame:
 
 def check_orphan_categories(categories: DataFrame, products: DataFrame) -> DataFrame:
     """Category rows whose id no product version derives (repeats kept; NULL ids reported)."""
-    used = products.select(match_key("cat_id").alias("_used_mk")).where(F.col("_used_mk").isNotNull())
-    return (
-        categories.withColumn("_cat_mk", match_key("id"))
-        .join(used, F.col("_cat_mk") == F.col("_used_mk"), "left_anti")
-        .select("id", "cat", "subcat", "maintenance")
-    )
+    missing = rows_not_matching(categories, products, match_key("id"), match_key("cat_id"))
+    return missing.select("id", "cat", "subcat", "maintenance")

@@ -134,3 +134,20 @@ def test_salted_basket_pairs_match_unsalted(spark):
             for y in items[i + 1 :]:
                 brute[(x, y)] = brute.get((x, y), 0) + 1
     assert plain == sorted((a, b, n) for (a, b), n in brute.items())
+
+
+def test_semi_and_anti_joins_on_every_path(spark):
+    from strata.operators.joins import rows_matching, rows_not_matching
+
+    rnd = random.Random(4)
+    left_rows = [(("hot" if i % 3 == 0 else rnd.choice(["a", "b", "miss", None])), i) for i in range(2000)]
+    right_rows = [("hot",), ("hot",), ("a",), (None,), ("zzz",)]
+    left = spark.createDataFrame(left_rows, "k string, v int")
+    right = spark.createDataFrame(right_rows, "rk string")
+    want_semi = sorted((k, v) for k, v in left_rows if k in {"hot", "a"})
+    want_anti = sorted(((k or "<null>"), v) for k, v in left_rows if k not in {"hot", "a"})
+    for options in ({}, {"broadcast_rows": 0, "hot_key_rows": 100}, {"broadcast_rows": 0, "hot_key_rows": 10**9}):
+        semi = sorted(tuple(r) for r in rows_matching(left, right, F.col("k"), F.col("rk"), **options).collect())
+        anti = _canon(rows_not_matching(left, right, F.col("k"), F.col("rk"), **options))
+        assert semi == want_semi
+        assert anti == want_anti
