@@ -29,7 +29,7 @@ from strata.functions import (
     trim_spaces,
 )
 from strata.functions.measures import AS_WRITTEN
-from strata.operators.history import keep_latest, version_end_date
+from strata.operators.history import keep_latest, with_version_end
 from strata.plans.settings import RunSettings
 from strata.sources.contracts import AUDIT_COLUMN
 
@@ -63,7 +63,7 @@ def silver_products(crm_prd_info: DataFrame, settings: RunSettings) -> DataFrame
     (ordered by start, then ``prd_id``, NULLs first); the source end date is ignored.
     """
     order = [F.col(c).asc_nulls_first() for c in ("prd_start_dt", "prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")]
-    with_end = crm_prd_info.withColumn("_end", version_end_date("prd_start_dt", ["prd_key"], order))
+    with_end = with_version_end(crm_prd_info, "prd_start_dt", "prd_key", order, "_end")
     return with_end.select(
         "prd_id",
         extract_category_id("prd_key").alias("cat_id"),

@@ -151,3 +151,28 @@ def test_semi_and_anti_joins_on_every_path(spark):
         anti = _canon(rows_not_matching(left, right, F.col("k"), F.col("rk"), **options))
         assert semi == want_semi
         assert anti == want_anti
+
+
+def test_distributed_version_end_matches_window(spark):
+    from strata.operators.history import with_version_end
+
+    rnd = random.Random(9)
+    rows = []
+    for i in range(3000):
+        key = "HOT" if i % 2 == 0 else rnd.choice(["A", "B", None, "C"])
+        day = rnd.choice([None] + list(range(1, 400)))
+        start = None if day is None else f"2020-01-01 {rnd.randint(0, 23):02d}:00:00"
+        rows.append((key, start, day, i))
+    df = (
+        spark.createDataFrame(rows, "k string, s string, d int, id int")
+        .withColumn("s", F.when(F.col("d").isNotNull(), F.to_timestamp_ntz(F.expr("date_add(to_date(s), d)"))))
+        .drop("d")
+    )
+    order = [F.col("s").asc_nulls_first(), F.col("id").asc_nulls_first()]
+    def text(frame):
+        return sorted(tuple(str(v) for v in r) for r in frame.collect())
+
+    plain = text(with_version_end(df, "s", "k", order, "e"))
+    distributed = text(with_version_end(df, "s", "k", order, "e", max_group_rows=10))
+    assert plain == distributed
+    assert sum(1 for r in plain if r[3] != "None") > 1000
