@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.history import keep_latest
+from strata.operators.joins import rows_matching, rows_not_matching
 from strata.plans import checks, gold, silver
 from strata.plans.settings import RunSettings
 from strata.sources import extracts
@@ -224,8 +225,8 @@ def upsert_customers(store: TableStore, lines: DataFrame, settings: RunSettings,
 
     The newest raw row per id is kept in ``bronze/customer_latest_raw``; new
     files are merged into it (keeping the newest is associative, so files may be
-    applied in any order), and only the ids they touch get re-cleaned silver rows
-    stamped with this merge's time.  Files already applied are skipped, so a
+    applied in any order).  Only the ids they touch are recomputed and get
+    re-cleaned silver rows stamped with this merge's time; other rows are copied.  Files already applied are skipped, so a
     rerun changes nothing.  Rejected lines are quarantined.
     """
     spark = store.spark
@@ -234,17 +235,28 @@ def upsert_customers(store: TableStore, lines: DataFrame, settings: RunSettings,
     applied = store.read_rows(APPLIED_FILES, applied_schema).select("file_name")
     pending = lines.where(F.col("target_table") == "crm_cust_info").join(applied, "file_name", "left_anti")
     new_rows = extracts.accepted_rows(pending, "crm_cust_info").drop("file_name", "line_no", "arrived_at")
-    touched = new_rows.select("cst_id").distinct()
 
     state = store.read("bronze", LATEST_RAW)
     current_silver = store.read("silver", "crm_cust_info")
     order = [F.col("cst_create_date").desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in silver.CUSTOMER_TIEBREAK]
-    merged_state = keep_latest(state.unionByName(new_rows), ["cst_id"], order)
-    # Rows of touched ids are re-cleaned; NULL ids are one group, matched null-safely.
-    touched_state = merged_state.join(touched, merged_state["cst_id"].eqNullSafe(touched["cst_id"]), "left_semi")
-    refreshed = silver.silver_customers(touched_state, settings)
-    untouched = current_silver.join(touched, current_silver["cst_id"].eqNullSafe(touched["cst_id"]), "left_anti")
-    new_silver = untouched.unionByName(refreshed)
+    # Only ids present in the new rows are recomputed; every other row is copied
+    # as it is, so a merge shuffles the changes, not the whole table.  NULL ids
+    # are one group, touched when the new rows hold a NULL id.
+    null_touched = new_rows.where(F.col("cst_id").isNull()).limit(1).count() > 0
+
+    def split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        touched = rows_matching(df, new_rows, F.col("cst_id"), F.col("cst_id"))
+        kept = rows_not_matching(df, new_rows, F.col("cst_id"), F.col("cst_id"))
+        if null_touched:
+            touched = touched.unionByName(df.where(F.col("cst_id").isNull()))
+            kept = kept.where(F.col("cst_id").isNotNull())
+        return touched, kept
+
+    state_touched, state_kept = split(state)
+    _, silver_kept = split(current_silver)
+    refreshed_state = keep_latest(state_touched.unionByName(new_rows), ["cst_id"], order)
+    merged_state = state_kept.unionByName(refreshed_state)
+    new_silver = silver_kept.unionByName(silver.silver_customers(refreshed_state, settings))
 
     ws = store.write(merged_state, "bronze", LATEST_RAW, run_id)
     wc = store.write(new_silver, "silver", "crm_cust_info", run_id)
