@@ -1,10 +1,8 @@
 """Reference SQL (DuckDB dialect) for the gold star schema, used to test it."""
 
-from strata.plans.silver_sql import ALL_SILVER_CTES
+from strata.plans.silver_sql import all_silver_ctes
 
-GOLD_CTES = (
-    ALL_SILVER_CTES
-    + """,
+GOLD_MODEL_CTES = """
 customer_rows AS (
   SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,
          c.cst_lastname AS last_name, l.cntry AS country, c.cst_marital_status AS marital_status,
@@ -40,7 +38,14 @@ fact_sales AS (
   FROM silver_sales s
   LEFT JOIN dim_products p ON upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(p.product_number, ' '))
   LEFT JOIN dim_customers c ON s.sls_cust_id = c.customer_id)"""
-)
+
+
+def gold_ctes(prefix: str = "") -> str:
+    """Silver and gold models over bronze tables named ``<prefix><bronze table>``."""
+    return all_silver_ctes(prefix) + "," + GOLD_MODEL_CTES
+
+
+GOLD_CTES = gold_ctes()
 
 DIM_CUSTOMERS_SQL = f"WITH {GOLD_CTES} SELECT * FROM dim_customers"
 DIM_PRODUCTS_SQL = f"WITH {GOLD_CTES} SELECT * FROM dim_products"

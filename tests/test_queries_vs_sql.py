@@ -6,7 +6,7 @@ import pytest
 
 from strata import jobs
 from strata.operators import profile_sql
-from strata.plans import analytics_sql, checks_sql, gold_sql, ingest_sql, reports_sql, silver_sql
+from strata.plans import analytics_sql, checks_sql, gold_sql, ingest_sql, loads_sql, reports_sql, silver_sql
 from strata.sources import extracts_sql
 from strata.streaming import sales_extracts_sql
 from tests.compare import assert_same_rows
@@ -21,6 +21,7 @@ SQL_MODULES = (
     profile_sql,
     analytics_sql,
     sales_extracts_sql,
+    loads_sql,
 )
 
 QUERIES = [
@@ -87,6 +88,12 @@ QUERIES = [
     "report_customer_lifetime",
     "sales_by_product_line_month",
     "check_orphan_categories",
+    "load_bronze",
+    "load_silver",
+    "publish_gold",
+    "run_silver_checks",
+    "run_gold_checks",
+    "refresh_warehouse",
 ]
 
 
