@@ -48,7 +48,7 @@ def load_bronze(
     run_id = run_id or new_run_id()
     try:
         # Parse every line once; each table's rows and the quarantine derive from this.
-        judged, summary = extracts.judge(lines)
+        checked, summary = extracts.check_lines(lines)
         files = extracts.all_files(lines, summary)
         per_table = {
             r["target_table"]: r
@@ -64,7 +64,7 @@ def load_bronze(
         log_rows = []
         report = []
         for table in BRONZE_TABLES:
-            landed = extracts.accepted_from(judged, summary, table).drop("file_name", "line_no", "arrived_at")
+            landed = extracts.accepted_from(checked, summary, table).drop("file_name", "line_no", "arrived_at")
             given_obs, landed_obs = Observation(f"given_{table}_{run_id}"), Observation(f"landed_{table}_{run_id}")
             combined = given[table].observe(given_obs, F.count(F.lit(1)).alias("n")).unionByName(
                 landed.observe(landed_obs, F.count(F.lit(1)).alias("n"))
@@ -84,7 +84,7 @@ def load_bronze(
                 )
             )
             log_rows.append((run_id, "bronze", table, int(given_obs.get["n"]) + loaded, w.rows, w.seconds, "ok", None))
-        rejects = extracts.rejects_from(judged, summary).withColumn("run_id", F.lit(run_id))
+        rejects = extracts.rejects_from(checked, summary).withColumn("run_id", F.lit(run_id))
         written.append(store.write(rejects, "quarantine", "extract_rejects", run_id))
         store.publish(written, run_id)
         store.append_log(log_rows)
@@ -205,7 +205,7 @@ def run_checks(store: TableStore, frames: dict[str, DataFrame], layer: str, run_
     """Save every check's offending rows under ``<layer>`` and report how many each returned.
 
     ``passed`` is true for an empty result and NULL for value profiles, which are
-    judged by eye.
+    checked by eye.
     """
     run_id = run_id or new_run_id()
     written = [store.write(df, layer, name, run_id) for name, df in frames.items()]

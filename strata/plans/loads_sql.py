@@ -4,7 +4,7 @@ from strata.plans import checks_sql
 from strata.plans.gold_sql import GOLD_CTES, gold_ctes
 from strata.plans.silver_sql import ALL_SILVER_CTES
 from strata.sources.contracts import BRONZE
-from strata.sources.extracts_sql import JUDGED_LINES_CTE, accepted_rows_select
+from strata.sources.extracts_sql import CHECKED_LINES_CTE, accepted_rows_select
 
 # Bronze table -> the silver model that cleans it.
 SILVER_OF = {
@@ -70,7 +70,7 @@ _BRONZE_CTES = ",\n".join(
     for t, s in BRONZE.items()
 )
 
-LOAD_BRONZE_SQL = f"""WITH {JUDGED_LINES_CTE},
+LOAD_BRONZE_SQL = f"""WITH {CHECKED_LINES_CTE},
 {_LANDED_CTES},
 landed_files AS (
   SELECT a.file_name, a.target_table, coalesce(f.rejected_lines, 0) AS rejected_lines,
@@ -87,7 +87,7 @@ SELECT c.target_table, coalesce(p.files_loaded, 0) AS files_loaded, coalesce(p.f
        c.lines_loaded, coalesce(p.lines_rejected, 0) AS lines_rejected, c.given_rows + c.lines_loaded AS rows_written
 FROM counts c LEFT JOIN per_table p USING (target_table)"""
 
-REFRESH_WAREHOUSE_SQL = f"""WITH {JUDGED_LINES_CTE},
+REFRESH_WAREHOUSE_SQL = f"""WITH {CHECKED_LINES_CTE},
 {_LANDED_CTES},
 {_BRONZE_CTES},
 {gold_ctes("bronze_")}

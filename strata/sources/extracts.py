@@ -108,7 +108,7 @@ def schema_fields(table: str) -> list[T.StructField]:
     return list(BRONZE[table].fields)
 
 
-def judged_lines(lines: DataFrame, tables: tuple[str, ...] | None = None) -> DataFrame:
+def checked_lines(lines: DataFrame, tables: tuple[str, ...] | None = None) -> DataFrame:
     """Data lines (line 1 skipped) of every file, with ``reason`` NULL when a line parses."""
     reason = None
     for table in tables or tuple(BRONZE):
@@ -118,10 +118,10 @@ def judged_lines(lines: DataFrame, tables: tuple[str, ...] | None = None) -> Dat
     return with_fields(lines.where(F.col("line_no") > 1)).select(*LINE_COLUMNS, reason.alias("reason"))
 
 
-def file_summary(judged: DataFrame) -> DataFrame:
+def file_summary(checked: DataFrame) -> DataFrame:
     """One row per file: data lines, rejected lines and whether the file fails."""
     return (
-        judged.groupBy("file_name")
+        checked.groupBy("file_name")
         .agg(
             F.first("target_table").alias("target_table"),
             F.min("arrived_at").alias("arrived_at"),
@@ -132,16 +132,16 @@ def file_summary(judged: DataFrame) -> DataFrame:
     )
 
 
-def judge(lines: DataFrame, tables: tuple[str, ...] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Judge every data line once and summarise every file; both results are materialised.
+def check_lines(lines: DataFrame, tables: tuple[str, ...] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Check every data line once and summarise every file; both results are materialised.
 
-    Reading the stored judgement keeps the optimizer from re-splitting a line
+    Reading the stored outcome keeps the optimizer from re-splitting a line
     inside every pushed-down predicate, and lets the rows, the quarantine and the
     file report all derive from one parse.
     """
-    judged = materialize(judged_lines(lines, tables), "judged-lines")
-    summary = materialize(file_summary(judged), "file-summary")
-    return judged, summary
+    checked = materialize(checked_lines(lines, tables), "checked-lines")
+    summary = materialize(file_summary(checked), "file-summary")
+    return checked, summary
 
 
 def all_files(lines: DataFrame, summary: DataFrame | None = None) -> DataFrame:
@@ -150,7 +150,7 @@ def all_files(lines: DataFrame, summary: DataFrame | None = None) -> DataFrame:
         F.first("target_table").alias("target_table"), F.min("arrived_at").alias("arrived_at")
     )
     if summary is None:
-        summary = file_summary(judged_lines(lines))
+        summary = file_summary(checked_lines(lines))
     summary = summary.select("file_name", "data_lines", "rejected_lines", "file_failed")
     return files.join(summary, "file_name", "left").select(
         "file_name",
@@ -162,11 +162,11 @@ def all_files(lines: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     )
 
 
-def rejects_from(judged: DataFrame, summary: DataFrame) -> DataFrame:
-    """Rejected lines of already judged lines, flagged with their file's outcome."""
+def rejects_from(checked: DataFrame, summary: DataFrame) -> DataFrame:
+    """Rejected lines of already checked lines, flagged with their file's outcome."""
     failed = broadcast_if_small(summary.select("file_name", "file_failed"))
     return (
-        judged.where(F.col("reason").isNotNull())
+        checked.where(F.col("reason").isNotNull())
         .join(failed, "file_name", "left")
         .select("file_name", "line_no", "target_table", "line", "reason", "file_failed")
     )
@@ -174,24 +174,24 @@ def rejects_from(judged: DataFrame, summary: DataFrame) -> DataFrame:
 
 def extract_rejects(lines: DataFrame) -> DataFrame:
     """Every rejected data line with its reason and whether its whole file fails."""
-    return rejects_from(*judge(lines))
+    return rejects_from(*check_lines(lines))
 
 
 def failed_extract_files(lines: DataFrame) -> DataFrame:
     """Files with more than ``MAX_REJECTS`` rejected lines; they load nothing."""
-    _, summary = judge(lines)
+    _, summary = check_lines(lines)
     return (
         summary.where(F.col("file_failed"))
         .select("file_name", "target_table", "arrived_at", "data_lines", "rejected_lines")
     )
 
 
-def accepted_from(judged: DataFrame, summary: DataFrame, table: str) -> DataFrame:
-    """Typed rows of ``table`` from already judged lines, leaving out failed files."""
+def accepted_from(checked: DataFrame, summary: DataFrame, table: str) -> DataFrame:
+    """Typed rows of ``table`` from already checked lines, leaving out failed files."""
     failed = broadcast_if_small(
         summary.where(F.col("file_failed")).select(F.col("file_name").alias("_failed_file"))
     )
-    accepted = judged.where(F.col("reason").isNull() & (F.col("target_table") == F.lit(table))).join(
+    accepted = checked.where(F.col("reason").isNull() & (F.col("target_table") == F.lit(table))).join(
         failed, F.col("file_name") == F.col("_failed_file"), "left_anti"
     )
     return with_fields(accepted.select("file_name", "line_no", "arrived_at", "line")).select(
@@ -201,8 +201,8 @@ def accepted_from(judged: DataFrame, summary: DataFrame, table: str) -> DataFram
 
 def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
     """Typed rows of ``table`` from accepted lines of files that do not fail, with their origin."""
-    judged, summary = judge(lines.where(F.col("target_table") == F.lit(table)), (table,))
-    return accepted_from(judged, summary, table)
+    checked, summary = check_lines(lines.where(F.col("target_table") == F.lit(table)), (table,))
+    return accepted_from(checked, summary, table)
 
 
 def parse_sales_extracts(lines: DataFrame) -> DataFrame:

@@ -55,35 +55,35 @@ def reason_sql(table: str) -> str:
 
 _REASON = "CASE target_table " + " ".join(f"WHEN '{t}' THEN {reason_sql(t)}" for t in BRONZE) + " ELSE 'unknown target table' END"
 
-JUDGED_LINES_CTE = f"""
+CHECKED_LINES_CTE = f"""
 split_lines AS (
   SELECT file_name, target_table, line_no, line, arrived_at, {_FIELDS} AS fields
   FROM extract_lines WHERE line_no > 1),
-judged AS (SELECT *, {_REASON} AS reason FROM split_lines),
+checked AS (SELECT *, {_REASON} AS reason FROM split_lines),
 files AS (
   SELECT file_name, any_value(target_table) AS target_table, min(arrived_at) AS arrived_at,
          count(*) AS data_lines, count(reason) AS rejected_lines, count(reason) > 10 AS file_failed
-  FROM judged GROUP BY file_name)"""
+  FROM checked GROUP BY file_name)"""
 
-EXTRACT_REJECTS_SQL = f"""WITH {JUDGED_LINES_CTE}
+EXTRACT_REJECTS_SQL = f"""WITH {CHECKED_LINES_CTE}
 SELECT j.file_name, j.line_no, j.target_table, j.line, j.reason, f.file_failed
-FROM judged j JOIN files f USING (file_name) WHERE j.reason IS NOT NULL"""
+FROM checked j JOIN files f USING (file_name) WHERE j.reason IS NOT NULL"""
 
-FAILED_EXTRACT_FILES_SQL = f"""WITH {JUDGED_LINES_CTE}
+FAILED_EXTRACT_FILES_SQL = f"""WITH {CHECKED_LINES_CTE}
 SELECT file_name, target_table, arrived_at, data_lines, rejected_lines FROM files WHERE file_failed"""
 
 
 def accepted_rows_select(table: str) -> str:
-    """SELECT of the typed accepted lines of ``table`` (file, line, arrival, columns) over ``judged``/``files``."""
+    """SELECT of the typed accepted lines of ``table`` (file, line, arrival, columns) over ``checked``/``files``."""
     typed = ", ".join(
         f"{_typed(f'fields[{i}]', f.dataType)} AS {f.name}" for i, f in enumerate(BRONZE[table].fields, start=1)
     )
     return f"""SELECT j.file_name, j.line_no, j.arrived_at, {typed}
-FROM judged j JOIN files f USING (file_name)
+FROM checked j JOIN files f USING (file_name)
 WHERE j.target_table = '{table}' AND j.reason IS NULL AND NOT f.file_failed"""
 
 
-ACCEPTED_SALES_CTES = f"""{JUDGED_LINES_CTE},
+ACCEPTED_SALES_CTES = f"""{CHECKED_LINES_CTE},
 accepted_sales AS ({accepted_rows_select("crm_sales_details")})"""
 
 PARSE_SALES_EXTRACTS_SQL = f"""WITH {ACCEPTED_SALES_CTES}

@@ -7,7 +7,7 @@ micro-batch is handled in ``foreachBatch``:
 
 * files already handled by an earlier batch are skipped (a re-landed file is
   not loaded twice; resent files have their own names and do load);
-* lines are judged and cleaned exactly like the batch load;
+* lines are checked and cleaned exactly like the batch load;
 * accepted rows, rejected lines and the handled file names are written under
   ``batch_id=<n>`` with overwrite, so a batch replayed after a failure rewrites
   the same output instead of adding to it.
@@ -85,13 +85,13 @@ def _record_handled(lines: DataFrame, output_root: str, batch_id: int) -> None:
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, output_root: str) -> None:
-    """Judge, clean and write one micro-batch of landed lines (idempotent per ``batch_id``)."""
+    """Check, clean and write one micro-batch of landed lines (idempotent per ``batch_id``)."""
     lines = _new_sales_files(batch, output_root, batch_id).persist()
     try:
-        judged, summary = extracts.judge(lines, (SALES_TABLE,))
-        accepted = clean_sales_lines(extracts.accepted_from(judged, summary, SALES_TABLE)).select(*OUTPUT_COLUMNS)
+        checked, summary = extracts.check_lines(lines, (SALES_TABLE,))
+        accepted = clean_sales_lines(extracts.accepted_from(checked, summary, SALES_TABLE)).select(*OUTPUT_COLUMNS)
         accepted.write.mode("overwrite").parquet(_batch_path(output_root, ACCEPTED, batch_id))
-        extracts.rejects_from(judged, summary).write.mode("overwrite").parquet(
+        extracts.rejects_from(checked, summary).write.mode("overwrite").parquet(
             _batch_path(output_root, REJECTED, batch_id)
         )
         _record_handled(lines, output_root, batch_id)
@@ -104,8 +104,8 @@ def totals_batch(batch: DataFrame, batch_id: int, output_root: str) -> None:
     spark = batch.sparkSession
     lines = _new_sales_files(batch, output_root, batch_id).persist()
     try:
-        judged, summary = extracts.judge(lines, (SALES_TABLE,))
-        partial = daily_totals(clean_sales_lines(extracts.accepted_from(judged, summary, SALES_TABLE)))
+        checked, summary = extracts.check_lines(lines, (SALES_TABLE,))
+        partial = daily_totals(clean_sales_lines(extracts.accepted_from(checked, summary, SALES_TABLE)))
         previous = _read_partitions(
             spark, output_root, TOTALS, "order_date date, lines bigint, total_sales bigint, total_quantity bigint"
         )

@@ -56,7 +56,7 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 
 def test_landed_line_filters_reach_the_scan(spark, small_dir):
     lines = read_table(spark, small_dir, "extract_lines").where(F.col("target_table") == "crm_sales_details")
-    plan = _plan(extracts.judged_lines(lines, ("crm_sales_details",)))
+    plan = _plan(extracts.checked_lines(lines, ("crm_sales_details",)))
     # The plan text abbreviates long lists, so look at what follows the label.
     pushed = plan[plan.index("PushedFilters: [") :].split("ReadSchema")[0]
     assert "EqualTo(target_table,crm_sales_details)" in pushed
