@@ -122,7 +122,9 @@ def customer_rfm(sales: DataFrame, dim_customers: DataFrame) -> DataFrame:
         F.count_distinct("sls_ord_num").alias("frequency"),
         F.coalesce(F.sum(F.col("sls_sales").cast("bigint")), F.lit(0)).alias("monetary"),
     )
-    reference = F.date_add(F.max("last_order").over(Window.partitionBy()), 1)
+    # One date for all customers: a plain aggregate, brought back as a single value.
+    last_day = dated.agg(F.max("sls_order_dt")).first()[0]
+    reference = F.date_add(F.lit(last_day), 1) if last_day is not None else F.lit(None).cast("date")
     keys = dim_customers.groupBy(F.col("customer_id").alias("sls_cust_id")).agg(F.min("customer_key").alias("customer_key"))
     return (
         per_id.join(keys, "sls_cust_id")
