@@ -7,6 +7,7 @@ object shares the same keys.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,4 +67,13 @@ class Layers:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return gold.fact_sales(self.sales, self.dim_products, self.dim_customers)
+        products, customers = self.dimensions()
+        return gold.fact_sales(self.sales, products, customers)
+
+    def dimensions(self) -> tuple[DataFrame, DataFrame]:
+        """Both dimensions, built concurrently: they share no input, and each build's
+        small jobs leave most of the cluster idle on their own."""
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            products = pool.submit(lambda: self.dim_products)
+            customers = pool.submit(lambda: self.dim_customers)
+            return products.result(), customers.result()
