@@ -8,6 +8,7 @@ error is raised after being logged.  Counts come from the writes themselves
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation
@@ -19,6 +20,7 @@ from strata.operators.joins import rows_matching, rows_not_matching
 from strata.plans import checks, gold, silver
 from strata.plans.settings import RunSettings
 from strata.sources import extracts
+from strata.sources.bronze import landed_lines_at
 from strata.sources.contracts import BRONZE_TABLES
 from strata.sources.tables import TableStore, Written, new_run_id
 
@@ -37,6 +39,7 @@ def load_bronze(
     given: dict[str, DataFrame],
     lines: DataFrame,
     run_id: str | None = None,
+    load_time: dt.datetime | None = None,
 ) -> DataFrame:
     """Rewrite each bronze table as its given rows plus every loaded landed line.
 
@@ -87,13 +90,24 @@ def load_bronze(
         rejects = extracts.rejects_from(checked, summary).withColumn("run_id", F.lit(run_id))
         written.append(store.write(rejects, "quarantine", "extract_rejects", run_id))
         store.publish(written, run_id)
-        store.append_log(log_rows)
+        store.append_log(log_rows, load_time)
     except Exception as exc:
         _log_failure(store, run_id, "bronze", exc)
         raise
     return spark.createDataFrame(report, SUMMARY_SCHEMA)
 
 
+def load_bronze_at(
+    store: TableStore,
+    given: dict[str, DataFrame],
+    landing: str | dict[str, str],
+    load_time: dt.datetime | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """``load_bronze`` from a landing location (see ``landed_lines_at``), logged at ``load_time``."""
+    return load_bronze(store, given, landed_lines_at(store.spark, landing), run_id, load_time)
+
+
 # Silver -------------------------------------------------------------------------------------
 
 
@@ -347,3 +361,14 @@ def refresh_warehouse(
             return None
     return store.read("gold", "fact_sales")
 
+
+
+def refresh_warehouse_at(
+    store: TableStore,
+    given: dict[str, DataFrame],
+    landing: str | dict[str, str],
+    settings: RunSettings,
+    run_id: str,
+) -> DataFrame | None:
+    """``refresh_warehouse`` from a landing location, with the run's as-of date and load time."""
+    return refresh_warehouse(store, given, landed_lines_at(store.spark, landing), settings, run_id)

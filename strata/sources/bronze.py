@@ -76,3 +76,19 @@ def read_landed_files(spark: SparkSession, paths: str | list[str], target_table:
         (F.lit(arrived_at) if arrived_at is not None else F.col("_modified")).cast("timestamp_ntz").alias("arrived_at"),
     )
     return numbered
+
+
+def landed_lines_at(spark: SparkSession, landing: str | dict[str, str]) -> DataFrame:
+    """Landed lines from a landing location.
+
+    ``landing`` is either a folder of Parquet files in the landed-lines layout
+    (file name, target table, line number, line, arrival time), or a mapping of
+    bronze table name to a folder of raw extract files for that table.
+    """
+    if isinstance(landing, str):
+        return spark.read.schema(STORED["extract_lines"]).parquet(landing)
+    frames = [read_landed_files(spark, path, table) for table, path in landing.items()]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out

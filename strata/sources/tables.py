@@ -101,8 +101,8 @@ class TableStore:
             self._published[(w.layer, w.table)] = w.path
             self._register_view(w.layer, w.table, w.path)
 
-    def append_log(self, rows: list[tuple]) -> None:
-        now = dt.datetime.now().replace(microsecond=0)
+    def append_log(self, rows: list[tuple], logged_at: dt.datetime | None = None) -> None:
+        now = logged_at or dt.datetime.now().replace(microsecond=0)
         full = [tuple(r) + (now,) for r in rows]
         self.spark.createDataFrame(full, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
 

@@ -130,3 +130,28 @@ def test_customer_merge_is_idempotent_and_order_free(spark, small_dir):
     from strata.plans.silver import silver_customers
 
     assert _no_stamp(silver_customers(crm.unionByName(landed), SNAPSHOT_RUN)) == once
+
+
+def test_bronze_load_from_raw_landing_folders(spark, small_dir):
+    import datetime as dt
+    import os
+
+    store = _store(spark)
+    landing = tempfile.mkdtemp(prefix="strata-landing-")
+    folders = {t: os.path.join(landing, t) for t in ("erp_loc_a101", "erp_px_cat_g1v2")}
+    for folder in folders.values():
+        os.makedirs(folder)
+    # Made-up drops: one good location file and a category file with one bad line.
+    with open(os.path.join(folders["erp_loc_a101"], "loc.csv"), "w", newline="") as f:
+        f.write("CID,CNTRY\r\nCK-1,DE\r\nCK-2,\r\n")
+    with open(os.path.join(folders["erp_px_cat_g1v2"], "cat.csv"), "w", newline="") as f:
+        f.write("ID,CAT,SUBCAT,MAINTENANCE\nAA_BB,Bikes,Road,Yes\nCC_DD,Lights\n")
+    when = dt.datetime(2026, 2, 1, 6, 0, 0)
+    summary = {r.target_table: r for r in loads.load_bronze_at(store, _given(spark, small_dir), folders, when).collect()}
+    assert summary["erp_loc_a101"].lines_loaded == 2 and summary["erp_loc_a101"].files_loaded == 1
+    assert summary["erp_px_cat_g1v2"].lines_loaded == 1 and summary["erp_px_cat_g1v2"].lines_rejected == 1
+    assert summary["crm_sales_details"].lines_loaded == 0
+    given_locations = read_bronze(spark, small_dir, "erp_loc_a101").count()
+    assert store.read("bronze", "erp_loc_a101").count() == given_locations + 2
+    stamps = {r.logged_at for r in store.load_log().where(F.col("layer") == "bronze").collect()}
+    assert stamps == {when}
