@@ -64,3 +64,69 @@ def test_repairs_match_the_rules(spark):
     ).collect()
     for (s, q, p), r in zip(rows, got):
         assert tuple(r) == (_python_sales(s, q, p, False), _python_sales(s, q, p, True), _python_price(s, q, p)), (s, q, p)
+
+
+def _nulls_first(v):
+    return (0, "") if v is None else (1, v)
+
+
+def _python_customers(rows):
+    groups = {}
+    for r in rows:
+        groups.setdefault(r[0], []).append(r)
+    out = []
+    for group in groups.values():
+        best = min(
+            group,
+            key=lambda r: (
+                r[6] is None,
+                -(r[6].toordinal()) if r[6] is not None else 0,
+                *[_nulls_first(v) for v in r[1:6]],
+            ),
+        )
+        cst_id, key, first, last, marital, gender, created = best
+
+        def code(v, table):
+            return table.get((v or "").rstrip(" ").upper(), "Unknown") if v is not None else "Unknown"
+
+        out.append(
+            (
+                cst_id,
+                key,
+                None if first is None else first.strip(" "),
+                None if last is None else last.strip(" "),
+                code(marital, {"M": "Married", "S": "Single"}),
+                code(gender, {"F": "Female", "M": "Male"}),
+                created,
+            )
+        )
+    return out
+
+
+def test_newest_customer_row_matches_the_rule(spark):
+    from strata.plans.settings import SNAPSHOT_RUN
+    from strata.plans.silver import silver_customers
+
+    rnd = random.Random(13)
+    names = [None, "Ann", " Ann", "Ann ", "\tAnn", "Bo", "bo", "Ann "]
+    codes = [None, "M", "m", " M", "M ", "S", "s ", "X", "", "F", "f"]
+    dates = [None, dt.date(2020, 1, 1), dt.date(2020, 1, 2), dt.date(2019, 5, 5)]
+    rows = [
+        (
+            rnd.choice([None, 1, 2, 3, 4, 5]),
+            rnd.choice([None, "CK1", "CK2", " CK1"]),
+            rnd.choice(names),
+            rnd.choice(names),
+            rnd.choice(codes),
+            rnd.choice(codes),
+            rnd.choice(dates),
+        )
+        for _ in range(600)
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
+        "cst_marital_status string, cst_gndr string, cst_create_date date",
+    )
+    got = sorted((tuple(r) for r in silver_customers(df, SNAPSHOT_RUN).drop("dwh_create_date").collect()), key=repr)
+    assert got == sorted(_python_customers(rows), key=repr)
