@@ -130,3 +130,68 @@ def test_newest_customer_row_matches_the_rule(spark):
     )
     got = sorted((tuple(r) for r in silver_customers(df, SNAPSHOT_RUN).drop("dwh_create_date").collect()), key=repr)
     assert got == sorted(_python_customers(rows), key=repr)
+
+
+def _python_accepts(line: str, kinds: list[str]) -> bool:
+    body = line[:-1] if line.endswith("\r") else line
+    fields = body.split(",")
+    if len(fields) != len(kinds):
+        return False
+    for value, kind in zip(fields, kinds):
+        if value == "":
+            continue
+        if kind in ("int", "bigint"):
+            digits = value[1:] if value.startswith("-") else value
+            if not (digits and all(c in "0123456789" for c in digits)):
+                return False
+            bound = 2**31 if kind == "int" else 2**63
+            if not -bound <= int(value) < bound:
+                return False
+        elif kind == "date":
+            if len(value) != 10 or value[4] != "-" or value[7] != "-" or not (value[:4] + value[5:7] + value[8:]).isascii():
+                return False
+            try:
+                dt.date(int(value[:4]), int(value[5:7]), int(value[8:]))
+            except ValueError:
+                return False
+        elif kind == "timestamp":
+            if len(value) != 19 or value[10] != " ":
+                return False
+            if not _python_accepts(value[:10], ["date"]):
+                return False
+            hh, mm, ss = value[11:13], value[14:16], value[17:19]
+            if value[13] != ":" or value[16] != ":" or not all(p.isdigit() and p.isascii() for p in (hh, mm, ss)):
+                return False
+            if int(hh) > 23 or int(mm) > 59 or int(ss) > 59:
+                return False
+        elif len(value) > 50:
+            return False
+    return True
+
+
+def test_line_parser_matches_the_layout_rules(spark):
+    from pyspark.sql import functions as F
+
+    from strata.sources import extracts
+
+    rnd = random.Random(17)
+    ints = ["1", "-7", "007", "+1", " 1", "1 ", "1e3", "2147483647", "2147483648", "-2147483648", "٣", "", "x", "9" * 25]
+    dates = ["2024-02-29", "2023-02-29", "2023-1-01", "2023-01-01", "", "20230101", "2023-13-01", "0000-01-01"]
+    stamps = ["2023-01-01 00:00:00", "2023-01-01 24:00:00", "2023-01-01 23:59:59", "2023-01-01T00:00:00", "", "2023-02-30 10:00:00"]
+    texts = ["", "a", " a ", '"q"', "é" * 50, "é" * 51, "x" * 49 + " "]
+    kinds = ["bigint", "string", "string", "int", "string", "timestamp", "timestamp"]
+    pools = {"bigint": ints, "int": ints, "string": texts, "date": dates, "timestamp": stamps}
+    rows = []
+    for n in range(1500):
+        fields = [rnd.choice(pools[k]) for k in kinds]
+        if n % 50 == 0:
+            fields = fields[:-1]
+        line = ",".join(fields) + ("\r" if n % 3 == 0 else "")
+        rows.append(("f.csv", "crm_prd_info", n + 2, line))
+    header = [("f.csv", "crm_prd_info", 1, "header")]
+    lines = spark.createDataFrame(header + rows, "file_name string, target_table string, line_no bigint, line string").withColumn(
+        "arrived_at", F.lit("2026-01-02 00:00:00").cast("timestamp_ntz")
+    )
+    reasons = {r.line_no: r.reason for r in extracts.checked_lines(lines, ("crm_prd_info",)).collect()}
+    for _, _, line_no, line in rows:
+        assert (reasons[line_no] is None) == _python_accepts(line, kinds), (line, reasons[line_no])
