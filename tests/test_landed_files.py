@@ -51,3 +51,28 @@ def test_landed_files_feed_the_parser(spark):
     assert [(r.line_no, r.reason) for r in rejects] == [(4, "expected 2 fields")]
     assert lines.where(F.col("target_table") != "erp_loc_a101").count() == 0
 
+
+
+def test_reject_limit_boundary(spark):
+    good = "CK-1,DE"
+    bad = "CK-1,DE,extra"
+
+    def file(name: str, rejects: int, blanks: int = 0):
+        body = [bad] * rejects + [good] * 5 + [""] * blanks
+        return [(name, "erp_loc_a101", i + 1, line) for i, line in enumerate(["CID,CNTRY"] + body)]
+
+    # Made-up location files around the limit of ten rejected lines.
+    rows = file("ten.csv", 10) + file("eleven.csv", 11) + file("blank.csv", 0, blanks=2)
+    lines = spark.createDataFrame(rows, "file_name string, target_table string, line_no bigint, line string").withColumn(
+        "arrived_at", F.lit("2026-01-02 00:00:00").cast("timestamp_ntz")
+    )
+    failed = {r.file_name: r for r in extracts.failed_extract_files(lines).collect()}
+    assert set(failed) == {"eleven.csv"}
+    assert (failed["eleven.csv"].data_lines, failed["eleven.csv"].rejected_lines) == (16, 11)
+    loaded = {}
+    for r in extracts.accepted_rows(lines, "erp_loc_a101").collect():
+        loaded[r.file_name] = loaded.get(r.file_name, 0) + 1
+    assert loaded == {"ten.csv": 5, "blank.csv": 5}
+    rejects = extracts.extract_rejects(lines)
+    assert rejects.where(F.col("file_name") == "blank.csv").count() == 2
+    assert rejects.where(F.col("file_failed")).count() == 11
