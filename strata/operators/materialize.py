@@ -23,17 +23,22 @@ ROWS_ATTRIBUTE = "strata_rows"
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names; an error when none is set."""
-    path = spark.sparkContext.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (remote clients) only have the setting.
+        sc = None
+    path = sc.getCheckpointDir() if sc is not None else None
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path and spark.sparkContext.master.startswith("local"):
+        if path and sc is not None:
+            sc.setCheckpointDir(path)
+            path = sc.getCheckpointDir()
+    if not path and sc is not None and sc.master.startswith("local"):
         # A local master runs every task on this machine, so its own temporary
         # folder is the shared folder.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-checkpoints-"))
-        path = spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-checkpoints-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
