@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, language_id, passages, simhash
+from strata.llm import decontamination, language_id, passages, piece_lattice, simhash, wavelet_tokens
+from strata.llm.tokenizer_files import vocabulary
+from strata.operators.materialize import scratch_path
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -49,3 +51,19 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that also stand in an earlier document."""
     return passages.passage_groups(read(spark, folder, "documents")).drop("text_hash")
+
+
+def token_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of each document's tokens, read back from wavelet matrix shards."""
+    path = scratch_path(spark, "token-shards")
+    wavelet_tokens.write_shards(read(spark, folder, "documents"), vocabulary("word_bpe_49k.json").decode(), path)
+    found = wavelet_tokens.read_documents(spark, path)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """A sampled segmentation of each document, and whether it decodes to the very text."""
+    model = vocabulary("piece_bpe_32k.model")
+    encoded = piece_lattice.encode_pieces(read(spark, folder, "documents").select("doc_id", "text"), model)
+    decoded = piece_lattice.decode_pieces(encoded, model)
+    return decoded.select("doc_id", "pieces", F.size("pieces").cast("long").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
