@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, language_id, passages, piece_lattice, simhash, wavelet_tokens
+from strata.llm import decontamination, hamming_search, language_id, passages, piece_lattice, quality, simhash, toxicity, wavelet_tokens
 from strata.llm.tokenizer_files import vocabulary
-from strata.operators.materialize import scratch_path
+from strata.operators.materialize import materialize, scratch_path
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -67,3 +67,24 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     encoded = piece_lattice.encode_pieces(read(spark, folder, "documents").select("doc_id", "text"), model)
     decoded = piece_lattice.decode_pieces(encoded, model)
     return decoded.select("doc_id", "pieces", F.size("pieces").cast("long").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each document; labels of a quarter of the documents are never learnt from."""
+    docs = read(spark, folder, "documents")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    model = toxicity.learn_toxicity(docs, read(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document, by its text, by its metadata and by both."""
+    scores = quality.score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+    return scores.withColumn("keep", F.col("score") >= 0.5)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors, by the signs of their components, of every hundredth one."""
+    codes = materialize(hamming_search.sign_codes(read(spark, folder, "embeddings")), "vector-codes")
+    return hamming_search.nearest_codes(codes, codes.where("id % 100 = 0"))
