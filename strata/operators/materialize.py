@@ -3,8 +3,7 @@
 Anything that must be computed exactly once (sampled range boundaries, a
 dimension whose keys a fact will reference) is written as a Parquet table into
 a fresh folder below ``spark.checkpoint.dir`` and read back.  The written table
-survives executor loss, carries exact on-disk size statistics for the planner,
-and its row count comes from the write itself.
+survives executor loss and carries exact on-disk size statistics for the planner.
 The folder is read from the session; only a local master (where every task runs
 on this machine) falls back to a temporary folder of its own.
 """
@@ -15,8 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_ATTRIBUTE = "strata_rows"
 
@@ -53,16 +51,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame, purpose: str = "staged") -> DataFrame:
-    """Compute ``df`` once, write it below the checkpoint folder and read it back.
-
-    The returned DataFrame remembers its row count (see ``known_rows``).
-    """
+    """Compute ``df`` once, write it below the checkpoint folder and read it back."""
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
-    obs = Observation(f"{purpose}-{uuid.uuid4().hex}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    df.write.parquet(path)
     staged = spark.read.parquet(path)
-    return with_known_rows(staged, int(obs.get["rows"]))
+    setattr(staged, ROWS_ATTRIBUTE, None)
+    return staged
 
 
 def with_known_rows(df: DataFrame, rows: int) -> DataFrame:
@@ -71,5 +66,12 @@ def with_known_rows(df: DataFrame, rows: int) -> DataFrame:
 
 
 def known_rows(df: DataFrame) -> int | None:
-    """The exact row count of a materialised DataFrame, when this process knows it."""
-    return getattr(df, ROWS_ATTRIBUTE, None)
+    """The exact row count of a materialised DataFrame; None for others.
+
+    The count comes from the Parquet footers, on first use.
+    """
+    rows = getattr(df, ROWS_ATTRIBUTE, -1)
+    if rows is None:
+        rows = df.count()
+        setattr(df, ROWS_ATTRIBUTE, rows)
+    return None if rows == -1 else rows
