@@ -21,10 +21,11 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.materialize import known_rows, materialize
+from strata.operators.joins import broadcast_if_small
+from strata.operators.materialize import materialize
 
 WINDOW_WORDS = 10
-#: Above this many windows the table is not broadcast, and Spark shuffles for the join.
+#: Above this many rows, windows or contaminated documents are not broadcast, and Spark shuffles for the join.
 BROADCAST_WINDOWS = 1_000_000
 #: Words per piece of a document; a piece also holds the words that a window may need beyond it.
 PIECE_WORDS = 48
@@ -73,8 +74,7 @@ def scan_documents(
     strings.
     """
     windows = materialize(benchmark_windows(benchmark, item_id, item_text, window_words), "windows")
-    if known_rows(windows) <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
+    windows = broadcast_if_small(windows, BROADCAST_WINDOWS)
     split = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), words(F.col(text)).alias("w"))
     # The first piece holds a single null: it matches nothing and so stands for the document itself.
     itself = F.array(F.struct(F.lit(0).alias("start"), F.array(F.lit(None).cast("string")).alias("words")))
@@ -122,7 +122,8 @@ def _same_document(docs: DataFrame, doc_id: str, text: str) -> Column:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", **columns) -> DataFrame:
     """The documents without any benchmark window, with their columns unchanged."""
-    hits = _hits(docs, benchmark, doc_id=doc_id, text=text, **columns)
+    hits = materialize(_hits(docs, benchmark, doc_id=doc_id, text=text, **columns).select("_hit_id", "_hit_hash"), "hits")
+    hits = broadcast_if_small(hits, BROADCAST_WINDOWS)
     return docs.join(hits, _same_document(docs, doc_id, text), "left_anti")
 
 

@@ -11,8 +11,8 @@ of its shingles reaches the limit.  The document with the smallest id keeps the
 passage, the others lose it; components of such links are the groups reported.
 
 Documents without an id, with null text or with fewer words than a paragraph
-are never compared and keep their text.  Rows with equal id and text are one
-document.  Words are cut at ASCII white space and compared in lower case (A-Z).
+are never compared and keep their text.  Rows with one id count as one
+document, also where their texts differ.  Words are cut at ASCII white space and compared in lower case (A-Z).
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
+from strata.operators.joins import broadcast_if_small
 from strata.operators.materialize import materialize
 
 SHINGLE_WORDS = 5
@@ -42,6 +43,8 @@ MAX_GAP = 15
 #: Words fetched on both sides of a collision; the next one can't be farther away.
 MARGIN = PARAGRAPH_WORDS + ANCHOR_WORDS
 TEXTS_AT_ONCE = 256
+#: Up to so many document keys are broadcast, about 50 MB; beyond, Spark shuffles.
+BROADCAST_DOCS = 1_000_000
 
 
 def bands_for(recall: float = RECALL, similarity: float = SIMILARITY) -> int:
@@ -116,13 +119,13 @@ def _minima(docs: DataFrame, bands: int) -> DataFrame:
             for k in range(0, len(rows), TEXTS_AT_ONCE):
                 part = rows.iloc[k : k + TEXTS_AT_ONCE]
                 key, owner, place = paragraph_minima(list(part["text"]), bands)
-                yield pd.DataFrame({"key": key, "doc": part["doc"].to_numpy()[owner], "hash": part["hash"].to_numpy()[owner], "at": place})
+                yield pd.DataFrame({"key": key, "doc": part["doc"].to_numpy()[owner], "at": place})
 
-    return docs.mapInPandas(run, "key long, doc long, hash long, at int")
+    return docs.select("doc", "text").mapInPandas(run, "key long, doc long, at int")
 
 
 def _stretches(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The words (doc, hash, start, stop) that ``wanted`` names, as one string each."""
+    """The words that ``wanted`` (doc, start, stop) names, as one string each, with the hash of their text."""
 
     @F.pandas_udf("array<string>")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -133,9 +136,11 @@ def _stretches(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 out.append([b" ".join(words[s["start"] : s["stop"]]).decode() for s in each])
             yield pd.Series(out)
 
-    per_doc = wanted.groupBy("doc", "hash").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    # Equal rows of the input would give each stretch again.
-    joined = docs.join(per_doc, ["doc", "hash"]).select("doc", "hash", F.explode(F.arrays_zip("spans", cut("text", "spans").alias("words"))).alias("x"))
+    per_doc = materialize(wanted.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "wanted")
+    # While few documents are concerned, only their texts are shuffled.
+    few = docs.join(broadcast_if_small(per_doc.select("doc"), BROADCAST_DOCS), "doc", "left_semi")
+    joined = few.join(per_doc, "doc").select("doc", "hash", F.explode(F.arrays_zip("spans", cut("text", "spans").alias("words"))).alias("x"))
+    # Equal rows of the input give each stretch again.
     return joined.select("doc", "hash", "x.spans.start", "x.spans.stop", "x.words").dropDuplicates(["doc", "hash", "start", "stop"])
 
 
@@ -167,30 +172,29 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     minima = materialize(_minima(named, bands_for(recall)), "minima")
     first = (
         minima.groupBy("key")
-        .agg(F.min(F.struct("doc", "hash", "at")).alias("first"), F.max(F.struct("doc", "hash")).alias("last"))
-        .where("struct(first.doc, first.hash) != last")
-        .select("key", "first")
+        .agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last"))
+        .where("first.doc != last")
+        .select("key", F.col("first.doc").alias("doc2"), F.col("first.at").alias("at2"))
     )
     # Collisions on one diagonal belong to one stretch.
     pairs = (
         minima.join(first, "key")
-        .where("doc != first.doc")
-        .groupBy("doc", "hash", F.col("first.doc").alias("doc2"), F.col("first.hash").alias("hash2"), (F.col("first.at") - F.col("at")).alias("shift"))
+        .where("doc != doc2")
+        .groupBy("doc", "doc2", (F.col("at2") - F.col("at")).alias("shift"))
         .agg(F.min("at").alias("low"), F.max("at").alias("high"))
         .withColumn("start", F.greatest(F.col("low") - MARGIN, F.lit(0), -F.col("shift")))
         .withColumn("stop", F.col("high") + ANCHOR_WORDS + MARGIN)
     )
-    pairs = materialize(pairs.select("doc", "hash", "doc2", "hash2", "start", "stop", (F.col("start") + F.col("shift")).alias("start2"), (F.col("stop") + F.col("shift")).alias("stop2")), "pairs")
-    ours = pairs.select("doc", "hash", "start", "stop")
-    theirs = pairs.select(F.col("doc2").alias("doc"), F.col("hash2").alias("hash"), F.col("start2").alias("start"), F.col("stop2").alias("stop"))
-    stretches = materialize(_stretches(named, ours.unionByName(theirs).distinct()), "stretches")
+    pairs = materialize(pairs.select("doc", "doc2", "start", "stop", (F.col("start") + F.col("shift")).alias("start2"), (F.col("stop") + F.col("shift")).alias("stop2")), "pairs")
+    theirs = pairs.select(F.col("doc2").alias("doc"), F.col("start2").alias("start"), F.col("stop2").alias("stop"))
+    stretches = materialize(_stretches(named, pairs.select("doc", "start", "stop").unionByName(theirs).distinct()), "stretches")
 
     @F.pandas_udf("array<struct<a:int,b:int>>")
     def verify(one: pd.Series, other: pd.Series) -> pd.Series:
         return pd.Series([[{"a": a, "b": b} for a, b in shared_spans(x.split(" "), y.split(" "))] for x, y in zip(one, other, strict=True)])
 
-    second = stretches.select(F.col("doc").alias("doc2"), F.col("hash").alias("hash2"), F.col("start").alias("start2"), F.col("stop").alias("stop2"), F.col("words").alias("words2"))
-    compared = pairs.join(stretches, ["doc", "hash", "start", "stop"]).join(second, ["doc2", "hash2", "start2", "stop2"])
+    second = stretches.select(F.col("doc").alias("doc2"), F.col("start").alias("start2"), F.col("stop").alias("stop2"), F.col("words").alias("words2"))
+    compared = pairs.join(stretches, ["doc", "start", "stop"]).join(second, ["doc2", "start2", "stop2"])
     return compared.select("doc", "hash", "doc2", "start", F.explode(verify("words", "words2")).alias("s")).select(
         F.col("doc").alias("doc_id"), F.col("hash").alias("text_hash"), (F.col("start") + F.col("s.a")).alias("start"), (F.col("start") + F.col("s.b")).alias("stop"), F.col("doc2").alias("first_doc_id")
     )
@@ -227,5 +231,6 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
         "spans",
     )
     same = (docs[doc_id] == F.col("_doc")) & (F.xxhash64(docs[text]) == F.col("_hash"))
-    changed = docs.join(spans, same).withColumn(text, cut(docs[text], F.col("_spans"))).where(F.col(text).rlike(r"[^\t-\r ]")).select(*docs.columns)
-    return docs.join(spans, same, "left_anti").unionByName(changed)
+    keys = broadcast_if_small(spans.select("_doc", "_hash"), BROADCAST_DOCS)
+    changed = docs.join(keys, same, "left_semi").join(spans, same).withColumn(text, cut(docs[text], F.col("_spans"))).where(F.col(text).rlike(r"[^\t-\r ]")).select(*docs.columns)
+    return docs.join(keys, same, "left_anti").unionByName(changed)
