@@ -27,17 +27,18 @@ def repair_sales(
     ``as_written`` tests the *price* against quantity x |price| (so a wrong amount
     on a one-unit line survives); ``consistent`` tests the amount itself, and only
     when the price is not zero, so a zero price never erases a valid amount.
-    A condition that evaluates to NULL does not trigger the repair.
+    A condition that evaluates to NULL does not trigger the repair, and an amount
+    beyond the int range becomes NULL.
     """
     s, q, p = as_col(sales), as_col(quantity), as_col(price)
-    recomputed = q * F.abs(p)
+    recomputed = q.cast("bigint") * F.abs(p.cast("bigint"))
     if rule == AS_WRITTEN:
         inconsistent = p != recomputed
     elif rule == CONSISTENT:
         inconsistent = (p != F.lit(0)) & (s != recomputed)
     else:
         raise ValueError(f"unknown sales rule {rule!r}")
-    return F.when(s.isNull() | (s <= 0) | inconsistent, recomputed).otherwise(s)
+    return F.when(s.isNull() | (s <= 0) | inconsistent, recomputed.try_cast("int")).otherwise(s)
 
 
 def repair_price(sales: ColumnOrName, quantity: ColumnOrName, price: ColumnOrName) -> Column:

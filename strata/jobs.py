@@ -423,7 +423,7 @@ def stream_sales_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the landed lines table through the ingestion job and return every accepted, cleaned line."""
     root = scratch_path(spark, "sales-stream")
     return sales_extracts.run_sales_ingestion(
-        spark, source_dir, f"{root}/output", f"{root}/checkpoint", file_glob="extract_lines.parquet"
+        spark, f"{source_dir}/extract_lines.parquet", f"{root}/output", f"{root}/checkpoint"
     )
 
 
@@ -431,7 +431,7 @@ def stream_daily_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame
     """Stream the landed lines table through the running daily totals and return the totals."""
     root = scratch_path(spark, "sales-totals-stream")
     return sales_extracts.run_daily_totals(
-        spark, source_dir, f"{root}/output", f"{root}/checkpoint", file_glob="extract_lines.parquet"
+        spark, f"{source_dir}/extract_lines.parquet", f"{root}/output", f"{root}/checkpoint"
     )
 
 

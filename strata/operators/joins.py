@@ -1,10 +1,9 @@
-"""Joins with a checked broadcast side and an explicit split for hot keys.
+"""Left, semi and anti joins that keep every row and survive frequent keys.
 
-A side is broadcast only after counting it against a row limit.  When the
-dimension is too large to broadcast, keys of the probe side that carry more
-rows than one task should handle are found with a partially aggregated count,
-joined against a broadcast of just their dimension rows (salted if even that
-is too large), and the remaining keys take an ordinary shuffle join.
+A side is broadcast only after counting it against a row limit.  Beyond the
+limit there is one shuffle join: adaptive execution splits the partitions of
+frequent keys, and rows with a NULL key, which match nothing, are spread by a
+hash of the row instead of meeting in one partition.
 """
 
 from __future__ import annotations
@@ -15,24 +14,16 @@ from pyspark.sql import functions as F
 from strata.functions.keys import match_key
 from strata.operators.materialize import known_rows
 
-# Row limits; a broadcast table is held in memory by every executor.
+# Row limit; a broadcast table is held in memory by every executor.
 BROADCAST_ROWS = 2_000_000
-# A key with more probe rows than this is split away from the shuffle join.
-HOT_KEY_ROWS = 5_000_000
-# Number of salt buckets for hot keys whose dimension rows are too many to broadcast.
-SALT_BUCKETS = 64
+# Groups that rows with a NULL key are spread over.
+NULL_GROUPS = 1024
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows.
-
-    A materialised input already knows its count; otherwise at most
-    ``max_rows + 1`` rows are counted, so a large input is not scanned in full.
-    """
+    """Whether ``df`` has at most ``max_rows`` rows; a materialised input is counted from its footers."""
     rows = known_rows(df)
-    if rows is None:
-        rows = df.limit(max_rows + 1).count()
-    return rows <= max_rows
+    return (df.count() if rows is None else rows) <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -51,8 +42,6 @@ def skew_safe_left_join(
     right_key: str,
     *,
     broadcast_rows: int = BROADCAST_ROWS,
-    hot_key_rows: int = HOT_KEY_ROWS,
-    salt_buckets: int = SALT_BUCKETS,
     right_is_small: bool | None = None,
 ) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON left_key = right_key, keeping every left row.
@@ -64,47 +53,9 @@ def skew_safe_left_join(
         right_is_small = is_small(right, broadcast_rows)
     if right_is_small:
         return left.join(F.broadcast(right), F.col(left_key) == F.col(right_key), "left")
-
-    # Rows with a NULL key can never match; keep them out of the shuffle so a
-    # large NULL group does not land on one reducer.
-    right_nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
-    left_null = left.where(F.col(left_key).isNull()).select("*", *right_nulls)
-    left = left.where(F.col(left_key).isNotNull())
-
-    hot = (
-        left
-        .groupBy(F.col(left_key).alias("_hot_key"))
-        .agg(F.count(F.lit(1)).alias("_hot_rows"))
-        .where(F.col("_hot_rows") > hot_key_rows)
-        .select("_hot_key")
-    )
-    # At most total_rows / hot_key_rows keys can qualify, so this stays small;
-    # caching only saves recomputing an exact, deterministic count.
-    hot = hot.cache()
-    if hot.limit(1).count() == 0:
-        hot.unpersist()
-        return left.join(right, F.col(left_key) == F.col(right_key), "left").unionByName(left_null)
-
-    flagged = left.join(F.broadcast(hot.withColumn("_is_hot", F.lit(True))), F.col(left_key) == F.col("_hot_key"), "left")
-    left_hot = flagged.where(F.col("_is_hot")).drop("_hot_key", "_is_hot")
-    left_cold = flagged.where(F.col("_is_hot").isNull()).drop("_hot_key", "_is_hot")
-    right_hot = right.join(F.broadcast(hot), F.col(right_key) == F.col("_hot_key"), "left_semi")
-    right_cold = right.join(F.broadcast(hot), F.col(right_key) == F.col("_hot_key"), "left_anti")
-
-    cold_part = left_cold.join(right_cold, F.col(left_key) == F.col(right_key), "left")
-    if is_small(right_hot, broadcast_rows):
-        hot_part = left_hot.join(F.broadcast(right_hot), F.col(left_key) == F.col(right_key), "left")
-    else:
-        salted_left = left_hot.withColumn("_salt", (F.rand() * salt_buckets).cast("int"))
-        salted_right = right_hot.withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-        )
-        hot_part = salted_left.join(
-            salted_right,
-            (F.col(left_key) == F.col(right_key)) & (salted_left["_salt"] == salted_right["_salt"]),
-            "left",
-        ).drop("_salt")
-    return hot_part.unionByName(cold_part).unionByName(left_null)
+    group = F.when(F.col(left_key).isNull(), F.pmod(F.xxhash64(*left.columns), F.lit(NULL_GROUPS)) + 1).otherwise(F.lit(0))
+    spread, filed = left.withColumn("_group", group), right.withColumn("_filed", F.lit(0).cast("bigint"))
+    return spread.join(filed, (F.col(left_key) == F.col(right_key)) & (F.col("_group") == F.col("_filed")), "left").drop("_group", "_filed")
 
 
 def flag_matches(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, **join_options) -> DataFrame:

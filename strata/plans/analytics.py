@@ -202,13 +202,17 @@ def sales_forecast_monthly(sales: DataFrame, dim_products: DataFrame, horizon: i
     month index (closed form from grouped sums), and each calendar month gets a
     seasonal factor: the mean ratio of actual sales to the fitted trend in that
     month of the year (1 when unknown).  Months without sales count as zero
-    between a category's first and last month.  Everything is grouped
+    from a category's first month to the last month of the data, after which all
+    forecasts start.  Sales without a category are a category of their own.  Everything is grouped
     aggregation over at most one row per category and month.
     """
     # One row per category and month, written once: every later step reads it.
     monthly = materialize(monthly_category_sales(sales, dim_products), "monthly-category-sales")
+    # A struct that holds NULL equals another one, so the joins below keep the missing category.
+    monthly = monthly.withColumn("category", F.struct("category"))
     index = (F.year("month") * 12 + F.month("month")).alias("t")
-    bounds = monthly.groupBy("category").agg(F.min(index).alias("t0"), F.max(index).alias("t1"))
+    last = monthly.agg(F.max(index)).first()[0]
+    bounds = monthly.groupBy("category").agg(F.min(index).alias("t0"), F.lit(last).cast("int").alias("t1"))
     # Fill the gaps so a month without sales counts as zero.
     grid = bounds.select("category", F.explode(F.sequence("t0", "t1")).alias("t"))
     filled = grid.join(monthly.select("category", index, "sales"), ["category", "t"], "left").select(
@@ -238,7 +242,7 @@ def sales_forecast_monthly(sales: DataFrame, dim_products: DataFrame, horizon: i
     month = F.make_date(((F.col("t") - 1) / 12).cast("int"), ((F.col("t") - 1) % 12 + 1).cast("int"), F.lit(1))
     value = F.greatest(trend * F.coalesce("season", F.lit(1.0)), F.lit(0.0))
     return forecast.select(
-        "category",
+        "category.category",
         month.alias("month"),
         value.alias("forecast_sales"),
         trend.alias("trend_sales"),

@@ -101,7 +101,7 @@ def check_sales_consistency(sales: DataFrame) -> DataFrame:
     """Distinct (amount, quantity, price) that disagree, are missing or are not positive."""
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     bad = (
-        (s != q * p)
+        (s != q.cast("bigint") * p)
         | s.isNull()
         | q.isNull()
         | p.isNull()

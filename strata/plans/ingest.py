@@ -44,9 +44,9 @@ def sales_extract_lateness(lines: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("lines"))
 
 
-def daily_totals(cleaned: DataFrame) -> DataFrame:
-    """Lines, sales and quantity per cleaned order date (NULL dates are one row)."""
-    return cleaned.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
+def daily_totals(cleaned: DataFrame, *also_by: str) -> DataFrame:
+    """Lines, sales and quantity per cleaned order date (NULL dates are one row), and per ``also_by``."""
+    return cleaned.groupBy(*also_by, F.col("sls_order_dt").alias("order_date")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("sls_sales").cast("bigint")).alias("total_sales"),
         F.sum(F.col("sls_quantity").cast("bigint")).alias("total_quantity"),

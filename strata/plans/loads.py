@@ -2,8 +2,8 @@
 
 Every step writes new table versions and publishes them together only when all
 of them are complete, so a failure leaves the previous tables readable and the
-error is raised after being logged.  Counts come from the writes themselves
-(``Observation``), not from extra passes.
+error is raised after being logged.  Counts come from the footers of the files
+written.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,13 +22,19 @@ from strata.plans.settings import RunSettings
 from strata.sources import extracts
 from strata.sources.bronze import landed_lines_at
 from strata.sources.contracts import BRONZE_TABLES
-from strata.sources.tables import TableStore, Written, new_run_id
+from strata.sources.tables import Superseded, TableStore, Written, new_run_id
 
 SUMMARY_SCHEMA = "target_table string, files_loaded bigint, files_failed bigint, lines_loaded bigint, lines_rejected bigint, rows_written bigint"
 
 
+def _error_class(exc: Exception) -> str:
+    """Spark's error class where there is one, else the exception's type."""
+    condition = getattr(exc, "getCondition", None)
+    return (condition() if condition else None) or type(exc).__name__
+
+
 def _log_failure(store: TableStore, run_id: str, layer: str, exc: Exception) -> None:
-    store.append_log([(run_id, layer, None, None, None, None, "failed", str(exc)[:1000])])
+    store.append_log([(run_id, layer, None, None, None, None, "failed", str(exc), _error_class(exc))])
 
 
 # Bronze -------------------------------------------------------------------------------------
@@ -68,13 +74,9 @@ def load_bronze(
         report = []
         for table in BRONZE_TABLES:
             landed = extracts.accepted_from(checked, summary, table).drop("file_name", "line_no", "arrived_at")
-            given_obs, landed_obs = Observation(f"given_{table}_{run_id}"), Observation(f"landed_{table}_{run_id}")
-            combined = given[table].observe(given_obs, F.count(F.lit(1)).alias("n")).unionByName(
-                landed.observe(landed_obs, F.count(F.lit(1)).alias("n"))
-            )
-            w = store.write(combined, "bronze", table, run_id)
+            w = store.write(given[table].unionByName(landed), "bronze", table, run_id)
             written.append(w)
-            loaded = int(landed_obs.get["n"])
+            loaded = w.rows - given[table].count()
             stats = per_table.get(table)
             report.append(
                 (
@@ -86,7 +88,7 @@ def load_bronze(
                     w.rows,
                 )
             )
-            log_rows.append((run_id, "bronze", table, int(given_obs.get["n"]) + loaded, w.rows, w.seconds, "ok", None))
+            log_rows.append((run_id, "bronze", table, w.rows, w.rows, w.seconds, "ok", None))
         rejects = extracts.rejects_from(checked, summary).withColumn("run_id", F.lit(run_id))
         written.append(store.write(rejects, "quarantine", "extract_rejects", run_id))
         store.publish(written, run_id)
@@ -123,11 +125,10 @@ def load_silver(
     try:
         written, log_rows, summary = [], [], []
         for table, model in silver.SILVER_MODELS.items():
-            obs = Observation(f"read_{table}_{run_id}")
-            source = bronze(table).observe(obs, F.count(F.lit(1)).alias("n"))
+            source = bronze(table)
             w = store.write(model(source, settings), "silver", table, run_id)
             written.append(w)
-            rows_read = int(obs.get["n"])
+            rows_read = source.count()
             summary.append((table, rows_read, w.rows))
             log_rows.append((run_id, "silver", table, rows_read, w.rows, w.seconds, "ok", None))
         store.publish(written, run_id)
@@ -159,11 +160,8 @@ def publish_gold(store: TableStore, silver_table: Callable[[str], DataFrame], ru
         wp = store.write(dim_p, "gold", "dim_products", run_id)
         saved_c, saved_p = spark.read.parquet(wc.path), spark.read.parquet(wp.path)
         fact = gold.fact_sales(silver_table("crm_sales_details"), saved_p, saved_c)
-        null_obs = Observation(f"null_keys_{run_id}")
-        fact = fact.observe(
-            null_obs, F.count_if(F.col("product_key").isNull() | F.col("customer_key").isNull()).alias("n")
-        )
         wf = store.write(fact, "gold", "fact_sales", run_id)
+        null_keys = spark.read.parquet(wf.path).where("product_key is null or customer_key is null").count()
         store.publish([wc, wp, wf], run_id)
         store.append_log(
             [(run_id, "gold", w.table, None, w.rows, w.seconds, "ok", None) for w in (wc, wp, wf)]
@@ -171,7 +169,7 @@ def publish_gold(store: TableStore, silver_table: Callable[[str], DataFrame], ru
     except Exception as exc:
         _log_failure(store, run_id, "gold", exc)
         raise
-    rows = [("dim_customers", wc.rows, 0), ("dim_products", wp.rows, 0), ("fact_sales", wf.rows, int(null_obs.get["n"]))]
+    rows = [("dim_customers", wc.rows, 0), ("dim_products", wp.rows, 0), ("fact_sales", wf.rows, null_keys)]
     return spark.createDataFrame(rows, "model string, row_count bigint, null_keys bigint")
 
 
@@ -230,11 +228,23 @@ def run_checks(store: TableStore, frames: dict[str, DataFrame], layer: str, run_
 
 # Customer merge -----------------------------------------------------------------------------
 
-APPLIED_FILES = "_applied_customer_files"
+APPLIED_FILES = "applied_customer_files"
+MERGE_ATTEMPTS = 5
 LATEST_RAW = "customer_latest_raw"
 
 
 def upsert_customers(store: TableStore, lines: DataFrame, settings: RunSettings, run_id: str | None = None) -> DataFrame:
+    """``merge_customers``, started anew whenever another writer publishes in the meantime."""
+    for attempt in range(1, MERGE_ATTEMPTS + 1):
+        try:
+            return merge_customers(store, lines, settings, run_id)
+        except Superseded:
+            if attempt == MERGE_ATTEMPTS:
+                raise
+    raise AssertionError("not reached")
+
+
+def merge_customers(store: TableStore, lines: DataFrame, settings: RunSettings, run_id: str | None = None) -> DataFrame:
     """Merge landed CRM customer files into silver customers by ``cst_id``.
 
     The newest raw row per id is kept in ``bronze/customer_latest_raw``; new
@@ -245,9 +255,13 @@ def upsert_customers(store: TableStore, lines: DataFrame, settings: RunSettings,
     """
     spark = store.spark
     run_id = run_id or new_run_id()
-    applied_schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("run_id", T.StringType())])
-    applied = store.read_rows(APPLIED_FILES, applied_schema).select("file_name")
+    seen = store.last_version()
+    # The applied files are published together with the tables they went into.
+    known = store.current_path("bronze", APPLIED_FILES)
+    applied = store.spark.read.parquet(known) if known else spark.createDataFrame([], "file_name string, run_id string")
     pending = lines.where(F.col("target_table") == "crm_cust_info").join(applied, "file_name", "left_anti")
+    if pending.isEmpty():
+        return store.read("silver", "crm_cust_info")
     new_rows = extracts.accepted_rows(pending, "crm_cust_info").drop("file_name", "line_no", "arrived_at")
 
     state = store.read("bronze", LATEST_RAW)
@@ -276,8 +290,9 @@ def upsert_customers(store: TableStore, lines: DataFrame, settings: RunSettings,
     wc = store.write(new_silver, "silver", "crm_cust_info", run_id)
     rejects = extracts.extract_rejects(pending.where(F.col("target_table") == "crm_cust_info"))
     store.append_rows(rejects.withColumn("run_id", F.lit(run_id)), "_quarantine_customer_files")
-    store.publish([ws, wc], run_id)
-    store.append_rows(pending.select("file_name").distinct().withColumn("run_id", F.lit(run_id)), APPLIED_FILES)
+    now_applied = applied.unionByName(pending.select("file_name").distinct().withColumn("run_id", F.lit(run_id)))
+    wa = store.write(now_applied, "bronze", APPLIED_FILES, run_id)
+    store.publish([ws, wc, wa], run_id, after=seen)
     store.append_log([(run_id, "silver", "crm_cust_info", None, wc.rows, wc.seconds, "merged", None)])
     return store.read("silver", "crm_cust_info")
 
@@ -347,7 +362,7 @@ def refresh_warehouse(
         results = run_checks(store, gold_check_frames(gold_read), "gold_checks", run_id)
         store.append_rows(results.withColumn("run_id", F.lit(run_id)), "_check_results")
     steps: list[tuple[str, Callable[[], object]]] = [
-        ("bronze", lambda: load_bronze(store, given, lines, run_id)),
+        ("bronze", lambda: load_bronze(store, given, lines, run_id, settings.load_ts)),
         ("silver", lambda: load_silver(store, bronze_read, settings, run_id)),
         ("gold", lambda: publish_gold(store, silver_read, run_id)),
         ("silver_checks", silver_checks),

@@ -31,9 +31,9 @@ MAX_REJECTS = 10
 
 LINE_COLUMNS = ["file_name", "target_table", "line_no", "line", "arrived_at"]
 
-_INT_PATTERN = r"^-?[0-9]+$"
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_INT_PATTERN = r"^-?[0-9]+\z"
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _body(line: Column) -> Column:
@@ -194,6 +194,11 @@ def accepted_from(checked: DataFrame, summary: DataFrame, table: str) -> DataFra
     accepted = checked.where(F.col("reason").isNull() & (F.col("target_table") == F.lit(table))).join(
         failed, F.col("file_name") == F.col("_failed_file"), "left_anti"
     )
+    return typed_rows(accepted, table)
+
+
+def typed_rows(accepted: DataFrame, table: str) -> DataFrame:
+    """Accepted lines as rows of ``table``, with their origin."""
     return with_fields(accepted.select("file_name", "line_no", "arrived_at", "line")).select(
         "file_name", "line_no", "arrived_at", *typed_columns(table)
     )

@@ -16,7 +16,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,11 +41,19 @@ LOG_SCHEMA = T.StructType(
         T.StructField("seconds", T.DoubleType()),
         T.StructField("status", T.StringType()),
         T.StructField("message", T.StringType()),
+        T.StructField("error_class", T.StringType()),
         T.StructField("logged_at", T.TimestampNTZType()),
     ]
 )
 
 
+PUBLISHED_SCHEMA = T.StructType([*POINTER_SCHEMA.fields, T.StructField("version", T.LongType())])
+
+
+class Superseded(RuntimeError):
+    """Another writer has published since the tables were read."""
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
     """Read a Parquet folder with a known schema, or None when nothing was written there yet."""
     try:
@@ -78,32 +86,47 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.catalog_prefix = catalog_prefix
-        # Versions this object published; other processes read the pointer log.
-        self._published: dict[tuple[str, str], str] = {}
 
     # Writing -------------------------------------------------------------------------------
     def write(self, df: DataFrame, layer: str, table: str, run_id: str) -> Written:
-        """Write ``df`` as a new version; the row count comes from the write itself."""
+        """Write ``df`` as a new version; its rows are counted from the file footers."""
         path = os.path.join(self.root, layer, table, f"{run_id}-{uuid.uuid4().hex[:8]}")
-        obs = Observation(f"rows_{uuid.uuid4().hex}")
         started = time.monotonic()
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        return Written(layer, table, path, int(obs.get["rows"]), time.monotonic() - started)
-
-    def publish(self, written: list[Written], run_id: str) -> None:
-        """Point readers at the given versions (all of them together, after they are complete)."""
+        df.write.mode("errorifexists").parquet(path)
+        seconds = time.monotonic() - started
+        return Written(layer, table, path, self.spark.read.parquet(path).count(), seconds)
+
+    def last_version(self) -> int:
+        """Number of the newest publication, 0 before the first."""
+        pointers = read_if_exists(self.spark, self._pointer_path, PUBLISHED_SCHEMA)
+        return 0 if pointers is None else pointers.agg(F.max("version")).first()[0] or 0
+
+    def publish(self, written: list[Written], run_id: str, after: int | None = None) -> None:
+        """Point readers at the given versions (all of them together, after they are complete).
+
+        Publications are numbered, and each number is a folder that only one
+        writer can create.  With ``after``, this one must directly follow that
+        number; ``Superseded`` is raised if another writer was faster.
+        """
         now = dt.datetime.now().replace(microsecond=0)
         rows = [(w.layer, w.table, w.path, w.rows, run_id, now) for w in written]
-        self.spark.createDataFrame(rows, POINTER_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._pointer_path
-        )
+        pointers = self.spark.createDataFrame(rows, POINTER_SCHEMA).coalesce(1)
+        while True:
+            last = self.last_version()
+            if after is not None and last != after:
+                raise Superseded(f"version {last} was published after version {after} was read")
+            try:
+                pointers.write.mode("errorifexists").parquet(os.path.join(self._pointer_path, f"version={last + 1}"))
+                break
+            except AnalysisException as exc:
+                if "PATH_ALREADY_EXISTS" not in str(exc):
+                    raise
         for w in written:
-            self._published[(w.layer, w.table)] = w.path
             self._register_view(w.layer, w.table, w.path)
 
     def append_log(self, rows: list[tuple], logged_at: dt.datetime | None = None) -> None:
         now = logged_at or dt.datetime.now().replace(microsecond=0)
-        full = [tuple(r) + (now,) for r in rows]
+        full = [(*r, *[None] * (len(LOG_SCHEMA.fields) - 1 - len(r)), now) for r in rows]
         self.spark.createDataFrame(full, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
 
     def append_rows(self, df: DataFrame, name: str) -> None:
@@ -112,14 +135,12 @@ class TableStore:
 
     # Reading -------------------------------------------------------------------------------
     def current_path(self, layer: str, table: str) -> str | None:
-        if (layer, table) in self._published:
-            return self._published[(layer, table)]
-        pointers = read_if_exists(self.spark, self._pointer_path, POINTER_SCHEMA)
+        pointers = read_if_exists(self.spark, self._pointer_path, PUBLISHED_SCHEMA)
         if pointers is None:
             return None
         latest = (
             pointers.where((F.col("layer") == layer) & (F.col("table_name") == table))
-            .orderBy(F.col("published_at").desc(), F.col("path").desc())
+            .orderBy(F.col("version").desc())
             .select("path")
             .limit(1)
             .collect()

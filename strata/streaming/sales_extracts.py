@@ -1,22 +1,21 @@
 """Continuous ingestion of landed sales extract files.
 
 The landing folder receives Parquet files of raw lines (file name, target table,
-line number, line, arrival time); every landed file's lines arrive within one
-Parquet file, so a micro-batch always holds whole landed files.  Each
+line number, line, arrival time).  The lines of a landed file may be spread over
+any number of Parquet files and arrive in different micro-batches.  Each
 micro-batch is handled in ``foreachBatch``:
 
-* files already handled by an earlier batch are skipped (a re-landed file is
-  not loaded twice; resent files have their own names and do load);
+* a line is known by its file name and number; lines that an earlier batch has
+  stored are skipped, so files that land again are not loaded twice (resent files
+  have their own names and do load);
 * lines are checked and cleaned exactly like the batch load;
-* accepted rows, rejected lines and the handled file names are written under
-  ``batch_id=<n>`` with overwrite, so a batch replayed after a failure rewrites
-  the same output instead of adding to it.
-
-Together with the stream's own checkpoint (which records the source files of
-every batch) a restart neither skips nor repeats a file.  The daily totals
-stream keeps its state as one small table version per batch: version ``n`` is
-version ``n-1`` plus batch ``n``'s partial totals, so a replay recomputes the
-same version.
+* accepted lines, rejected lines and partial daily totals are written per landed
+  file under ``batch_id=<n>`` with overwrite, so a batch replayed after a failure
+  rewrites the same output instead of adding to it.
+
+Whether a landed file fails depends on all its rejects so far.  This is decided
+when results are read: a file whose rejects pass the limit in a later batch takes
+its earlier lines and totals back.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.operators.materialize import materialize
 from strata.plans.ingest import SALES_TABLE, clean_sales_lines, daily_totals
 from strata.sources import extracts
 from strata.sources.contracts import EXTRACT_LINES
@@ -36,7 +36,7 @@ LINES_SCHEMA = EXTRACT_LINES
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
-HANDLED = "handled_files"
+HANDLED = "handled_lines"
 TOTALS = "daily_totals"
 
 OUTPUT_COLUMNS = [
@@ -54,12 +54,14 @@ OUTPUT_COLUMNS = [
 ]
 
 
-def landed_lines(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of raw landed lines from the Parquet files in ``landing_dir``, oldest first."""
-    reader = spark.readStream.schema(LINES_SCHEMA).option("pathGlobFilter", file_glob).option("latestFirst", False)
+def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of raw landed lines from a Parquet file, or all those in a folder, oldest first."""
+    reader = spark.readStream.schema(LINES_SCHEMA).option("pathGlobFilter", "*.parquet").option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    # Spark takes a plain path for a folder; as a pattern it may name a single file as well.
+    landing = landing_dir.rstrip("/")
+    return reader.parquet(f"{landing[:-1]}[{landing[-1]}]")
 
 
 def _batch_path(root: str, name: str, batch_id: int) -> str:
@@ -72,55 +74,35 @@ def _read_partitions(spark: SparkSession, root: str, name: str, schema: str) ->
     return found if found is not None else spark.createDataFrame([], full)
 
 
-def _new_sales_files(batch: DataFrame, output_root: str, batch_id: int) -> DataFrame:
-    """Sales lines of this batch whose files no earlier batch handled."""
-    spark = batch.sparkSession
-    handled = _read_partitions(spark, output_root, HANDLED, "file_name string").where(F.col("batch_id") < batch_id)
+def _new_sales_lines(batch: DataFrame, output_root: str, batch_id: int) -> DataFrame:
+    """Sales lines of this batch that no earlier batch has stored."""
+    earlier = _read_partitions(batch.sparkSession, output_root, HANDLED, "file_name string, line_no bigint").where(F.col("batch_id") < batch_id)
     sales = batch.where(F.col("target_table") == SALES_TABLE)
-    return sales.join(handled.select("file_name").distinct(), "file_name", "left_anti")
+    return sales.join(earlier.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti").select(*batch.columns)
+
 
+def _checked_batch(batch: DataFrame, batch_id: int, output_root: str) -> DataFrame:
+    """Check the new lines of a batch; stores the rejects and the numbers of all lines.
 
-def _record_handled(lines: DataFrame, output_root: str, batch_id: int) -> None:
-    lines.select("file_name").distinct().write.mode("overwrite").parquet(_batch_path(output_root, HANDLED, batch_id))
+    Returns the cleaned lines of the accepted ones, whatever becomes of their file.
+    """
+    checked = materialize(extracts.checked_lines(_new_sales_lines(batch, output_root, batch_id), (SALES_TABLE,)), "checked-lines")
+    rejected = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "target_table", "line", "reason")
+    rejected.write.mode("overwrite").parquet(_batch_path(output_root, REJECTED, batch_id))
+    checked.select("file_name", "line_no").write.mode("overwrite").parquet(_batch_path(output_root, HANDLED, batch_id))
+    return clean_sales_lines(extracts.typed_rows(checked.where(F.col("reason").isNull()), SALES_TABLE))
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, output_root: str) -> None:
     """Check, clean and write one micro-batch of landed lines (idempotent per ``batch_id``)."""
-    lines = _new_sales_files(batch, output_root, batch_id).persist()
-    try:
-        checked, summary = extracts.check_lines(lines, (SALES_TABLE,))
-        accepted = clean_sales_lines(extracts.accepted_from(checked, summary, SALES_TABLE)).select(*OUTPUT_COLUMNS)
-        accepted.write.mode("overwrite").parquet(_batch_path(output_root, ACCEPTED, batch_id))
-        extracts.rejects_from(checked, summary).write.mode("overwrite").parquet(
-            _batch_path(output_root, REJECTED, batch_id)
-        )
-        _record_handled(lines, output_root, batch_id)
-    finally:
-        lines.unpersist()
+    accepted = _checked_batch(batch, batch_id, output_root).select(*OUTPUT_COLUMNS)
+    accepted.write.mode("overwrite").parquet(_batch_path(output_root, ACCEPTED, batch_id))
 
 
 def totals_batch(batch: DataFrame, batch_id: int, output_root: str) -> None:
-    """Add one micro-batch's accepted lines to the running daily totals (idempotent per ``batch_id``)."""
-    spark = batch.sparkSession
-    lines = _new_sales_files(batch, output_root, batch_id).persist()
-    try:
-        checked, summary = extracts.check_lines(lines, (SALES_TABLE,))
-        partial = daily_totals(clean_sales_lines(extracts.accepted_from(checked, summary, SALES_TABLE)))
-        previous = _read_partitions(
-            spark, output_root, TOTALS, "order_date date, lines bigint, total_sales bigint, total_quantity bigint"
-        )
-        latest = previous.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        base = previous.where(F.col("batch_id") == latest).drop("batch_id") if latest is not None else None
-        merged = partial if base is None else base.unionByName(partial)
-        totals = merged.groupBy("order_date").agg(
-            F.sum("lines").alias("lines"),
-            F.sum("total_sales").alias("total_sales"),
-            F.sum("total_quantity").alias("total_quantity"),
-        )
-        totals.write.mode("overwrite").parquet(_batch_path(output_root, TOTALS, batch_id))
-        _record_handled(lines, output_root, batch_id)
-    finally:
-        lines.unpersist()
+    """Write one micro-batch's partial totals per landed file and day (idempotent per ``batch_id``)."""
+    partial = daily_totals(_checked_batch(batch, batch_id, output_root), "file_name")
+    partial.write.mode("overwrite").parquet(_batch_path(output_root, TOTALS, batch_id))
 
 
 def start(
@@ -133,24 +115,31 @@ def start(
     return writer.start()
 
 
+def rejected_lines(spark: SparkSession, output_root: str) -> DataFrame:
+    """Every rejected line so far, with its reason."""
+    return _read_partitions(spark, output_root, REJECTED, "file_name string, line_no bigint, target_table string, line string, reason string").drop("batch_id")
+
+
+def _of_good_files(df: DataFrame, output_root: str) -> DataFrame:
+    """Rows whose landed file has not failed so far."""
+    failed = rejected_lines(df.sparkSession, output_root).groupBy("file_name").count().where(F.col("count") > extracts.MAX_REJECTS)
+    return df.join(failed, "file_name", "left_anti")
+
+
 def accepted_lines(spark: SparkSession, output_root: str) -> DataFrame:
-    """Every accepted, cleaned line written so far by the ingestion stream."""
+    """Every accepted, cleaned line written so far by the ingestion stream, without failed files."""
     schema = (
         "file_name string, line_no bigint, sls_ord_num string, sls_prd_key string, sls_cust_id bigint, "
         "sls_order_dt date, sls_ship_dt date, sls_due_dt date, sls_sales int, sls_quantity int, sls_price int"
     )
-    return _read_partitions(spark, output_root, ACCEPTED, schema).select(*OUTPUT_COLUMNS)
+    return _of_good_files(_read_partitions(spark, output_root, ACCEPTED, schema), output_root).select(*OUTPUT_COLUMNS)
 
 
 def current_totals(spark: SparkSession, output_root: str) -> DataFrame:
-    """The latest version of the running daily totals."""
-    versions = _read_partitions(
-        spark, output_root, TOTALS, "order_date date, lines bigint, total_sales bigint, total_quantity bigint"
-    )
-    latest = versions.agg(F.max("batch_id")).first()[0]
-    if latest is None:
-        return versions.drop("batch_id")
-    return versions.where(F.col("batch_id") == latest).drop("batch_id")
+    """The running daily totals over all landed files that have not failed."""
+    schema = "file_name string, order_date date, lines bigint, total_sales bigint, total_quantity bigint"
+    partial = _of_good_files(_read_partitions(spark, output_root, TOTALS, schema), output_root)
+    return partial.groupBy("order_date").agg(*[F.sum(c).alias(c) for c in ("lines", "total_sales", "total_quantity")])
 
 
 def run_sales_ingestion(
@@ -158,11 +147,10 @@ def run_sales_ingestion(
     landing_dir: str,
     output_root: str,
     checkpoint_location: str,
-    file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every landed file available now, then return all accepted lines so far."""
-    q = start(landed_lines(spark, landing_dir, file_glob, max_files_per_trigger), output_root, checkpoint_location, ingest_batch)
+    q = start(landed_lines(spark, landing_dir, max_files_per_trigger), output_root, checkpoint_location, ingest_batch)
     q.awaitTermination()
     return accepted_lines(spark, output_root)
 
@@ -172,10 +160,9 @@ def run_daily_totals(
     landing_dir: str,
     output_root: str,
     checkpoint_location: str,
-    file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Update the daily totals with every landed file available now and return them."""
-    q = start(landed_lines(spark, landing_dir, file_glob, max_files_per_trigger), output_root, checkpoint_location, totals_batch)
+    q = start(landed_lines(spark, landing_dir, max_files_per_trigger), output_root, checkpoint_location, totals_batch)
     q.awaitTermination()
     return current_totals(spark, output_root)

@@ -74,15 +74,9 @@ def test_skew_split_matches_plain_left_join(spark):
     left = spark.createDataFrame(left_rows, "lk string, lv int")
     right = spark.createDataFrame(right_rows, "rk string, rv int")
     plain = left.join(right, F.col("lk") == F.col("rk"), "left").select("lk", "lv", "rk", "rv")
-    split = skew_safe_left_join(left, right, "lk", "rk", broadcast_rows=0, hot_key_rows=500).select("lk", "lv", "rk", "rv")
-    salted = skew_safe_left_join(left, right, "lk", "rk", broadcast_rows=1, hot_key_rows=500, salt_buckets=5).select(
-        "lk", "lv", "rk", "rv"
-    )
-    no_hot = skew_safe_left_join(left, right, "lk", "rk", broadcast_rows=0, hot_key_rows=10**9).select("lk", "lv", "rk", "rv")
     expected = _canon(plain)
-    assert _canon(split) == expected
-    assert _canon(salted) == expected
-    assert _canon(no_hot) == expected
+    for rows in (0, 10**6):
+        assert _canon(skew_safe_left_join(left, right, "lk", "rk", broadcast_rows=rows).select("lk", "lv", "rk", "rv")) == expected
 
 
 def test_frequent_items_bounds(spark):
@@ -146,7 +140,7 @@ def test_semi_and_anti_joins_on_every_path(spark):
     right = spark.createDataFrame(right_rows, "rk string")
     want_semi = sorted((k, v) for k, v in left_rows if k in {"hot", "a"})
     want_anti = sorted(((k or "<null>"), v) for k, v in left_rows if k not in {"hot", "a"})
-    for options in ({}, {"broadcast_rows": 0, "hot_key_rows": 100}, {"broadcast_rows": 0, "hot_key_rows": 10**9}):
+    for options in ({}, {"broadcast_rows": 0}):
         semi = sorted(tuple(r) for r in rows_matching(left, right, F.col("k"), F.col("rk"), **options).collect())
         anti = _canon(rows_not_matching(left, right, F.col("k"), F.col("rk"), **options))
         assert semi == want_semi

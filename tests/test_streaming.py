@@ -75,3 +75,34 @@ def test_replayed_batch_is_not_counted_twice(spark, small_dir):
     sales_extracts.ingest_batch(lines, 1, out)  # the same files landing again later
     expected = cleaned_sales_extracts(lines).drop("arrived_at")
     assert _rows(sales_extracts.accepted_lines(spark, out)) == _rows(expected)
+
+
+def test_lines_spread_over_many_files_and_batches(spark, small_dir):
+    """A single file, a folder of parts and one part per batch give the rows of the batch parser."""
+    lines = read_table(spark, small_dir, "extract_lines")
+    folder = os.path.join(tempfile.mkdtemp(prefix="strata-parts-"), "extract_lines.parquet")
+    lines.repartition(6, "line_no").write.parquet(folder)
+    expected = _rows(cleaned_sales_extracts(lines).drop("arrived_at"))
+    for source, per_batch in ((os.path.join(small_dir, "extract_lines.parquet"), None), (folder, None), (folder, 1)):
+        out, ckpt = tempfile.mkdtemp(prefix="strata-parts-out-"), tempfile.mkdtemp(prefix="strata-parts-ckpt-")
+        assert _rows(sales_extracts.run_sales_ingestion(spark, source, out, ckpt, max_files_per_trigger=per_batch)) == expected
+    out, ckpt = tempfile.mkdtemp(prefix="strata-parts-out-"), tempfile.mkdtemp(prefix="strata-parts-ckpt-")
+    totals = sales_extracts.run_daily_totals(spark, folder, out, ckpt, max_files_per_trigger=1)
+    assert _rows(totals) == _rows(daily_totals(cleaned_sales_extracts(lines)))
+
+
+def test_a_late_reject_takes_back_the_whole_file(spark):
+    """Made-up sales lines: the eleventh bad one arrives in the second batch."""
+    good = "SO1,P1,1,20250101,20250102,20250103,10,1,10"
+
+    def batch(first, bad, fine):
+        texts = ["bad"] * bad + [good] * fine
+        rows = [("a.csv", "crm_sales_details", first + k, t) for k, t in enumerate(texts)]
+        return spark.createDataFrame(rows, "file_name string, target_table string, line_no long, line string").selectExpr("*", "timestamp_ntz'2026-01-02 00:00:00' as arrived_at")
+
+    out = tempfile.mkdtemp(prefix="strata-late-")
+    sales_extracts.ingest_batch(batch(2, 10, 3), 0, out)
+    assert sales_extracts.accepted_lines(spark, out).count() == 3
+    sales_extracts.ingest_batch(batch(15, 1, 2), 1, out)
+    assert sales_extracts.accepted_lines(spark, out).count() == 0
+    assert sales_extracts.rejected_lines(spark, out).count() == 11
