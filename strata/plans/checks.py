@@ -87,8 +87,8 @@ def check_raw_due_date(bronze_sales: DataFrame) -> DataFrame:
     """
     due = F.col("sls_due_dt")
     lo, hi = RAW_DUE_DATE_RANGE
-    bad = (due <= 0) | (F.char_length(due.cast("string")) != 8) | (due > hi) | (due < lo)
-    return bronze_sales.where(bad).select(F.nullif(due, F.lit(0)).alias("sls_due_dt"))
+    # Within the range a number has eight digits.
+    return bronze_sales.where(~due.between(lo, hi)).select(F.nullif(due, F.lit(0)).alias("sls_due_dt"))
 
 
 def check_sales_date_order(sales: DataFrame) -> DataFrame:
@@ -99,17 +99,10 @@ def check_sales_date_order(sales: DataFrame) -> DataFrame:
 
 def check_sales_consistency(sales: DataFrame) -> DataFrame:
     """Distinct (amount, quantity, price) that disagree, are missing or are not positive."""
-    s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    bad = (
-        (s != q.cast("bigint") * p)
-        | s.isNull()
-        | q.isNull()
-        | p.isNull()
-        | (s <= 0)
-        | (q <= 0)
-        | (p <= 0)
-    )
-    return distinct_values(sales.where(bad), ["sls_sales", "sls_quantity", "sls_price"])
+    amount, quantity, price = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    good = (F.least(amount, quantity, price) > 0) & (amount == quantity.cast("bigint") * price)
+    complete = amount.isNotNull() & quantity.isNotNull() & price.isNotNull()
+    return distinct_values(sales.where(~(complete & good)), ["sls_sales", "sls_quantity", "sls_price"])
 
 
 def check_order_number_spaces(bronze_sales: DataFrame) -> DataFrame:

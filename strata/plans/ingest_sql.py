@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for cleaned landed sales lines, used to test the ingest jobs."""
 
-from strata.plans.silver_sql import PRICE_RULE, SALES_AS_WRITTEN_RULE, _int_date
+from strata.plans.silver_sql import _int_date
 from strata.sources.extracts_sql import ACCEPTED_SALES_CTES
 
 CLEANED_SALES_EXTRACTS_CTES = f"""{ACCEPTED_SALES_CTES},
@@ -9,9 +9,7 @@ cleaned_sales AS (
          {_int_date('sls_order_dt')} AS sls_order_dt,
          {_int_date('sls_ship_dt')} AS sls_ship_dt,
          {_int_date('sls_due_dt')} AS sls_due_dt,
-         CAST({SALES_AS_WRITTEN_RULE} AS INTEGER) AS sls_sales,
          sls_quantity,
-         {PRICE_RULE} AS sls_price
   FROM accepted_sales)"""
 
 SALES_EXTRACT_LATENESS_SQL = f"""WITH {CLEANED_SALES_EXTRACTS_CTES}

@@ -24,13 +24,15 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def duckdb_rows(sql: str, source_dir: str) -> list[tuple]:
+def duckdb_rows(sql: str, source_dir: str, views: dict[str, str] | None = None) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(source_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name, path in (views or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchall()
 
 
@@ -55,10 +57,10 @@ def normalized(rows) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, "" if x is None else str(type(x)), x if x is not None else 0) for x in r))
 
 
-def assert_same_rows(spark_df, sql: str, source_dir: str) -> int:
+def assert_same_rows(spark_df, sql: str, source_dir: str, views: dict[str, str] | None = None) -> int:
     """Compare as multisets; returns the row count."""
     got = normalized(tuple(r) for r in spark_df.collect())
-    want = normalized(duckdb_rows(sql, source_dir))
+    want = normalized(duckdb_rows(sql, source_dir, views))
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
     for a, b in zip(got, want):
         assert a == b, f"first difference: spark {a} vs sql {b}"
