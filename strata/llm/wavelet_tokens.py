@@ -17,6 +17,7 @@ import re
 import struct
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 END_ID = 1
 #: Tokens after which a shard is closed; a longer document still stays in one shard.
-SHARD_TOKENS = 1 << 22
+SHARD_TOKENS = 1 << 21
 BLOCK_BITS = 512
 
 
@@ -135,7 +136,7 @@ class WordTokenizer:
     """
 
     #: Distinct words kept; beyond that, all are learnt anew.
-    KEPT_WORDS = 600_000
+    KEPT_WORDS = 400_000
     STOP = re.compile(r"(?<=[^\W\d_])([.,;:!?])(?=[ \n]|$)")
 
     def __init__(self, definition: str):
@@ -202,6 +203,12 @@ class WordTokenizer:
         return np.insert(flat, stops, END_ID), total
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer per Python process, so that later tasks find its words learnt."""
+    return WordTokenizer(definition)
+
+
 def write_shards(docs: DataFrame, definition: str, path: str, doc_id: str = "doc_id", text: str = "text", shard_tokens: int = SHARD_TOKENS) -> None:
     """Encode all documents and write their shards as a Parquet table.
 
@@ -210,7 +217,10 @@ def write_shards(docs: DataFrame, definition: str, path: str, doc_id: str = "doc
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, part = WordTokenizer(definition), TaskContext.get().partitionId()
+        # Imported by name, for a function sent along would have a cache of its own in each task.
+        from strata.llm import wavelet_tokens
+
+        tokenizer, part = wavelet_tokens._tokenizer(definition), TaskContext.get().partitionId()
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         count = shard = 0
 
