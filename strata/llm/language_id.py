@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -188,10 +189,15 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
     Rows without a language, or whose text has no letter, are left out.
     """
+    counts = {r["lang"]: r["count"] for r in labelled.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("lang")).count().collect()}
+    if not counts:
+        return None
     shuffled = F.xxhash64(order, text)
+    # Twice the wanted share of each language, by hash, so that ranking sees few rows at any size.
+    share = F.create_map(*chain.from_iterable((F.lit(k), F.lit(2 * per_language / n)) for k, n in counts.items()))[F.col(lang)]
     place = F.pmod(shuffled, F.greatest(F.length(text) - SNIPPET_CHARS, F.lit(1))).cast("int") + 1
     rows = (
-        labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+        labelled.where(F.col(lang).isNotNull() & (F.pmod(shuffled, F.lit(1 << 40)) < share * (1 << 40)) & F.col(text).rlike(r"\p{L}"))
         .select(F.col(lang).alias("lang"), F.substring(text, place, F.lit(SNIPPET_CHARS)).alias("snippet"), shuffled.alias("o"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("o", "snippet")))
         .where(F.col("rank") <= per_language)

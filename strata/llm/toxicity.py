@@ -16,14 +16,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.materialize import materialize
 
 GRAMS = (4, 5, 6)
 BUCKETS = 1 << 20
-#: Labelled documents of each kind to learn from.
+#: Labelled documents of each kind to learn from, give or take a few per cent.
 SAMPLE_PER_LABEL = 4000
 #: Log-count ratios below this many standard errors are taken for chance.
 LEAST_ERRORS = 4.0
@@ -112,14 +112,14 @@ def fit_weights(features: list[np.ndarray], labels: np.ndarray, scale: np.ndarra
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", per_label: int = SAMPLE_PER_LABEL) -> NgramClassifier | None:
-    """Learn from up to ``per_label`` labelled documents of each kind; None if a kind is missing."""
+    """Learn from about ``per_label`` labelled documents of each kind, or all if there are fewer; None if a kind is missing."""
     marked = labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias("id")).agg(F.max(label).alias("label"))
     counts = {r["label"]: r["count"] for r in marked.groupBy("label").count().collect()}
     if len(counts) < 2:
         return None
-    ranked = marked.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")))
-    # Two bounded groups of ids, whatever the number of labels.
-    chosen = F.broadcast(ranked.where(F.col("rank") <= per_label).select("id", "label"))
+    # A fixed share of the ids by their hash: two bounded groups, chosen without moving any label.
+    share = F.when(F.col("label") == 1, per_label / counts[1]).otherwise(per_label / counts[0])
+    chosen = F.broadcast(marked.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < share * (1 << 40)))
     sample = materialize(docs.join(chosen, docs[doc_id] == F.col("id")).select(F.coalesce(docs[text], F.lit("")).alias("text"), "label"), "toxicity-sample")
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if len(sizes) < 2:
