@@ -2,12 +2,14 @@
 
 The folder holds one Parquet table per bronze extract (``crm_cust_info.parquet``
 and so on, plus ``extract_lines.parquet`` for landed files).  Every job returns a
-DataFrame; nothing is collected to the driver.  Jobs that build the warehouse run
+DataFrame; only counts and other small summaries reach the driver.  Jobs that build the warehouse run
 with the snapshot's as-of date and load stamp (2026-01-01).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import profile
@@ -17,7 +19,7 @@ from strata.plans.layers import Layers
 from strata.plans.settings import SNAPSHOT_RUN
 from strata.sources import extracts
 from strata.sources.bronze import read_bronze, read_table
-from strata.sources.contracts import BRONZE_TABLES
+from strata.sources.contracts import BRONZE_TABLES, GOLD, SILVER
 from strata.sources.tables import TableStore, new_run_id
 from strata.streaming import sales_extracts
 
@@ -454,3 +456,61 @@ def check_orphan_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP category rows that no product version uses."""
     w = _layers(spark, source_dir)
     return checks.check_orphan_categories(w.categories, w.products)
+
+
+def sales_by_customer_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and customers per ten years of age at the as-of date."""
+    w = _layers(spark, source_dir)
+    return reports.sales_by_customer_age_band(w.fact_sales, w.dim_customers, SNAPSHOT_RUN.as_of)
+
+
+def late_shipments_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each product's shipped lines that left after their due date."""
+    w = _layers(spark, source_dir)
+    return reports.late_shipments_by_product(w.fact_sales, w.dim_products)
+
+
+def product_margin_yearly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly margin per product, at the cost in force on each order date."""
+    w = _layers(spark, source_dir)
+    return reports.product_margin_yearly(w.sales, w.products)
+
+
+def customer_country_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose ERP location rows disagree on the country."""
+    return checks.customer_country_conflicts(_layers(spark, source_dir).locations)
+
+
+def resent_extract_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed files that repeat an earlier file in full."""
+    return ingest.resent_extract_files(_lines(spark, source_dir))
+
+
+def customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the landed customer files change in the cleaned customers, value by value."""
+    return checks.customer_changes(_layers(spark, source_dir).customers, upsert_customers(spark, source_dir))
+
+
+def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the customer, product and monthly reports from one gold layer; one row per report."""
+    store = _published_silver(spark, source_dir)
+    loads.publish_gold(store, lambda t: store.read("silver", t))
+    return loads.publish_reports(store, lambda t: store.read("gold", t))
+
+
+def load_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load bronze and silver and report rows and seconds per table, source system and layer."""
+    store, run_id = _store(spark), new_run_id()
+    loads.load_bronze(store, _given_bronze(spark, source_dir), _lines(spark, source_dir), run_id)
+    loads.load_silver(store, lambda t: store.read("bronze", t), SNAPSHOT_RUN, run_id)
+    return loads.load_report(store, run_id)
+
+
+def check_published_layouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns of every silver and gold table, held to the declared layouts, with their over-long texts."""
+    w = _layers(spark, source_dir)
+    silver = dict(zip(SILVER, (w.customers, w.products, w.sales, w.demographics, w.locations, w.categories), strict=True))
+    gold = {"dim_customers": w.dim_customers, "dim_products": w.dim_products, "fact_sales": w.fact_sales}
+    found = [checks.published_layout(df, SILVER[t], "silver", t) for t, df in silver.items()]
+    found += [checks.published_layout(df, GOLD[t], "gold", t) for t, df in gold.items()]
+    return reduce(DataFrame.unionByName, found)

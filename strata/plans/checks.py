@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions import match_key
 from strata.functions.measures import AS_WRITTEN, CONSISTENT, repair_sales
 from strata.operators.joins import flag_matches, rows_matching, rows_not_matching
 from strata.operators.quality import distinct_values, leading_space_rows, repeated_keys, rows_where
+from strata.sources.contracts import over_text_limit, require_layout, string_columns
 
 OLDEST_BIRTHDATE = dt.date(1924, 1, 1)
 RAW_DUE_DATE_RANGE = (19000101, 20500101)
@@ -264,3 +266,46 @@ def check_orphan_categories(categories: DataFrame, products: DataFrame) -> DataF
     """Category rows whose id no product version derives (repeats kept; NULL ids reported)."""
     missing = rows_not_matching(categories, products, match_key("id"), match_key("cat_id"))
     return missing.select("id", "cat", "subcat", "maintenance")
+
+
+def customer_country_conflicts(locations: DataFrame) -> DataFrame:
+    """Customer numbers whose location rows name several countries, with the rows of each."""
+    per_country = (
+        locations.where(F.col("cid").isNotNull())
+        .groupBy(match_key("cid").alias("customer_number"), F.col("cntry").alias("country"))
+        .agg(F.count(F.lit(1)).alias("location_rows"))
+    )
+    # One row per customer and country, so a customer with many location rows is no hot key.
+    countries = F.count(F.lit(1)).over(Window.partitionBy("customer_number"))
+    return per_country.withColumn("_countries", countries).where("_countries > 1").drop("_countries")
+
+
+def published_layout(df: DataFrame, schema: T.StructType, layer: str, table: str) -> DataFrame:
+    """One row per column of a table that has its declared layout: position, type and over-long texts.
+
+    A table that departs from the layout is an error.
+    """
+    require_layout(df, schema, f"{layer}.{table}")
+    text = string_columns(schema)
+    counts = df.agg(*[(F.count_if(over_text_limit(F.col(f.name))) if f.name in text else F.lit(0).cast("bigint")).alias(f.name) for f in schema.fields])
+    columns = [
+        F.struct(F.lit(f.name).alias("column_name"), F.lit(k).alias("position"), F.lit(f.dataType.simpleString()).alias("column_type"), F.col(f.name).alias("too_long"))
+        for k, f in enumerate(schema.fields, 1)
+    ]
+    return counts.select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), F.inline(F.array(*columns)))
+
+
+CUSTOMER_VALUES = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date")
+
+
+def customer_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Values that differ between two versions of the cleaned customers, as text, one row each.
+
+    Both versions have one row per id; the NULL id counts as one customer.
+    """
+    old = before.select(F.col("cst_id").alias("_id"), F.struct(*CUSTOMER_VALUES).alias("_old"))
+    values = [
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_old.{c}").cast("string").alias("old_value"), F.col(c).cast("string").alias("new_value")) for c in CUSTOMER_VALUES
+    ]
+    pairs = after.join(old, F.col("cst_id").eqNullSafe(F.col("_id")), "left").select("cst_id", F.col("_old").isNull().alias("is_new"), F.inline(F.array(*values)))
+    return pairs.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select("cst_id", "column_name", "is_new", "old_value", "new_value")

@@ -51,3 +51,19 @@ def daily_totals(cleaned: DataFrame, *also_by: str) -> DataFrame:
         F.sum(F.col("sls_sales").cast("bigint")).alias("total_sales"),
         F.sum(F.col("sls_quantity").cast("bigint")).alias("total_quantity"),
     )
+
+
+def resent_extract_files(lines: DataFrame) -> DataFrame:
+    """Landed files whose lines all equal those of an earlier file, with that file's name.
+
+    Files are compared by 128 bits of hashes over their distinct lines, so only
+    one small row per line is shuffled, and one per file after that.
+    """
+    content = ("target_table", "line_no", "line")
+    marks = lines.groupBy("file_name", F.xxhash64(*content).alias("h1"), F.xxhash64(F.lit("second"), *content).alias("h2")).agg(F.min("arrived_at").alias("arrived_at"))
+    files = marks.groupBy("file_name").agg(
+        F.min("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("lines"), F.bit_xor("h1").alias("x1"), F.bit_xor("h2").alias("x2")
+    )
+    same = ["lines", "x1", "x2"]
+    originals = files.groupBy(*same).agg(F.min(F.struct("arrived_at", "file_name")).alias("_first"), F.count(F.lit(1)).alias("_files")).where("_files > 1")
+    return files.join(originals, same).where("file_name != _first.file_name").select("file_name", "arrived_at", F.col("_first.file_name").alias("original_file"), "lines")

@@ -17,11 +17,11 @@ from pyspark.sql import types as T
 
 from strata.operators.history import keep_latest
 from strata.operators.joins import rows_matching, rows_not_matching
-from strata.plans import checks, gold, silver
+from strata.plans import checks, gold, reports, silver
 from strata.plans.settings import RunSettings
 from strata.sources import extracts
 from strata.sources.bronze import landed_lines_at
-from strata.sources.contracts import BRONZE_TABLES
+from strata.sources.contracts import BRONZE_TABLES, GOLD, SILVER, require_layout
 from strata.sources.tables import Superseded, TableStore, Written, new_run_id
 
 SUMMARY_SCHEMA = "target_table string, files_loaded bigint, files_failed bigint, lines_loaded bigint, lines_rejected bigint, rows_written bigint"
@@ -34,7 +34,33 @@ def _error_class(exc: Exception) -> str:
 
 
 def _log_failure(store: TableStore, run_id: str, layer: str, exc: Exception) -> None:
-    store.append_log([(run_id, layer, None, None, None, None, "failed", str(exc), _error_class(exc))])
+    state = getattr(exc, "getSqlState", None)
+    store.append_log([(run_id, layer, None, None, None, None, "failed", str(exc), _error_class(exc), state() if state else None)])
+
+
+def load_report(store: TableStore, run_id: str) -> DataFrame:
+    """Rows and seconds of a run per table, source system and layer, with the error of a failed layer.
+
+    The source system is the start of a table's name.  A layer that failed has
+    published nothing and has one row, which describes the error.
+    """
+    log = store.load_log().where(F.col("run_id") == run_id).withColumn("source_system", F.split_part("table_name", F.lit("_"), F.lit(1)))
+    level = F.when(F.grouping("source_system") == 1, "layer").when(F.grouping("table_name") == 1, "source").otherwise("table")
+    return (
+        log.rollup("layer", "source_system", "table_name")
+        .agg(
+            level.alias("level"),
+            F.grouping("layer").alias("_all"),
+            F.sum("rows_written").alias("rows_written"),
+            F.round(F.sum("seconds")).cast("bigint").alias("seconds"),
+            F.when(F.bool_or(F.col("status") == "failed"), "failed").otherwise("succeeded").alias("status"),
+            F.max("message").alias("error_message"),
+            F.max("error_class").alias("error_code"),
+            F.max("error_state").alias("error_state"),
+        )
+        .where((F.col("_all") == 0) & ((F.col("level") == "layer") | F.col("source_system").isNotNull()))
+        .select("layer", "level", "source_system", "table_name", "rows_written", "seconds", "status", "error_message", "error_code", "error_state")
+    )
 
 
 # Bronze -------------------------------------------------------------------------------------
@@ -126,7 +152,7 @@ def load_silver(
         written, log_rows, summary = [], [], []
         for table, model in silver.SILVER_MODELS.items():
             source = bronze(table)
-            w = store.write(model(source, settings), "silver", table, run_id)
+            w = store.write(require_layout(model(source, settings), SILVER[table], table), "silver", table, run_id)
             written.append(w)
             rows_read = source.count()
             summary.append((table, rows_read, w.rows))
@@ -156,11 +182,11 @@ def publish_gold(store: TableStore, silver_table: Callable[[str], DataFrame], ru
             silver_table("crm_cust_info"), silver_table("erp_cust_az12"), silver_table("erp_loc_a101")
         )
         dim_p = gold.dim_products(silver_table("crm_prd_info"), silver_table("erp_px_cat_g1v2"))
-        wc = store.write(dim_c, "gold", "dim_customers", run_id)
-        wp = store.write(dim_p, "gold", "dim_products", run_id)
+        wc = store.write(require_layout(dim_c, GOLD["dim_customers"], "dim_customers"), "gold", "dim_customers", run_id)
+        wp = store.write(require_layout(dim_p, GOLD["dim_products"], "dim_products"), "gold", "dim_products", run_id)
         saved_c, saved_p = spark.read.parquet(wc.path), spark.read.parquet(wp.path)
         fact = gold.fact_sales(silver_table("crm_sales_details"), saved_p, saved_c)
-        wf = store.write(fact, "gold", "fact_sales", run_id)
+        wf = store.write(require_layout(fact, GOLD["fact_sales"], "fact_sales"), "gold", "fact_sales", run_id)
         null_keys = spark.read.parquet(wf.path).where("product_key is null or customer_key is null").count()
         store.publish([wc, wp, wf], run_id)
         store.append_log(
@@ -173,6 +199,30 @@ def publish_gold(store: TableStore, silver_table: Callable[[str], DataFrame], ru
     return spark.createDataFrame(rows, "model string, row_count bigint, null_keys bigint")
 
 
+def publish_reports(store: TableStore, gold_table: Callable[[str], DataFrame], run_id: str | None = None) -> DataFrame:
+    """Build the customer, product and monthly reports from one gold snapshot and publish them together.
+
+    Each replaces its previous version, which stays readable until all three are written.
+    """
+    run_id = run_id or new_run_id()
+    try:
+        fact = gold_table("fact_sales")
+        built = {
+            "report_customers": reports.report_customers(fact, gold_table("dim_customers")),
+            "report_products": reports.report_products(fact, gold_table("dim_products")),
+            "report_sales_monthly": reports.report_sales_monthly(fact),
+        }
+        written = [store.write(df, "reports", name, run_id) for name, df in built.items()]
+        totals = [store.spark.read.parquet(w.path).agg(F.sum("total_sales")).first()[0] for w in written]
+        store.publish(written, run_id)
+        store.append_log([(run_id, "reports", w.table, None, w.rows, w.seconds, "ok", None) for w in written])
+    except Exception as exc:
+        _log_failure(store, run_id, "reports", exc)
+        raise
+    rows = [(w.table, w.rows, total) for w, total in zip(written, totals, strict=True)]
+    return store.spark.createDataFrame(rows, "report_name string, row_count bigint, total_sales bigint")
+
+
 # Checks -------------------------------------------------------------------------------------
 
 PROFILES = ("profile_marital_status", "profile_product_line", "profile_gender", "profile_country", "profile_maintenance")

@@ -7,10 +7,12 @@ run over already-aggregated rows (months, categories, a product's years).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions import month_start
+from strata.functions import match_key, month_start
 from strata.operators.joins import is_small, skew_safe_left_join
 
 
@@ -317,3 +319,65 @@ def sales_by_product_line_month(fact: DataFrame, dim_products: DataFrame) -> Dat
         _sum_bigint("quantity").alias("total_quantity"),
         F.count(F.lit(1)).alias("lines"),
     )
+
+
+def sales_by_customer_age_band(fact: DataFrame, dim_customers: DataFrame, as_of: dt.date) -> DataFrame:
+    """Customers, orders and sales per ten years of age on the as-of date (NULL band: no birth date)."""
+    rows = _with_customer_attrs(fact.where(F.col("customer_key").isNotNull()), dim_customers, ["birthdate"])
+    birthday = F.month("birthdate") * 100 + F.day("birthdate")
+    age = F.lit(as_of.year) - F.year("birthdate") - F.when(birthday > as_of.month * 100 + as_of.day, 1).otherwise(0)
+    return rows.groupBy((F.floor(age / 10) * 10).cast("int").alias("age_band")).agg(
+        F.count_distinct("customer_key").alias("customers"),
+        F.count_distinct("order_number").alias("orders"),
+        _sum_bigint("sales_amount").alias("total_sales"),
+    )
+
+
+def late_shipments_by_product(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Per product with shipped lines, how many of them left after their due date."""
+    shipped = (
+        fact.where(F.col("product_key").isNotNull() & F.col("shipping_date").isNotNull())
+        .groupBy("product_key")
+        .agg(F.count(F.lit(1)).alias("shipped_lines"), F.count_if(F.col("shipping_date") > F.col("due_date")).alias("late_lines"))
+    )
+    return _with_product_attrs(shipped, dim_products, ["product_number", "product_name"]).select(
+        "product_key", "product_number", "product_name", "shipped_lines", "late_lines", (F.col("late_lines") / F.col("shipped_lines")).alias("late_share")
+    )
+
+
+def product_margin_yearly(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales, cost and margin per product number and order year, at the cost in force on each order date.
+
+    Lines are first summed per product and day, so the as-of join to the product
+    versions sees no hot product.  Of versions that start on one day, the one
+    with the highest id counts.  Lines without a version, amount or quantity are
+    counted but not costed.
+    """
+    costed = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    daily = (
+        sales.where(F.col("sls_order_dt").isNotNull())
+        .groupBy(match_key("sls_prd_key").alias("product_number"), F.col("sls_order_dt").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(costed).alias("complete"),
+            F.sum(F.when(costed, F.col("sls_sales").cast("bigint"))).alias("sales"),
+            F.sum(F.when(costed, F.col("sls_quantity").cast("bigint"))).alias("quantity"),
+        )
+    )
+    chosen = F.max(F.struct("prd_id", "prd_cost"))["prd_cost"]
+    starts = products.where("prd_start_dt is not null").groupBy(match_key("prd_key").alias("number"), F.col("prd_start_dt").alias("since")).agg(chosen.alias("cost"))
+    until = F.lead("since").over(Window.partitionBy("number").orderBy("since"))
+    versions = starts.withColumn("until", until)
+    in_force = (F.col("product_number") == F.col("number")) & (F.col("day") >= F.col("since")) & (F.col("until").isNull() | (F.col("day") < F.col("until")))
+    known = F.col("number").isNotNull() & (F.col("complete") > 0)
+    return (
+        daily.join(versions, in_force, "left")
+        .groupBy("product_number", F.year("day").alias("order_year"))
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum(F.when(known, F.col("complete")).otherwise(0)).alias("costed_lines"),
+            F.sum(F.when(known, F.col("sales"))).alias("total_sales"),
+            F.sum(F.when(known, F.col("cost") * F.col("quantity"))).alias("total_cost"),
+        )
+        .withColumn("margin", F.col("total_sales") - F.col("total_cost"))
+    )

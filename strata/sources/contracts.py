@@ -113,6 +113,14 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def require_layout(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
+    """``df`` itself if its column names, order and types are those declared; else an error."""
+    found, declared = ([(f.name, f.dataType.simpleString()) for f in s.fields] for s in (df.schema, schema))
+    if found != declared:
+        raise ValueError(f"{table} has columns {found}, but {declared} are declared")
+    return df
+
+
 def string_columns(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
 

@@ -42,6 +42,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("status", T.StringType()),
         T.StructField("message", T.StringType()),
         T.StructField("error_class", T.StringType()),
+        T.StructField("error_state", T.StringType()),
         T.StructField("logged_at", T.TimestampNTZType()),
     ]
 )
