@@ -7,8 +7,10 @@ it is sure of, and the other learns from them as well.  At the end each view's
 score is calibrated on labelled documents that it never learnt from, and the
 two are combined as independent evidence.
 
-Features are computed once for all documents; fitting and scoring run over all
-of them in Spark.  Null texts count as empty, missing metadata is a value of its
+Features are computed once for all documents, and all of them are scored.  A
+classifier is fitted on a bounded sample of the documents that have a label or
+pseudo-label, so the passes of its solver cost the same at any size.  Documents
+without an id teach nothing.  Null texts count as empty, missing metadata is a value of its
 own, and without labels of both kinds every document gets the score 0.5.
 """
 
@@ -25,6 +27,9 @@ from strata.operators.materialize import materialize
 ROUNDS = 2
 #: A view labels a document for the other if it is at least this sure.
 SURE = 0.95
+#: Documents, give or take a few per cent, that one classifier is fitted on, and the tasks they are dealt to.
+SAMPLE_ROWS = 50_000
+SAMPLE_TASKS = 8
 #: Labelled documents kept from learning, to calibrate the scores: one in so many.
 CALIBRATION_FOLDS = 4
 TEXT_FEATURES = ("log_words", "word_length", "distinct_share", "capital_share", "symbol_share", "digit_share", "mark_share", "line_words")
@@ -53,9 +58,13 @@ def _logit(p: Column) -> Column:
 
 def _fit(rows: DataFrame, view: str, label: Column):
     """A classifier on one view's features, or None where only one label is left."""
-    taught = rows.withColumn("target", label.cast("double")).where("target is not null").select(view, "target")
-    if taught.agg(F.count_distinct("target")).first()[0] < 2:
+    taught = rows.withColumn("target", label.cast("double")).where("target is not null and doc_id is not null").select("doc_id", view, "target")
+    counts = [r["count"] for r in taught.groupBy("target").count().collect()]
+    if len(counts) < 2:
         return None
+    # One share for both labels, so that scores keep their meaning as probabilities.
+    chance = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 40)) / (1 << 40)
+    taught = materialize(taught.where(chance < SAMPLE_ROWS / sum(counts)).select(view, "target").repartition(SAMPLE_TASKS), "quality-sample")
     return LogisticRegression(featuresCol=view, labelCol="target", regParam=1e-4, maxIter=50).fit(taught)
 
 
