@@ -135,7 +135,7 @@ class WordTokenizer:
     Each distinct word passes through the tokenizer once and is then looked up.
     """
 
-    #: Distinct words kept; beyond that, all are learnt anew.
+    #: Distinct words kept between calls; texts that hold more in one call are still learnt whole.
     KEPT_WORDS = 400_000
     STOP = re.compile(r"(?<=[^\W\d_])([.,;:!?])(?=[ \n]|$)")
 
@@ -150,8 +150,6 @@ class WordTokenizer:
         self.ids, self.begin, self.length = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.number) + len(words) > self.KEPT_WORDS:
-            self.number, self.ids, self.begin, self.length = {}, self.ids[:0], self.begin[:0], self.length[:0]
         plain, other = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
         ids, lengths = [], []
         for k in range(0, len(plain), 1000):
@@ -186,12 +184,13 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each text followed by END_ID, and how many each has."""
         words = [self._words(t) for t in texts]
-        new = [w for w in dict.fromkeys(chain.from_iterable(words)) if w not in self.number]
+        distinct = dict.fromkeys(chain.from_iterable(words))
+        new = [w for w in distinct if w not in self.number]
+        if new and len(self.number) + len(new) > self.KEPT_WORDS:
+            self.number, self.ids, self.begin, self.length = {}, self.ids[:0], self.begin[:0], self.length[:0]
+            new = list(distinct)
         if new:
-            before = self.number
             self._learn(new)
-            if self.number is not before:
-                self._learn([w for w in dict.fromkeys(chain.from_iterable(words)) if w not in self.number])
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         kind = np.fromiter(map(self.number.__getitem__, chain.from_iterable(words)), np.int64, int(sizes.sum()))
         length = self.length[kind]

@@ -73,6 +73,16 @@ def test_shards_hold_what_the_tokenizer_says(spark):
         place += len(ids)
 
 
+def test_texts_may_hold_more_words_than_are_kept(monkeypatch):
+    definition = vocabulary("word_bpe_49k.json").decode()
+    texts = [["a few words"], [f"one{chr(97 + k)} {k} few" for k in range(20)], ["few words"]]
+    wanted = [wavelet_tokens.WordTokenizer(definition).encode(t)[0].tolist() for t in texts]
+    monkeypatch.setattr(wavelet_tokens.WordTokenizer, "KEPT_WORDS", 5)
+    tokenizer = wavelet_tokens.WordTokenizer(definition)
+    assert [tokenizer.encode(t)[0].tolist() for t in texts] == wanted
+    assert len(tokenizer.number) == 2
+
+
 def test_nearest_codes_match_a_full_scan(spark):
     rng = random.Random(6)
     codes = [rng.getrandbits(64) for _ in range(300)]
