@@ -97,11 +97,12 @@ def close_pairs(prints: DataFrame, column: str = "fingerprint", max_bits: int =
 
 
 def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per document: doc_id, text_hash, fingerprint and component_id.
+    """One row per document: doc_id, text_hash, fingerprint, component and component_id.
 
     Documents are linked when their fingerprints differ in ``max_bits`` bits or
-    fewer, and component_id is the smallest doc_id reachable over such links;
-    null if no document there has an id.
+    fewer.  component is the smallest fingerprint reachable over such links and
+    names the group; component_id is the smallest doc_id there, null if no
+    document has an id, and the same for two groups that share this id.
     """
     marked = materialize(docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), fingerprint(F.col(text), shingle_words).alias("fingerprint")), "fingerprints")
     classes = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "classes")
@@ -110,8 +111,8 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         classes.join(members, classes["fingerprint"] == members["node"], "left").select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")), "classes"
     )
     least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(least, "component").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    named = grouped.join(least, "component").select("fingerprint", "component", "component_id")
+    return marked.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
@@ -121,11 +122,9 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     once.  Where no document of a group has an id, one of them stays.
     """
     grouped = group_near_copies(docs, doc_id, text, **options)
-    # A group without any id is known by its smallest fingerprint.
-    alone = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
     chosen = (
         grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy("component_id", alone.alias("alone"))
+        .groupBy("component", "component_id")
         .agg(F.min("text_hash").alias("_kept_hash"), F.count(F.lit(1)).alias("_rows"))
         .select(F.col("component_id").alias("_kept_id"), "_kept_hash", "_rows")
     )

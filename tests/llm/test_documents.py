@@ -84,6 +84,16 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_groups_that_share_an_id_keep_a_document_each(spark):
+    rng = random.Random(13)
+    one, other = prose(rng, 300), prose(rng, 300)
+    # One word less moves few bits or none.
+    nameless = next((a, b) for a, b in ((t, t.rsplit(" ", 1)[0]) for t in (prose(rng, 2000) for _ in range(50))) if 0 < (simhash.fingerprint_of(a) ^ simhash.fingerprint_of(b)).bit_count() <= 3)
+    rows = [(1, one), (1, other), (2, one), (3, other), *((None, t) for t in nameless)]
+    kept = [(r.doc_id, r.text) for r in simhash.keep_one_of_each(documents(spark, rows)).collect()]
+    assert len(kept) == 3 and {(1, one), (1, other)} < set(kept)
+
+
 def test_repeated_passages_are_found_wherever_they_stand(spark):
     rng = random.Random(4)
     shared = [prose(rng, n, 10**6) for n in (51, 60, 120)]
