@@ -5,9 +5,9 @@ no matter what surrounds it.  Its MinHash is the least hash of its five-word
 shingles.  Neighbouring paragraphs mostly share it, so each document keeps one
 row per distinct minimum and band.  A band has one minimum; the number of bands
 follows from the wanted recall.  Documents whose minima collide, with the words
-that follow them, are compared word by word around the collision, and the
-stretch they share counts if it is long enough and the exact Jaccard similarity
-of its shingles reaches the limit.  The document with the smallest id keeps the
+that follow them, are aligned around the collisions, past inserted and deleted
+words, and the stretch they share counts if it is long enough and the Jaccard
+similarity of its shingles reaches the limit.  The document with the smallest id keeps the
 passage, the others lose it; components of such links are the groups reported.
 
 Documents without an id, with null text or with fewer words than a paragraph
@@ -144,20 +144,71 @@ def _stretches(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return joined.select("doc", "hash", "x.spans.start", "x.spans.stop", "x.words").dropDuplicates(["doc", "hash", "start", "stop"])
 
 
+def _equal_runs(one: np.ndarray, other: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Runs (place, place in the other, length) of equal values, in the order of ``one``, none of which overlap there.
+
+    Of several places in the other, that with the longest run is taken, and of
+    equal ones that nearest to where the run before ended.
+    """
+    order = np.argsort(other, kind="stable")
+    ranked = other[order]
+    low, high = np.searchsorted(ranked, one, "left"), np.searchsorted(ranked, one, "right")
+    found = np.flatnonzero(high > low)
+    at = shift = 0
+    while (k := np.searchsorted(found, at)) < len(found):
+        at = int(found[k])
+        places, length = order[low[at] : high[at]], 1
+        while len(places) > 1 and length < PARAGRAPH_WORDS and at + length < len(one):
+            longer = places[places + length < len(other)]
+            longer = longer[other[longer + length] == one[at + length]]
+            if not len(longer):
+                break
+            places, length = longer, length + 1
+        place = int(places[np.abs(places - at - shift).argmin()])
+        step = PARAGRAPH_WORDS
+        while True:
+            a, b = one[at + length : at + length + step], other[place + length : place + length + step]
+            n = min(len(a), len(b))
+            unlike = np.flatnonzero(a[:n] != b[:n])
+            length += int(unlike[0]) if len(unlike) else n
+            if len(unlike) or n < step:
+                break
+            step *= 2
+        yield at, place, length
+        at, shift = at + length, place - at
+
+
 def shared_spans(one: list[str], other: list[str], least: int = PARAGRAPH_WORDS, similarity: float = SIMILARITY) -> list[tuple[int, int]]:
-    """Spans (start, stop) of two aligned word lists that are near-duplicates of each other."""
-    n, k = min(len(one), len(other)), SHINGLE_WORDS
-    if n < least:
+    """Spans (start, stop) of the first word list that are near-duplicates of a stretch of the other.
+
+    Equal runs of shingles that follow each other in both lists, at most
+    MAX_GAP words apart, form a stretch.  Its similarity is the Jaccard index
+    of the shingles, those in equal runs being the common ones.
+    """
+    k = SHINGLE_WORDS
+    if min(len(one), len(other)) < k:
         return []
-    same = np.array([a == b for a, b in zip(one[:n], other[:n], strict=True)])
-    whole = np.flatnonzero(np.lib.stride_tricks.sliding_window_view(same, k).all(axis=1))
+    number: dict[str, int] = {}
+    x, y = (_runs(np.array([number.setdefault(w, len(number)) for w in words], np.uint64), k) for words in (one, other))
+    # An edit also leaves up to k - 1 shingles beside it without a partner.
+    reach = MAX_GAP + k
+    chains: list[list[tuple[int, int, int, int]]] = []
+    live: list[list[tuple[int, int, int, int]]] = []
+    for at, place, length in _equal_runs(x, y):
+        live = [c for c in live if at - c[-1][1] < reach]
+        near = min(live, key=lambda c: abs(place - c[-1][2]), default=None)
+        # Begin and end of the run, its end in the other list, and the unlike shingles before it in both.
+        if near and abs(place - near[-1][2]) < reach:
+            near.append((at, at + length, place + length, at - near[-1][1] + abs(place - near[-1][2])))
+        else:
+            live.append([(at, at + length, place + length, 0)])
+            chains.append(live[-1])
     spans = []
-    for run in np.split(whole, np.flatnonzero(np.diff(whole) > MAX_GAP + k) + 1) if len(whole) else []:
-        start, stop = int(run[0]), int(run[-1]) + k
-        if stop - start >= least:
-            a, b = ({tuple(x[i : i + k]) for i in range(start, stop - k + 1)} for x in (one, other))
-            if len(a & b) >= similarity * len(a | b):
-                spans.append((start, stop))
+    for runs in chains:
+        start, stop = runs[0][0], runs[-1][1] + k - 1
+        common, unlike = sum(b - a for a, b, _, _ in runs), sum(r[3] for r in runs)
+        if stop - start >= least and common >= similarity * (common + unlike):
+            spans.append((start, stop))
     return spans
 
 
@@ -176,16 +227,10 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         .where("first.doc != last")
         .select("key", F.col("first.doc").alias("doc2"), F.col("first.at").alias("at2"))
     )
-    # Collisions on one diagonal belong to one stretch.
-    pairs = (
-        minima.join(first, "key")
-        .where("doc != doc2")
-        .groupBy("doc", "doc2", (F.col("at2") - F.col("at")).alias("shift"))
-        .agg(F.min("at").alias("low"), F.max("at").alias("high"))
-        .withColumn("start", F.greatest(F.col("low") - MARGIN, F.lit(0), -F.col("shift")))
-        .withColumn("stop", F.col("high") + ANCHOR_WORDS + MARGIN)
-    )
-    pairs = materialize(pairs.select("doc", "doc2", "start", "stop", (F.col("start") + F.col("shift")).alias("start2"), (F.col("stop") + F.col("shift")).alias("stop2")), "pairs")
+    begin, end = lambda at: F.greatest(F.min(at) - MARGIN, F.lit(0)), lambda at: F.max(at) + ANCHOR_WORDS + MARGIN
+    # All that two documents may share lies between their first and last collisions.
+    pairs = minima.join(first, "key").where("doc != doc2").groupBy("doc", "doc2")
+    pairs = materialize(pairs.agg(begin("at").alias("start"), end("at").alias("stop"), begin("at2").alias("start2"), end("at2").alias("stop2")), "pairs")
     theirs = pairs.select(F.col("doc2").alias("doc"), F.col("start2").alias("start"), F.col("stop2").alias("stop"))
     stretches = materialize(_stretches(named, pairs.select("doc", "start", "stop").unionByName(theirs).distinct()), "stretches")
 

@@ -129,6 +129,16 @@ def test_near_copies_of_a_passage_need_the_similarity():
     assert passages.bands_for(0.95, 0.8) == 2
 
 
+def test_near_copies_may_have_words_inserted_or_deleted():
+    words = [f"a{k}" for k in range(60)]
+    longer = [*words[:30], "x", *words[30:]]
+    before, after = [f"b{k}" for k in range(40)], [f"c{k}" for k in range(30)]
+    assert passages.shared_spans(longer, words) == [(0, 61)]
+    assert passages.shared_spans([*before, *words, *after], [*after, *longer, *before]) == [(40, 100)]
+    assert passages.shared_spans(words * 2, longer) == [(0, 60), (60, 120)]
+    assert passages.shared_spans(["same"] * 3000, ["same"] * 2000)[0] == (0, 2000)
+
+
 @pytest.fixture(scope="module")
 def languages():
     """Two made-up languages with syllables of their own."""
