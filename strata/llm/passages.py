@@ -178,12 +178,35 @@ def _equal_runs(one: np.ndarray, other: np.ndarray) -> Iterator[tuple[int, int,
         at, shift = at + length, place - at
 
 
+def _similar_parts(runs: np.ndarray, least: int, similarity: float) -> list[tuple[int, int]]:
+    """The longest parts of a stretch that reach length and similarity; a part may overlap the next, but never holds it.
+
+    runs has the begin, the end, the end in the other list and the unlike shingles before, of each equal run.
+    """
+    begins, ends, unlike = runs[:, 0], runs[:, 1], runs[:, 3]
+    # common >= similarity * (common + unlike) holds from run i to run j if after[j] >= before[i].
+    common = np.cumsum(ends - begins) * (1 - similarity)
+    after = common - np.cumsum(unlike) * similarity
+    before = after - (ends - begins) * (1 - similarity)
+    # The last run whose sum is high enough: the best sum from there on falls from left to right.
+    best = np.maximum.accumulate(after[::-1])
+    last = len(runs) - 1 - np.searchsorted(best, before - 1e-9)
+    spans, reached = [], -1
+    for i, j in enumerate(last.tolist()):
+        start, stop = int(begins[i]), int(ends[j]) + SHINGLE_WORDS - 1
+        if j > reached and stop - start >= least:
+            spans.append((start, stop))
+            reached = j
+    return spans
+
+
 def shared_spans(one: list[str], other: list[str], least: int = PARAGRAPH_WORDS, similarity: float = SIMILARITY) -> list[tuple[int, int]]:
     """Spans (start, stop) of the first word list that are near-duplicates of a stretch of the other.
 
     Equal runs of shingles that follow each other in both lists, at most
     MAX_GAP words apart, form a stretch.  Its similarity is the Jaccard index
-    of the shingles, those in equal runs being the common ones.
+    of the shingles, those in equal runs being the common ones.  Where a whole
+    stretch isn't similar enough, its parts may be.
     """
     k = SHINGLE_WORDS
     if min(len(one), len(other)) < k:
@@ -203,13 +226,7 @@ def shared_spans(one: list[str], other: list[str], least: int = PARAGRAPH_WORDS,
         else:
             live.append([(at, at + length, place + length, 0)])
             chains.append(live[-1])
-    spans = []
-    for runs in chains:
-        start, stop = runs[0][0], runs[-1][1] + k - 1
-        common, unlike = sum(b - a for a, b, _, _ in runs), sum(r[3] for r in runs)
-        if stop - start >= least and common >= similarity * (common + unlike):
-            spans.append((start, stop))
-    return spans
+    return [span for runs in chains for span in _similar_parts(np.array(runs), least, similarity)]
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", recall: float = RECALL) -> DataFrame:

@@ -139,6 +139,28 @@ def test_near_copies_may_have_words_inserted_or_deleted():
     assert passages.shared_spans(["same"] * 3000, ["same"] * 2000)[0] == (0, 2000)
 
 
+def test_parts_of_a_stretch_count_by_themselves():
+    words = [f"a{k}" for k in range(120)]
+    x, y = ([f"{c}{k}" for k in range(15)] for c in "xy")
+    assert passages.shared_spans([*words[:60], *x, *words[60:]], [*words[:60], *y, *words[60:]]) == [(0, 60), (75, 135)]
+    assert passages.shared_spans([*words[:60], *x, *words[60:65]], [*words[:60], *y, *words[60:65]]) == [(0, 60)]
+    rng = random.Random(14)
+    for _ in range(200):
+        runs, at = [], 0
+        for k in range(rng.randint(1, 9)):
+            gap, n = rng.randint(1, 30) if k else 0, rng.randint(1, 60)
+            runs.append((at + gap, at + gap + n, 0, 2 * gap))
+            at += gap + n
+        passing = {
+            (runs[i][0], runs[j][1] + 4)
+            for i in range(len(runs))
+            for j in range(i, len(runs))
+            if runs[j][1] + 4 - runs[i][0] >= 50 and 5 * (n := sum(r[1] - r[0] for r in runs[i : j + 1])) >= 4 * (n + sum(r[3] for r in runs[i + 1 : j + 1]))
+        }
+        longest = {(a, b) for a, b in passing if not any(c <= a and b <= d and (a, b) != (c, d) for c, d in passing)}
+        assert set(passages._similar_parts(passages.np.array(runs), 50, 0.8)) == longest
+
+
 @pytest.fixture(scope="module")
 def languages():
     """Two made-up languages with syllables of their own."""
