@@ -3,7 +3,7 @@
 A paragraph is any run of 50 words, wherever it starts, so a passage is found
 no matter what surrounds it.  Its MinHash is the least hash of its five-word
 shingles.  Neighbouring paragraphs mostly share it, so each document keeps one
-row per distinct minimum and band.  A band has one minimum; the number of bands
+row per band and place of a minimum.  A band has one minimum; the number of bands
 follows from the wanted recall.  Documents whose minima collide, with the words
 that follow them, are aligned around the collisions, past inserted and deleted
 words, and the stretch they share counts if it is long enough and the Jaccard
@@ -77,7 +77,7 @@ def _sliding(values: np.ndarray, width: int, least: np.ufunc) -> np.ndarray:
 
 
 def paragraph_minima(texts: list[str], bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct minima of all paragraphs: key, number of the text, and word position there.
+    """The minima of all paragraphs at every place: key, number of the text, and word position there.
 
     All texts are handled as one sequence of words.  Paragraphs that reach from
     one text into the next can only add rows, never remove any.
@@ -104,13 +104,7 @@ def paragraph_minima(texts: list[str], bands: int) -> tuple[np.ndarray, np.ndarr
         keys.append(_mix(anchors[least[whole]] + np.uint64(band)).view(np.int64))
         owners.append(owner[whole])
         places.append(place[whole].astype(np.int32))
-    key, owner, place = map(np.concatenate, (keys, owners, places))
-    # A key counts once per text, at its first place.
-    order = np.lexsort((place, key, owner))
-    key, owner, place = key[order], owner[order], place[order]
-    new = np.ones(len(key), bool)
-    new[1:] = (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])
-    return key[new], owner[new], place[new]
+    return np.concatenate(keys), np.concatenate(owners), np.concatenate(places)
 
 
 def _minima(docs: DataFrame, bands: int) -> DataFrame:
@@ -240,14 +234,15 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     minima = materialize(_minima(named, bands_for(recall)), "minima")
     first = (
         minima.groupBy("key")
-        .agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last"))
+        # The first and the last place in the document of the smallest id.
+        .agg(F.min(F.struct("doc", "at")).alias("first"), F.max(F.struct(F.bitwise_not("doc"), "at")).alias("final"), F.max("doc").alias("last"))
         .where("first.doc != last")
-        .select("key", F.col("first.doc").alias("doc2"), F.col("first.at").alias("at2"))
+        .select("key", F.col("first.doc").alias("doc2"), F.col("first.at").alias("at2"), F.col("final.at").alias("to2"))
     )
     begin, end = lambda at: F.greatest(F.min(at) - MARGIN, F.lit(0)), lambda at: F.max(at) + ANCHOR_WORDS + MARGIN
     # All that two documents may share lies between their first and last collisions.
     pairs = minima.join(first, "key").where("doc != doc2").groupBy("doc", "doc2")
-    pairs = materialize(pairs.agg(begin("at").alias("start"), end("at").alias("stop"), begin("at2").alias("start2"), end("at2").alias("stop2")), "pairs")
+    pairs = materialize(pairs.agg(begin("at").alias("start"), end("at").alias("stop"), begin("at2").alias("start2"), end("to2").alias("stop2")), "pairs")
     theirs = pairs.select(F.col("doc2").alias("doc"), F.col("start2").alias("start"), F.col("stop2").alias("stop"))
     stretches = materialize(_stretches(named, pairs.select("doc", "start", "stop").unionByName(theirs).distinct()), "stretches")
 

@@ -119,6 +119,16 @@ def test_repeated_passages_are_found_wherever_they_stand(spark):
     assert passages.passage_groups(docs.limit(0)).count() == 0
 
 
+def test_every_copy_within_a_document_goes(spark):
+    rng = random.Random(15)
+    rows, fresh = [], lambda n: prose(rng, n, 10**6)
+    for k in range(20):
+        passage = fresh(60)
+        rows += [(k, f"{fresh(70)} {passage} {fresh(70)}"), (100 + k, f"{passage} {fresh(300)} {passage} {fresh(200)} {passage}")]
+    found = passages.repeated_passages(documents(spark, rows)).collect()
+    assert {(r.doc_id, r.start, r.stop, r.first_doc_id) for r in found} == {(100 + k, at, at + 60, k) for k in range(20) for at in (0, 360, 620)}
+
+
 def test_near_copies_of_a_passage_need_the_similarity():
     words = [f"a{k}" for k in range(100)]
     one_off, many_off = list(words), list(words)
