@@ -7,8 +7,13 @@ row per band and place of a minimum.  A band has one minimum; the number of band
 follows from the wanted recall.  Documents whose minima collide, with the words
 that follow them, are aligned around the collisions, past inserted and deleted
 words, and the stretch they share counts if it is long enough and the Jaccard
-similarity of its shingles reaches the limit.  The document with the smallest id keeps the
-passage, the others lose it; components of such links are the groups reported.
+similarity of its shingles reaches the limit.  A key's documents are compared
+with the one of the smallest id.  Should that have only part of what others
+share, the others are compared again, by the words around the key: they meet
+surely if they have 50 words in a row in common, and near-copies if they have a
+shorter run there that the first document lacks.  The document with the
+smallest id keeps the passage, the others lose it; components of such links are
+the groups reported.
 
 Documents without an id, with null text or with fewer words than a paragraph
 are never compared and keep their text.  Rows with one id count as one
@@ -223,28 +228,25 @@ def shared_spans(one: list[str], other: list[str], least: int = PARAGRAPH_WORDS,
     return [span for runs in chains for span in _similar_parts(np.array(runs), least, similarity)]
 
 
-def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", recall: float = RECALL) -> DataFrame:
-    """Passages that an earlier document has as well: one row (doc_id, text_hash, start, stop, first_doc_id).
-
-    start and stop count words; first_doc_id is the document that keeps the passage.
-    """
-    named = docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(doc_id).cast("long").alias("doc"), F.xxhash64(text).alias("hash"), F.col(text).alias("text")
-    )
-    minima = materialize(_minima(named, bands_for(recall)), "minima")
+def _beside_first(places: DataFrame) -> DataFrame:
+    """Places (key, doc, at, ...) of keys that an earlier document has, with the smallest such id and its first and last place."""
     first = (
-        minima.groupBy("key")
-        # The first and the last place in the document of the smallest id.
+        places.groupBy("key")
         .agg(F.min(F.struct("doc", "at")).alias("first"), F.max(F.struct(F.bitwise_not("doc"), "at")).alias("final"), F.max("doc").alias("last"))
         .where("first.doc != last")
         .select("key", F.col("first.doc").alias("doc2"), F.col("first.at").alias("at2"), F.col("final.at").alias("to2"))
     )
+    return places.join(first, "key").where("doc != doc2")
+
+
+def _verified(docs: DataFrame, met: DataFrame) -> DataFrame:
+    """The passages that documents share with those they met: doc, hash, start, stop, doc2."""
     begin, end = lambda at: F.greatest(F.min(at) - MARGIN, F.lit(0)), lambda at: F.max(at) + ANCHOR_WORDS + MARGIN
     # All that two documents may share lies between their first and last collisions.
-    pairs = minima.join(first, "key").where("doc != doc2").groupBy("doc", "doc2")
-    pairs = materialize(pairs.agg(begin("at").alias("start"), end("at").alias("stop"), begin("at2").alias("start2"), end("to2").alias("stop2")), "pairs")
+    pairs = met.groupBy("doc", "doc2").agg(begin("at").alias("start"), end("at").alias("stop"), begin("at2").alias("start2"), end("to2").alias("stop2"))
+    pairs = materialize(pairs, "pairs")
     theirs = pairs.select(F.col("doc2").alias("doc"), F.col("start2").alias("start"), F.col("stop2").alias("stop"))
-    stretches = materialize(_stretches(named, pairs.select("doc", "start", "stop").unionByName(theirs).distinct()), "stretches")
+    stretches = materialize(_stretches(docs, pairs.select("doc", "start", "stop").unionByName(theirs).distinct()), "stretches")
 
     @F.pandas_udf("array<struct<a:int,b:int>>")
     def verify(one: pd.Series, other: pd.Series) -> pd.Series:
@@ -252,9 +254,67 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     second = stretches.select(F.col("doc").alias("doc2"), F.col("start").alias("start2"), F.col("stop").alias("stop2"), F.col("words").alias("words2"))
     compared = pairs.join(stretches, ["doc", "start", "stop"]).join(second, ["doc2", "start2", "stop2"])
-    return compared.select("doc", "hash", "doc2", "start", F.explode(verify("words", "words2")).alias("s")).select(
-        F.col("doc").alias("doc_id"), F.col("hash").alias("text_hash"), (F.col("start") + F.col("s.a")).alias("start"), (F.col("start") + F.col("s.b")).alias("stop"), F.col("doc2").alias("first_doc_id")
+    found = compared.select("doc", "hash", "doc2", "start", F.explode(verify("words", "words2")).alias("s"))
+    return found.select("doc", "hash", (F.col("start") + F.col("s.a")).alias("start"), (F.col("start") + F.col("s.b")).alias("stop"), "doc2")
+
+
+def surroundings(text: str, places: np.ndarray, spans: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of words around each place: their hash, the place, and whether no span holds the run.
+
+    They are all whole paragraphs with the anchor at this place, and shorter
+    runs to both sides of it, which near-copies with an edit have in common.
+    """
+    words = text.encode().lower().split()
+    hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+    shifts = {PARAGRAPH_WORDS: range(PARAGRAPH_WORDS - ANCHOR_WORDS + 1)} | {n: (0, n - ANCHOR_WORDS) for n in range(2 * ANCHOR_WORDS, PARAGRAPH_WORDS, ANCHOR_WORDS)}
+    keys, at, free = [], [], []
+    for length, back in shifts.items():
+        runs = _runs(hashes, length)
+        start = places[:, None] - np.array(back)
+        inside = (start >= 0) & (start < len(runs))
+        place, start = np.broadcast_to(places[:, None], start.shape)[inside], start[inside]
+        held = np.zeros(len(start), bool)
+        for a, b in spans:
+            held |= (start >= a) & (start + length <= b)
+        keys.append(runs[start].view(np.int64))
+        at.append(place)
+        free.append(~held)
+    return np.concatenate(keys), np.concatenate(at), np.concatenate(free)
+
+
+def _surroundings(docs: DataFrame, met: DataFrame, found: DataFrame) -> DataFrame:
+    """Surroundings (key, doc, at, free) of places whose key two later documents have, one of them outside the passages found."""
+    spans = found.groupBy("doc").agg(F.collect_set(F.struct("hash", "start", "stop")).alias("spans"))
+    least, most = F.greatest(F.col("at") - (PARAGRAPH_WORDS - ANCHOR_WORDS), F.lit(0)), F.col("at") + PARAGRAPH_WORDS
+    held = F.coalesce(F.exists("spans", lambda s: (s["start"] <= least) & (s["stop"] >= most)), F.lit(False))
+    keys = met.join(spans, "doc", "left").groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.min(held).alias("held")).where("a != b and not held")
+    per_doc = materialize(met.join(keys, "key", "left_semi").groupBy("doc").agg(F.collect_set("at").alias("places")).join(spans, "doc", "left"), "places")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for doc, mark, text, places, each in zip(rows["doc"], rows["hash"], rows["text"], rows["places"], rows["spans"], strict=True):
+                known = [(s["start"], s["stop"]) for s in (each if each is not None else ()) if s["hash"] == mark]
+                key, at, free = surroundings(text, np.asarray(places, np.int64), known)
+                yield pd.DataFrame({"key": key, "doc": doc, "at": at, "free": free})
+
+    few = docs.join(broadcast_if_small(per_doc.select("doc"), BROADCAST_DOCS), "doc", "left_semi")
+    return few.join(per_doc, "doc").select("doc", "hash", "text", "places", "spans").mapInPandas(run, "key long, doc long, at int, free boolean")
+
+
+def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", recall: float = RECALL) -> DataFrame:
+    """Passages that an earlier document has as well: one row (doc_id, text_hash, start, stop, first_doc_id).
+
+    start and stop count words; first_doc_id is the document that keeps the passage.
+    """
+    named = docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(doc_id).cast("long").alias("doc"), F.xxhash64(text).alias("hash"), F.col(text).alias("text")
     )
+    met = materialize(_beside_first(materialize(_minima(named, bands_for(recall)), "minima")), "met")
+    found = materialize(_verified(named, met), "found")
+    # The first document may have only part of what later ones share, so these also meet by the words around.
+    around = materialize(_surroundings(named, met, found), "surroundings")
+    more = _verified(named, _beside_first(around).where("free"))
+    return found.unionByName(more).distinct().select(F.col("doc").alias("doc_id"), F.col("hash").alias("text_hash"), "start", "stop", F.col("doc2").alias("first_doc_id"))
 
 
 def passage_groups(docs: DataFrame, **options) -> DataFrame:

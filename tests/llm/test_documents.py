@@ -129,6 +129,17 @@ def test_every_copy_within_a_document_goes(spark):
     assert {(r.doc_id, r.start, r.stop, r.first_doc_id) for r in found} == {(100 + k, at, at + 60, k) for k in range(20) for at in (0, 360, 620)}
 
 
+def test_a_passage_is_found_though_an_earlier_document_quotes_part_of_it(spark):
+    rng = random.Random(16)
+    rows, fresh = [], lambda n: prose(rng, n, 10**6)
+    for k in range(60):
+        passage = fresh(60)
+        quote = " ".join(passage.split()[6:46])
+        rows += [(k, f"{fresh(60)} {quote} {fresh(60)}"), *((n + k, f"{fresh(60)} {passage} {fresh(60)}") for n in (100, 200, 300))]
+    found = passages.repeated_passages(documents(spark, rows)).collect()
+    assert {(r.doc_id, r.start, r.stop) for r in found} == {(n + k, 60, 120) for k in range(60) for n in (200, 300)}
+
+
 def test_near_copies_of_a_passage_need_the_similarity():
     words = [f"a{k}" for k in range(100)]
     one_off, many_off = list(words), list(words)
