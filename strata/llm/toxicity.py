@@ -2,7 +2,7 @@
 
 Features are hashed byte n-grams of the lower-cased text, present or absent,
 scaled by their naive Bayes log-count ratio between toxic and clean documents.
-n-grams whose ratio could be chance are left out, so a long clean text does not
+n-grams whose counts could be chance are left out, so a long clean text does not
 gather a score from thousands of small weights.  Ratios and weights are learnt
 from a bounded, balanced sample of labelled documents; scoring covers whole
 texts.  A null text counts as empty and gets the score of a text without any
@@ -25,8 +25,8 @@ GRAMS = (4, 5, 6)
 BUCKETS = 1 << 20
 #: Labelled documents of each kind to learn from, give or take a few per cent.
 SAMPLE_PER_LABEL = 4000
-#: Log-count ratios below this many standard errors are taken for chance.
-LEAST_ERRORS = 4.0
+#: n-grams with a smaller likelihood-ratio statistic are taken for chance; this is the square of four standard errors.
+LEAST_STATISTIC = 16.0
 TEXTS_AT_ONCE = 256
 
 
@@ -88,6 +88,13 @@ def _bucket_counts(sample: DataFrame) -> DataFrame:
     return sample.mapInPandas(run, "bucket long, toxic long, clean long").groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
+def _likelihood_ratio(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
+    """The G statistic of an n-gram found in so many documents of each kind; it holds for counts of 0 as well."""
+    share = (toxic + clean) / (n_toxic + n_clean)
+    cells = [(toxic, share * n_toxic), (clean, share * n_clean), (n_toxic - toxic, (1 - share) * n_toxic), (n_clean - clean, (1 - share) * n_clean)]
+    return 2 * sum((F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells), F.lit(0.0))
+
+
 def fit_weights(features: list[np.ndarray], labels: np.ndarray, scale: np.ndarray, prior: float, steps: int = 400) -> tuple[np.ndarray, float]:
     """Logistic regression on scaled present/absent features, with a small ridge penalty.
 
@@ -126,7 +133,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
         return None
     toxic, clean = F.col("toxic") + 0.5, F.col("clean") + 0.5
     ratio = F.log(toxic / (sizes[1] + 1)) - F.log(clean / (sizes[0] + 1))
-    kept = _bucket_counts(sample).select("bucket", ratio.alias("ratio"), F.sqrt(1 / toxic + 1 / clean).alias("error")).where(F.abs("ratio") >= LEAST_ERRORS * F.col("error"))
+    kept = _bucket_counts(sample).where(_likelihood_ratio(F.col("toxic"), F.col("clean"), sizes[1], sizes[0]) >= LEAST_STATISTIC).select("bucket", ratio.alias("ratio"))
     # At most one row per bucket.
     found = kept.toPandas().sort_values("bucket")
     number = np.full(BUCKETS, -1, np.int64)

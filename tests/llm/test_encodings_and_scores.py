@@ -134,6 +134,18 @@ def test_toxic_stems_are_learnt(spark):
     assert toxicity.learn_toxicity(docs, labels.where("toxic = 1")) is None
 
 
+def test_rare_toxic_stems_are_learnt(spark):
+    """Made-up words stand for insults; each is in a tenth of the toxic documents."""
+    rng = random.Random(12)
+    plain = lambda n: " ".join("".join(rng.choices(["ka", "to", "mi", "ru", "sel"], k=3)) for _ in range(n))
+    stems = ["grumf", "blozz", "wexny", "chulp", "dwabb", "fyngo", "jaxxy", "quold", "vhipp", "zeggy"]
+    rows = [(i, f"{plain(20)} {stems[i // 3 % 10]} {plain(20)}" if i % 3 == 0 else plain(41)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.learn_toxicity(docs, spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(400)], "doc_id long, toxic int"))
+    scores = model.scores([t for _, t in rows[400:]])
+    assert [s >= 0.3 for s in scores] == [i % 3 == 0 for i in range(400, 600)]
+
+
 def test_quality_of_held_out_documents(spark):
     rng = random.Random(9)
     good = lambda: " ".join("".join(rng.choices(["ka", "to", "mi"], k=rng.randint(1, 4))) for _ in range(60)) + "."
