@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, hamming_search, language_id, passages, piece_lattice, quality, simhash, toxicity, wavelet_tokens
+from strata.llm import decontamination, hamming_search, language_id, passages, personal_data, piece_lattice, quality, resampling, simhash, toxicity, wavelet_tokens
 from strata.llm.tokenizer_files import vocabulary
 from strata.operators.materialize import materialize, scratch_path
 
@@ -88,3 +88,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors, by the signs of their components, of every hundredth one."""
     codes = materialize(hamming_search.sign_codes(read(spark, folder, "embeddings")), "vector-codes")
     return hamming_search.nearest_codes(codes, codes.where("id % 100 = 0"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn for their likeness to the benchmark, with the scores of all."""
+    ranked = resampling.ranked_draw(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document, counted by kind, and where it stands with the words that reveal it."""
+    found = personal_data.personal_spans(read(spark, folder, "documents").select("doc_id", "text"))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.PATTERNS]
+    base = personal_data.described(F.filter("spans", lambda s: s["kind"] != personal_data.TERM))
+    return found.select("doc_id", *counts, F.sha2(base.cast("binary"), 256).alias("base_sha256"), personal_data.described(F.col("spans")).alias("spans"))
