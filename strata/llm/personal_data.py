@@ -129,9 +129,8 @@ def revealing_terms(
     entities = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_contexts"))
     near = contexts.select("entity", F.explode(F.array_distinct("near")).alias("term")).groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
     near = materialize(near.where(F.col("together") >= least_contexts).join(entities, "entity"), "near-terms")
-    terms = materialize(near.select("term").distinct(), "terms")
-    each = docs.select(F.explode(_words_of(F.col(text))).alias("term")).join(broadcast_if_small(terms, BROADCAST_TERMS), "term")
-    counts = each.groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
+    # Counted before the join: common words near an entity occur in most documents.
+    counts = docs.select(F.explode(_words_of(F.col(text))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
     total = F.lit(float(max(docs.count(), 1)))
     told = F.log2(F.least(F.col("together") / F.col("documents"), F.lit(1.0)) * total / F.col("entity_contexts"))
     whole = F.log2(total / F.col("entity_contexts"))
