@@ -1,8 +1,6 @@
 """Reference SQL (DuckDB dialect) for the results of the warehouse loads, used to test them."""
 
 from strata.plans import checks_sql
-from strata.plans.gold_sql import GOLD_CTES
-from strata.plans.silver_sql import ALL_SILVER_CTES
 from strata.sources.contracts import BRONZE
 from strata.sources.extracts_sql import CHECKED_LINES_CTE, accepted_rows_select
 
@@ -16,13 +14,13 @@ SILVER_OF = {
     "erp_px_cat_g1v2": "silver_categories",
 }
 
-LOAD_SILVER_SQL = f"WITH {ALL_SILVER_CTES}\n" + "\nUNION ALL\n".join(
+LOAD_SILVER_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_read, "
     f"(SELECT count(*) FROM {model}) AS rows_written"
     for t, model in SILVER_OF.items()
 )
 
-PUBLISH_GOLD_SQL = f"""WITH {GOLD_CTES}
+PUBLISH_GOLD_SQL = """
 SELECT 'dim_customers' AS model, count(*) AS row_count, CAST(0 AS BIGINT) AS null_keys FROM dim_customers
 UNION ALL
 SELECT 'dim_products', count(*), CAST(0 AS BIGINT) FROM dim_products

@@ -1,6 +1,6 @@
 """Every job with reference SQL must return exactly the SQL's rows (as a multiset).
 
-The cleaned sales lines are an input of the SQL; their own rules are tested row by row elsewhere.
+The silver and gold tables are inputs of the SQL; their own rules are tested row by row elsewhere.
 """
 
 from __future__ import annotations
@@ -10,13 +10,11 @@ import pytest
 from strata import jobs
 from strata.operators import profile_sql
 from strata.operators.materialize import scratch_path
-from strata.plans import analytics_sql, checks_sql, gold_sql, ingest_sql, loads_sql, reports_sql, silver_sql
+from strata.plans import analytics_sql, checks_sql, ingest_sql, loads_sql, reports_sql
 from strata.sources import extracts_sql
 from tests.compare import assert_same_rows
 
 SQL_MODULES = (
-    silver_sql,
-    gold_sql,
     checks_sql,
     reports_sql,
     extracts_sql,
@@ -27,14 +25,6 @@ SQL_MODULES = (
 )
 
 QUERIES = [
-    "silver_customers",
-    "silver_products",
-    "silver_demographics",
-    "silver_locations",
-    "silver_categories",
-    "dim_customers",
-    "dim_products",
-    "fact_sales",
     "check_customer_pk",
     "check_customer_key_spaces",
     "profile_marital_status",
@@ -96,26 +86,40 @@ def reference_sql(name: str) -> str:
     raise KeyError(const)
 
 
+LAYERS = (
+    "silver_customers",
+    "silver_products",
+    "silver_sales",
+    "silver_demographics",
+    "silver_locations",
+    "silver_categories",
+    "dim_customers",
+    "dim_products",
+    "fact_sales",
+)
+
+
 @pytest.fixture(scope="module")
-def with_sales(spark):
+def with_layers(spark):
     """The views that the SQL reads besides the bronze tables, for a folder of these."""
     stored = {}
 
     def views(source_dir: str) -> dict[str, str]:
         if source_dir not in stored:
-            path = scratch_path(spark, "silver-sales")
-            jobs.silver_sales(spark, source_dir).write.parquet(path)
-            stored[source_dir] = {"silver_sales": path.removeprefix("file:") + "/*.parquet"}
+            path = scratch_path(spark, "layers")
+            for name in LAYERS:
+                getattr(jobs, name)(spark, source_dir).write.parquet(f"{path}/{name}")
+            stored[source_dir] = {name: f"{path.removeprefix('file:')}/{name}/*.parquet" for name in LAYERS}
         return stored[source_dir]
 
     return views
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_small_tables(spark, small_dir, with_sales, name):
-    assert_same_rows(getattr(jobs, name)(spark, small_dir), reference_sql(name), small_dir, with_sales(small_dir))
+def test_small_tables(spark, small_dir, with_layers, name):
+    assert_same_rows(getattr(jobs, name)(spark, small_dir), reference_sql(name), small_dir, with_layers(small_dir))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_odd_tables(spark, odd_dir, with_sales, name):
-    assert_same_rows(getattr(jobs, name)(spark, odd_dir), reference_sql(name), odd_dir, with_sales(odd_dir))
+def test_odd_tables(spark, odd_dir, with_layers, name):
+    assert_same_rows(getattr(jobs, name)(spark, odd_dir), reference_sql(name), odd_dir, with_layers(odd_dir))
