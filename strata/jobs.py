@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import profile
 from strata.operators.materialize import scratch_path
-from strata.plans import analytics, checks, ingest, loads, reports
+from strata.plans import analytics, checks, ingest, loads, recommendations, reports
 from strata.plans.layers import Layers
 from strata.plans.settings import SNAPSHOT_RUN
 from strata.sources import extracts
@@ -514,3 +514,9 @@ def check_published_layouts(spark: SparkSession, source_dir: str) -> DataFrame:
     found = [checks.published_layout(df, SILVER[t], "silver", t) for t, df in silver.items()]
     found += [checks.published_layout(df, GOLD[t], "gold", t) for t, df in gold.items()]
     return reduce(DataFrame.unionByName, found)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products per customer that they haven't bought, learned from all purchases."""
+    w = _layers(spark, source_dir)
+    return recommendations.product_recommendations(w.fact_sales, w.dim_customers)
