@@ -47,6 +47,14 @@ RECALL = 0.95
 MAX_GAP = 15
 #: Words fetched on both sides of a collision; the next one can't be farther away.
 MARGIN = PARAGRAPH_WORDS + ANCHOR_WORDS
+#: Length of runs around an anchor, and how many words each begins before it.  A shared paragraph
+#: holds one of the longest; near-copies with an edit share a shorter one to a side of it.
+NEAR_RUNS = {
+    PARAGRAPH_WORDS - ANCHOR_WORDS: tuple(range(0, PARAGRAPH_WORDS - ANCHOR_WORDS, ANCHOR_WORDS)),
+    **{n: (0, n - ANCHOR_WORDS) for n in range(2 * ANCHOR_WORDS, PARAGRAPH_WORDS - ANCHOR_WORDS, ANCHOR_WORDS)},
+}
+#: All whole paragraphs with the anchor.
+PARAGRAPHS = {PARAGRAPH_WORDS: tuple(range(PARAGRAPH_WORDS - ANCHOR_WORDS + 1))}
 TEXTS_AT_ONCE = 256
 #: Up to so many document keys are broadcast, about 50 MB; beyond, Spark shuffles.
 BROADCAST_DOCS = 1_000_000
@@ -230,13 +238,11 @@ def shared_spans(one: list[str], other: list[str], least: int = PARAGRAPH_WORDS,
 
 def _beside_first(places: DataFrame) -> DataFrame:
     """Places (key, doc, at, ...) of keys that an earlier document has, with the smallest such id and its first and last place."""
-    first = (
-        places.groupBy("key")
-        .agg(F.min(F.struct("doc", "at")).alias("first"), F.max(F.struct(F.bitwise_not("doc"), "at")).alias("final"), F.max("doc").alias("last"))
-        .where("first.doc != last")
-        .select("key", F.col("first.doc").alias("doc2"), F.col("first.at").alias("at2"), F.col("final.at").alias("to2"))
-    )
-    return places.join(first, "key").where("doc != doc2")
+    keys = places.groupBy("key").agg(F.min("doc").alias("doc2"), F.max("doc").alias("last")).where("doc2 != last").drop("last")
+    # Stored apart from the join, so that Spark can split the places of a frequent key.
+    shared = materialize(places.join(materialize(keys, "shared-keys"), "key"), "shared-places")
+    first = materialize(shared.where("doc = doc2").groupBy("key").agg(F.min("at").alias("at2"), F.max("at").alias("to2")), "first-places")
+    return shared.where("doc != doc2").join(first, "key")
 
 
 def _verified(docs: DataFrame, met: DataFrame) -> DataFrame:
@@ -258,17 +264,12 @@ def _verified(docs: DataFrame, met: DataFrame) -> DataFrame:
     return found.select("doc", "hash", (F.col("start") + F.col("s.a")).alias("start"), (F.col("start") + F.col("s.b")).alias("stop"), "doc2")
 
 
-def surroundings(text: str, places: np.ndarray, spans: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of words around each place: their hash, the place, and whether no span holds the run.
-
-    They are all whole paragraphs with the anchor at this place, and shorter
-    runs to both sides of it, which near-copies with an edit have in common.
-    """
+def surroundings(text: str, places: np.ndarray, spans: list[tuple[int, int]], runs_around: dict[int, tuple[int, ...]]) -> tuple[np.ndarray, ...]:
+    """Runs of words around each place: their hash, the place, their length, and whether no span holds the run."""
     words = text.encode().lower().split()
     hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
-    shifts = {PARAGRAPH_WORDS: range(PARAGRAPH_WORDS - ANCHOR_WORDS + 1)} | {n: (0, n - ANCHOR_WORDS) for n in range(2 * ANCHOR_WORDS, PARAGRAPH_WORDS, ANCHOR_WORDS)}
-    keys, at, free = [], [], []
-    for length, back in shifts.items():
+    keys, at, lengths, free = [], [], [], []
+    for length, back in runs_around.items():
         runs = _runs(hashes, length)
         start = places[:, None] - np.array(back)
         inside = (start >= 0) & (start < len(runs))
@@ -278,12 +279,13 @@ def surroundings(text: str, places: np.ndarray, spans: list[tuple[int, int]]) ->
             held |= (start >= a) & (start + length <= b)
         keys.append(runs[start].view(np.int64))
         at.append(place)
+        lengths.append(np.full(len(start), length))
         free.append(~held)
-    return np.concatenate(keys), np.concatenate(at), np.concatenate(free)
+    return tuple(map(np.concatenate, (keys, at, lengths, free)))
 
 
-def _surroundings(docs: DataFrame, met: DataFrame, found: DataFrame) -> DataFrame:
-    """Surroundings (key, doc, at, free) of places whose key two later documents have, one of them outside the passages found."""
+def _surroundings(docs: DataFrame, met: DataFrame, found: DataFrame, runs_around: dict[int, tuple[int, ...]]) -> DataFrame:
+    """Surroundings (key, doc, at, length, free) of places whose key two later documents have, one of them outside the passages found."""
     spans = found.groupBy("doc").agg(F.collect_set(F.struct("hash", "start", "stop")).alias("spans"))
     least, most = F.greatest(F.col("at") - (PARAGRAPH_WORDS - ANCHOR_WORDS), F.lit(0)), F.col("at") + PARAGRAPH_WORDS
     held = F.coalesce(F.exists("spans", lambda s: (s["start"] <= least) & (s["stop"] >= most)), F.lit(False))
@@ -294,11 +296,11 @@ def _surroundings(docs: DataFrame, met: DataFrame, found: DataFrame) -> DataFram
         for rows in batches:
             for doc, mark, text, places, each in zip(rows["doc"], rows["hash"], rows["text"], rows["places"], rows["spans"], strict=True):
                 known = [(s["start"], s["stop"]) for s in (each if each is not None else ()) if s["hash"] == mark]
-                key, at, free = surroundings(text, np.asarray(places, np.int64), known)
-                yield pd.DataFrame({"key": key, "doc": doc, "at": at, "free": free})
+                key, at, length, free = surroundings(text, np.asarray(places, np.int64), known, runs_around)
+                yield pd.DataFrame({"key": key, "doc": doc, "at": at, "length": length, "free": free})
 
     few = docs.join(broadcast_if_small(per_doc.select("doc"), BROADCAST_DOCS), "doc", "left_semi")
-    return few.join(per_doc, "doc").select("doc", "hash", "text", "places", "spans").mapInPandas(run, "key long, doc long, at int, free boolean")
+    return few.join(per_doc, "doc").select("doc", "hash", "text", "places", "spans").mapInPandas(run, "key long, doc long, at int, length int, free boolean")
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", recall: float = RECALL) -> DataFrame:
@@ -311,10 +313,14 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     )
     met = materialize(_beside_first(materialize(_minima(named, bands_for(recall)), "minima")), "met")
     found = materialize(_verified(named, met), "found")
-    # The first document may have only part of what later ones share, so these also meet by the words around.
-    around = materialize(_surroundings(named, met, found), "surroundings")
-    more = _verified(named, _beside_first(around).where("free"))
-    return found.unionByName(more).distinct().select(F.col("doc").alias("doc_id"), F.col("hash").alias("text_hash"), "start", "stop", F.col("doc2").alias("first_doc_id"))
+    # The first document may have only part of what later ones share, so these also meet by the words around:
+    # first by a few runs, and where the first document with such a run has too little, by whole paragraphs.
+    for runs_around in (NEAR_RUNS, PARAGRAPHS):
+        around = materialize(_surroundings(named, met, found, runs_around), "surroundings")
+        again = materialize(_beside_first(around), "met")
+        found = materialize(found.unionByName(_verified(named, again.where("free"))).distinct(), "found")
+        met = again.where(F.col("length") == max(runs_around))
+    return found.select(F.col("doc").alias("doc_id"), F.col("hash").alias("text_hash"), "start", "stop", F.col("doc2").alias("first_doc_id"))
 
 
 def passage_groups(docs: DataFrame, **options) -> DataFrame:

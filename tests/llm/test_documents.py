@@ -119,6 +119,32 @@ def test_repeated_passages_are_found_wherever_they_stand(spark):
     assert passages.passage_groups(docs.limit(0)).count() == 0
 
 
+def test_every_repeated_window_is_in_a_passage(spark):
+    rng = random.Random(17)
+    pool = [[f"p{k}w{i}" for i in range(rng.randrange(50, 110))] for k in range(12)]
+    texts = []
+    for i in range(90):
+        words = []
+        for passage in rng.sample(pool, 3):
+            # Some documents quote a part only, of any length.
+            cut = rng.randrange(0, len(passage) - 20) if rng.random() < 0.5 else 0
+            stop = rng.randrange(cut + 20, len(passage) + 1) if rng.random() < 0.5 else len(passage)
+            words += [f"d{i}x{rng.random()}" for _ in range(rng.randrange(1, 40))] + passage[cut:stop]
+        texts.append(words)
+    covered = {}
+    for r in passages.repeated_passages(documents(spark, [(i, " ".join(w)) for i, w in enumerate(texts)])).collect():
+        covered.setdefault(r.doc_id, []).append((r.start, r.stop))
+    seen, missed, repeated = set(), 0, 0
+    for i, words in enumerate(texts):
+        windows = [tuple(words[k : k + 50]) for k in range(len(words) - 49)]
+        for k, window in enumerate(windows):
+            if window in seen:
+                repeated += 1
+                missed += any(not any(a <= w < b for a, b in covered.get(i, ())) for w in range(k, k + 50))
+        seen.update(windows)
+    assert repeated > 1000 and missed == 0
+
+
 def test_every_copy_within_a_document_goes(spark):
     rng = random.Random(15)
     rows, fresh = [], lambda n: prose(rng, n, 10**6)
