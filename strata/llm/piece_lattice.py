@@ -6,7 +6,9 @@ backward sampling then draws one whole path, piece by piece from the end, with
 its exact probability.  Draws depend only on the row's key and the place in the
 text, so a row is always segmented alike.  Where no piece joins two words, the
 lattice of a text is a chain of small ones, and each distinct word is filtered
-once per batch.
+once and then kept for later texts.  Without such places a text is one word, and
+time and memory grow in proportion to its length: a word of 100,000 letters
+takes seconds.
 
 A piece weighs more the earlier its vocabulary lists it (Zipf's law), to the
 power ``sharpness``: 0 draws all paths alike, larger values favour few, frequent
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -31,28 +34,55 @@ from pyspark.sql import types as T
 SHARPNESS = 1.0
 #: Texts whose distinct words are filtered together.
 TEXTS_AT_ONCE = 256
+#: Filtered words kept for later texts, about 120 MB; texts with more distinct words are still filtered whole.
+KEPT_WORDS = 200_000
 SPACE = "▁"
 #: Ways to cut a text into words, the finest first; the first that no piece of the vocabulary crosses is used.
 WORDS = tuple(map(re.compile, (r" *(?:[^\W_²]+|(?:[^\w \n]|[_²])+)|\n| +", r" *[^ \n]+|\n| +", r"(?s).+")))
 
 
+def pieces_as_bytes(pieces: sentencepiece.SentencePieceProcessor) -> list[bytes]:
+    """What each piece stands for in a text; nothing for control pieces."""
+    spelled = []
+    for i in range(pieces.get_piece_size()):
+        piece = pieces.id_to_piece(i)
+        if pieces.is_byte(i):
+            spelled.append(bytes([int(piece[3:-1], 16)]))
+        else:
+            silent = pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i)
+            spelled.append(b"" if silent else piece.replace(SPACE, " ").encode())
+    return spelled
+
+
+class _Growing:
+    """An array that values are appended to."""
+
+    def __init__(self, kind: type):
+        self.room, self.size = np.empty(1 << 16, kind), 0
+
+    def extend(self, values: np.ndarray) -> None:
+        end = self.size + len(values)
+        if end > len(self.room):
+            room = np.empty(max(end, 2 * len(self.room)), self.room.dtype)
+            room[: self.size] = self.room[: self.size]
+            self.room = room
+        self.room[self.size : end] = values
+        self.size = end
+
+
 class PieceLattice:
     """The pieces of a vocabulary, and sampling of segmentations for many texts at once."""
 
     def __init__(self, model: bytes, sharpness: float = SHARPNESS):
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.bytes_of: list[bytes] = []
+        self.bytes_of = pieces_as_bytes(pieces)
         self.byte_piece = np.full(256, -1, np.int32)
         plain: dict[str, int] = {}
         for i in range(pieces.get_piece_size()):
             piece = pieces.id_to_piece(i)
             if pieces.is_byte(i):
-                self.bytes_of.append(bytes([int(piece[3:-1], 16)]))
-                self.byte_piece[self.bytes_of[-1][0]] = i
-            elif pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i):
-                self.bytes_of.append(b"")
-            else:
-                self.bytes_of.append(piece.replace(SPACE, " ").encode())
+                self.byte_piece[self.bytes_of[i][0]] = i
+            elif self.bytes_of[i]:
                 plain[piece.replace(SPACE, " ")] = i
         if (self.byte_piece < 0).any():
             raise ValueError("the vocabulary has no byte pieces, so it can't write every text")
@@ -67,6 +97,37 @@ class PieceLattice:
                 hashes = _extended(hashes, np.array([ord(p[k]) for p in found], np.uint64))
             order = np.argsort(hashes)
             self.beginnings.append((hashes[order], np.array([plain.get(p, -1) for p in found], np.int32)[order]))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.share, self.source, self.piece = _Growing(np.float64), _Growing(np.int32), _Growing(np.int32)
+        self.edge_of, self.is_first = _Growing(np.int32), _Growing(np.bool_)
+        self.first, self.length = _Growing(np.int32), _Growing(np.int32)
+
+    def _learn(self, words: dict[str, None]) -> None:
+        """Filter the words that aren't known yet."""
+        new = [w for w in words if w not in self.number]
+        if new and len(self.number) + len(new) > KEPT_WORDS:
+            self._forget()
+            new = list(words)
+        if not new:
+            return
+        share, source, piece, edge_of, first, length = self._filter(new)
+        nodes, edges = self.edge_of.size, self.share.size
+        is_first = np.zeros(len(edge_of), np.bool_)
+        is_first[first] = True
+        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
+        for kept, values in (
+            (self.share, share),
+            (self.source, source + nodes),
+            (self.piece, piece),
+            (self.edge_of, edge_of + edges),
+            (self.is_first, is_first),
+            (self.first, first + nodes),
+            (self.length, length),
+        ):
+            kept.extend(values)
 
     def _edges(self, chars: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All pieces in the words: first character, length and piece; room is what each word has left there.
@@ -127,13 +188,12 @@ class PieceLattice:
         """Pieces of all texts in a row, and how many each text has."""
         words = [self.word.findall(" " + t) for t in texts]
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        number_of = {w: k for k, w in enumerate(dict.fromkeys(chain.from_iterable(words)))}
-        kind = np.fromiter(map(number_of.__getitem__, chain.from_iterable(words)), np.int64, int(sizes.sum()))
+        self._learn(dict.fromkeys(chain.from_iterable(words)))
+        kind = np.fromiter(map(self.number.__getitem__, chain.from_iterable(words)), np.int64, int(sizes.sum()))
         if not len(kind):
             return np.zeros(0, np.int32), sizes
-        share, source, piece, edge_of, first, length = self._filter(list(number_of))
-        is_first = np.zeros(int(first[-1] + length[-1]) + 1, bool)
-        is_first[first] = True
+        kept = (self.share, self.source, self.piece, self.edge_of, self.first, self.length, self.is_first)
+        share, source, piece, edge_of, first, length, is_first = (x.room for x in kept)
         node, number = (first + length)[kind], np.arange(len(kind)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         seed = np.repeat(keys.astype(np.int64).view(np.uint64), sizes) + number.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         left, steps, drawn = np.arange(len(node)), np.zeros(len(node), np.int64), []
@@ -169,9 +229,6 @@ class PieceLattice:
                 out[at + k] = part
         return out, np.repeat(owner, width)
 
-    def join(self, pieces: list[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, pieces)).decode(errors="replace")[1:]
-
 
 def _extended(hashes: np.ndarray, chars: np.ndarray) -> np.ndarray:
     x = (hashes + chars + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
@@ -186,27 +243,37 @@ def _uniform(seed: np.ndarray, step: int) -> np.ndarray:
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)).astype(np.float64) * 2.0**-53
 
 
+@lru_cache(maxsize=1)
+def _lattice(model: bytes, sharpness: float) -> PieceLattice:
+    """One lattice per Python process, so that later tasks find its words filtered."""
+    return PieceLattice(model, sharpness)
+
+
 def _added(docs: DataFrame, column: str, kind: T.DataType) -> T.StructType:
     return T.StructType([*docs.schema.fields, T.StructField(column, kind)])
 
 
 def encode_pieces(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text", column: str = "pieces", sharpness: float = SHARPNESS) -> DataFrame:
     """The documents with a sampled segmentation of their text as an array of piece ids."""
-    seeded = docs.withColumn("_seed", F.xxhash64(key))
+    seeded = docs.select(F.xxhash64(key), "*")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = PieceLattice(model, sharpness)
+        # Imported by name, for a function sent along would have a cache of its own in each task.
+        from strata.llm import piece_lattice
+
+        lattice = piece_lattice._lattice(model, sharpness)
         for rows in batches:
-            names = rows.schema.names
+            names = rows.schema.names[1:]
             # Few texts at a time, so that the working arrays stay small.
             for k in range(0, rows.num_rows, TEXTS_AT_ONCE):
                 part = rows.slice(k, TEXTS_AT_ONCE)
-                texts = part.column(names.index(text)).to_pylist()
-                ids, sizes = lattice.sample([t or "" for t in texts], part.column(names.index("_seed")).to_numpy(zero_copy_only=False))
+                seeds, *columns = part.columns
+                texts = columns[names.index(text)].to_pylist()
+                ids, sizes = lattice.sample([t or "" for t in texts], seeds.to_numpy(zero_copy_only=False))
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 missing = pa.array([t is None for t in texts])
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids), mask=missing)
-                yield pa.RecordBatch.from_arrays([*[c for n, c in zip(names, part.columns, strict=True) if n != "_seed"], lists], [*[n for n in names if n != "_seed"], column])
+                yield pa.RecordBatch.from_arrays([*columns, lists], [*names, column])
 
     return seeded.mapInArrow(run, _added(docs, column, T.ArrayType(T.IntegerType())))
 
@@ -215,10 +282,11 @@ def decode_pieces(docs: DataFrame, model: bytes, pieces: str = "pieces", column:
     """The documents with the text that their pieces spell."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = PieceLattice(model)
+        spelled = pieces_as_bytes(sentencepiece.SentencePieceProcessor(model_proto=model))
         for rows in batches:
-            ids = rows.column(rows.schema.names.index(pieces))
-            texts = [None if x is None else lattice.join(x) for x in (ids[k].as_py() for k in range(len(ids)))]
+            ids = (x.as_py() for x in rows.column(rows.schema.names.index(pieces)))
+            # The first piece begins with a space that the text doesn't have.
+            texts = [None if x is None else b"".join(map(spelled.__getitem__, x)).decode(errors="replace")[1:] for x in ids]
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], [*rows.schema.names, column])
 
     return docs.mapInArrow(run, _added(docs, column, T.StringType()))

@@ -44,6 +44,18 @@ def test_sampled_paths_have_their_exact_probability():
         assert drawn.get(path, 0) / 20000 == pytest.approx(w / sum(weight.values()), abs=0.015)
 
 
+def test_words_kept_between_texts_change_nothing(monkeypatch):
+    model = vocabulary("piece_bpe_32k.model")
+    texts = [f"the word{k} and {k * 7919} ünder_{k % 5}  the" for k in range(60)] + [""]
+    keys = np.arange(len(texts))
+    whole, sizes = piece_lattice.PieceLattice(model).sample(texts, keys)
+    # So few words are kept that every call but the first has to start again.
+    monkeypatch.setattr(piece_lattice, "KEPT_WORDS", 15)
+    lattice = piece_lattice.PieceLattice(model)
+    parts = [lattice.sample(texts[k : k + 4], keys[k : k + 4]) for k in range(0, len(texts), 4)]
+    assert np.array_equal(np.concatenate([p for p, _ in parts]), whole) and np.array_equal(np.concatenate([n for _, n in parts]), sizes)
+
+
 def test_wavelet_matrix_answers_like_the_plain_sequence():
     rng = np.random.default_rng(0)
     for values in (rng.integers(0, 49408, 3000), rng.integers(0, 3, 1500), np.zeros(600, int), np.zeros(0, int), np.array([70000, 1])):
