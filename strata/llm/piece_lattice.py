@@ -34,8 +34,8 @@ from pyspark.sql import types as T
 SHARPNESS = 1.0
 #: Texts whose distinct words are filtered together.
 TEXTS_AT_ONCE = 256
-#: Filtered words kept for later texts, about 120 MB; texts with more distinct words are still filtered whole.
-KEPT_WORDS = 200_000
+#: Filtered words kept for later texts, about 90 MB; texts with more distinct words are still filtered whole.
+KEPT_WORDS = 150_000
 SPACE = "▁"
 #: Ways to cut a text into words, the finest first; the first that no piece of the vocabulary crosses is used.
 WORDS = tuple(map(re.compile, (r" *(?:[^\W_²]+|(?:[^\w \n]|[_²])+)|\n| +", r" *[^ \n]+|\n| +", r"(?s).+")))
@@ -245,7 +245,7 @@ def _uniform(seed: np.ndarray, step: int) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _lattice(model: bytes, sharpness: float) -> PieceLattice:
-    """One lattice per Python process, so that later tasks find its words filtered."""
+    """One lattice per Python process, so that later tasks find its tables built."""
     return PieceLattice(model, sharpness)
 
 
@@ -262,18 +262,22 @@ def encode_pieces(docs: DataFrame, model: bytes, key: str = "doc_id", text: str
         from strata.llm import piece_lattice
 
         lattice = piece_lattice._lattice(model, sharpness)
-        for rows in batches:
-            names = rows.schema.names[1:]
-            # Few texts at a time, so that the working arrays stay small.
-            for k in range(0, rows.num_rows, TEXTS_AT_ONCE):
-                part = rows.slice(k, TEXTS_AT_ONCE)
-                seeds, *columns = part.columns
-                texts = columns[names.index(text)].to_pylist()
-                ids, sizes = lattice.sample([t or "" for t in texts], seeds.to_numpy(zero_copy_only=False))
-                offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                missing = pa.array([t is None for t in texts])
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids), mask=missing)
-                yield pa.RecordBatch.from_arrays([*columns, lists], [*names, column])
+        try:
+            for rows in batches:
+                names = rows.schema.names[1:]
+                # Few texts at a time, so that the working arrays stay small.
+                for k in range(0, rows.num_rows, TEXTS_AT_ONCE):
+                    part = rows.slice(k, TEXTS_AT_ONCE)
+                    seeds, *columns = part.columns
+                    texts = columns[names.index(text)].to_pylist()
+                    ids, sizes = lattice.sample([t or "" for t in texts], seeds.to_numpy(zero_copy_only=False))
+                    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                    missing = pa.array([t is None for t in texts])
+                    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids), mask=missing)
+                    yield pa.RecordBatch.from_arrays([*columns, lists], [*names, column])
+        finally:
+            # Spark keeps idle workers, so the words go with the task.
+            lattice._forget()
 
     return seeded.mapInArrow(run, _added(docs, column, T.ArrayType(T.IntegerType())))
 
