@@ -53,8 +53,8 @@ NEAR_RUNS = {
     PARAGRAPH_WORDS - ANCHOR_WORDS: tuple(range(0, PARAGRAPH_WORDS - ANCHOR_WORDS, ANCHOR_WORDS)),
     **{n: (0, n - ANCHOR_WORDS) for n in range(2 * ANCHOR_WORDS, PARAGRAPH_WORDS - ANCHOR_WORDS, ANCHOR_WORDS)},
 }
-#: All whole paragraphs with the anchor.
-PARAGRAPHS = {PARAGRAPH_WORDS: tuple(range(PARAGRAPH_WORDS - ANCHOR_WORDS + 1))}
+#: All whole paragraphs that hold such a longest run.
+PARAGRAPHS = {PARAGRAPH_WORDS: tuple(range(ANCHOR_WORDS + 1))}
 TEXTS_AT_ONCE = 256
 #: Up to so many document keys are broadcast, about 50 MB; beyond, Spark shuffles.
 BROADCAST_DOCS = 1_000_000
@@ -265,29 +265,32 @@ def _verified(docs: DataFrame, met: DataFrame) -> DataFrame:
 
 
 def surroundings(text: str, places: np.ndarray, spans: list[tuple[int, int]], runs_around: dict[int, tuple[int, ...]]) -> tuple[np.ndarray, ...]:
-    """Runs of words around each place: their hash, the place, their length, and whether no span holds the run."""
+    """Runs of words around the places: their hash, first word and length, and whether no span holds the run."""
     words = text.encode().lower().split()
     hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
     keys, at, lengths, free = [], [], [], []
     for length, back in runs_around.items():
         runs = _runs(hashes, length)
-        start = places[:, None] - np.array(back)
-        inside = (start >= 0) & (start < len(runs))
-        place, start = np.broadcast_to(places[:, None], start.shape)[inside], start[inside]
+        # Places near each other have runs in common.
+        start = np.unique(places[:, None] - np.array(back))
+        start = start[(start >= 0) & (start < len(runs))]
         held = np.zeros(len(start), bool)
         for a, b in spans:
             held |= (start >= a) & (start + length <= b)
         keys.append(runs[start].view(np.int64))
-        at.append(place)
+        at.append(start)
         lengths.append(np.full(len(start), length))
         free.append(~held)
     return tuple(map(np.concatenate, (keys, at, lengths, free)))
 
 
-def _surroundings(docs: DataFrame, met: DataFrame, found: DataFrame, runs_around: dict[int, tuple[int, ...]]) -> DataFrame:
-    """Surroundings (key, doc, at, length, free) of places whose key two later documents have, one of them outside the passages found."""
+def _surroundings(docs: DataFrame, met: DataFrame, found: DataFrame, runs_around: dict[int, tuple[int, ...]], reach: int) -> DataFrame:
+    """Surroundings (key, doc, at, length, free) of places whose key two later documents have, one of them outside the passages found.
+
+    A paragraph around a place begins at most ``reach`` words before it.
+    """
     spans = found.groupBy("doc").agg(F.collect_set(F.struct("hash", "start", "stop")).alias("spans"))
-    least, most = F.greatest(F.col("at") - (PARAGRAPH_WORDS - ANCHOR_WORDS), F.lit(0)), F.col("at") + PARAGRAPH_WORDS
+    least, most = F.greatest(F.col("at") - reach, F.lit(0)), F.col("at") + PARAGRAPH_WORDS
     held = F.coalesce(F.exists("spans", lambda s: (s["start"] <= least) & (s["stop"] >= most)), F.lit(False))
     keys = met.join(spans, "doc", "left").groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.min(held).alias("held")).where("a != b and not held")
     per_doc = materialize(met.join(keys, "key", "left_semi").groupBy("doc").agg(F.collect_set("at").alias("places")).join(spans, "doc", "left"), "places")
@@ -315,8 +318,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     found = materialize(_verified(named, met), "found")
     # The first document may have only part of what later ones share, so these also meet by the words around:
     # first by a few runs, and where the first document with such a run has too little, by whole paragraphs.
-    for runs_around in (NEAR_RUNS, PARAGRAPHS):
-        around = materialize(_surroundings(named, met, found, runs_around), "surroundings")
+    for runs_around, reach in ((NEAR_RUNS, PARAGRAPH_WORDS - ANCHOR_WORDS), (PARAGRAPHS, ANCHOR_WORDS)):
+        around = materialize(_surroundings(named, met, found, runs_around, reach), "surroundings")
         again = materialize(_beside_first(around), "met")
         found = materialize(found.unionByName(_verified(named, again.where("free"))).distinct(), "found")
         met = again.where(F.col("length") == max(runs_around))
