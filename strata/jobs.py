@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import profile
 from strata.operators.materialize import scratch_path
-from strata.plans import analytics, checks, ingest, loads, recommendations, reports
+from strata.plans import analytics, checks, ingest, loads, recommendations, reports, trends
 from strata.plans.layers import Layers
 from strata.plans.settings import SNAPSHOT_RUN
 from strata.sources import extracts
@@ -520,3 +520,19 @@ def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten products per customer that they haven't bought, learned from all purchases."""
     w = _layers(spark, source_dir)
     return recommendations.product_recommendations(w.fact_sales, w.dim_customers)
+
+
+def customer_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long customers keep buying, per year of their first order."""
+    return trends.customer_survival(_layers(spark, source_dir).fact_sales, SNAPSHOT_RUN.as_of)
+
+
+def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price periods of each product in the cleaned sales."""
+    return trends.product_price_history(_layers(spark, source_dir).sales)
+
+
+def sales_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each product's monthly sales moved to a lastingly different level."""
+    w = _layers(spark, source_dir)
+    return trends.sales_level_shifts(w.fact_sales, w.dim_products)
