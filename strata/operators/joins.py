@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.keys import match_key
-from strata.operators.materialize import known_rows
+from strata.operators.materialize import known_rows, materialize
 
 # Row limit; a broadcast table is held in memory by every executor.
 BROADCAST_ROWS = 2_000_000
@@ -63,13 +63,15 @@ def flag_matches(left: DataFrame, right: DataFrame, left_key: Column, right_key:
 
     The right side is reduced to its distinct non-NULL keys (partially
     aggregated), so joining it cannot multiply left rows; the join itself is
-    the skew-safe left join.
+    the skew-safe left join.  The keys are stored, so that finding out how many
+    there are doesn't compute the right side twice.
     """
-    keys = (
+    keys = materialize(
         right.select(right_key.alias("_match_key"))
         .where(F.col("_match_key").isNotNull())
         .distinct()
-        .withColumn("_matched", F.lit(True))
+        .withColumn("_matched", F.lit(True)),
+        "match-keys",
     )
     probe = left.withColumn("_probe_key", left_key)
     joined = skew_safe_left_join(probe, keys, "_probe_key", "_match_key", **join_options)

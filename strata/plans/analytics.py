@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import month_start
+from strata.operators.joins import broadcast_if_small
 from strata.operators.materialize import materialize
 from strata.operators.sketches import frequent_items
 
@@ -77,11 +78,11 @@ def product_pairs_in_orders(
         "baskets",
     )
     sizes = baskets.groupBy("order_number").agg(F.count(F.lit(1)).alias("_products"))
-    hot = sizes.where(F.col("_products") > hot_basket_products).select(
-        F.col("order_number").alias("_hot_order"), F.lit(True).alias("_is_hot")
+    hot = materialize(
+        sizes.where(F.col("_products") > hot_basket_products).select(F.col("order_number").alias("_hot_order"), F.lit(True).alias("_is_hot")),
+        "large-orders",
     )
-    # At most rows / hot_basket_products orders can be hot.
-    flagged = baskets.join(F.broadcast(hot), F.col("order_number") == F.col("_hot_order"), "left")
+    flagged = baskets.join(broadcast_if_small(hot), F.col("order_number") == F.col("_hot_order"), "left")
     cold = flagged.where(F.col("_is_hot").isNull())
     big = flagged.where(F.col("_is_hot"))
 
