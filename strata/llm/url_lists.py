@@ -4,7 +4,8 @@ A list is a log of dated entries that add or remove a host or a URL prefix.
 Each pair of an addition and the next removal becomes a validity interval, and
 an as-of join finds, for every capture, the entries active at its fetch time.
 An entry for a host also covers its subdomains; one with a path covers every URL
-below that path.  Schemes, user names, ports and letter case don't matter.
+below that path.  Schemes, user names, ports, letter case and repeated slashes
+don't matter.
 
 Additions of what is active and removals of what isn't change nothing; of
 entries with one date, removals count first.  A capture whose URL or fetch time
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 
 
 def normal_url(url: Column) -> Column:
-    """host/path in lower case, without scheme, user name, port, query or fragment."""
+    """host/path in lower case, without scheme, user name, port, query, fragment or repeated slashes."""
     bare = F.regexp_replace(F.lower(F.trim(url)), r"^(?:[a-z][a-z0-9+.\-]*:)?//", "")
-    bare = F.regexp_replace(bare, r"[?#].*$", "")
+    bare = F.regexp_replace(F.regexp_replace(bare, r"[?#].*$", ""), "//+", "/")
     return F.regexp_replace(F.regexp_replace(bare, r"^[^/@]*@", ""), r"^([^/:]*?)\.?(?::[0-9]*)?(/.*)?$", "$1$2")
 
 
@@ -56,5 +57,5 @@ def apply_lists(captures: DataFrame, entries: DataFrame, url: str = "url", fetch
     active = validity_intervals(entries, **columns)
     covers = (keyed["value"] == active["value"]) & (F.col("valid_from") <= F.col("_at")) & (F.col("valid_to").isNull() | (F.col("_at") < F.col("valid_to")))
     verdicts = keyed.join(active, covers).groupBy("_url", "_at").agg(F.array_sort(F.collect_set("list")).alias("_lists"))
-    same = (normal_url(captures[url]) == F.col("_url")) & (captures[fetched].cast("timestamp") == F.col("_at"))
-    return captures.join(verdicts, same, "left").select(*[captures[c] for c in captures.columns], F.coalesce("_lists", F.array().cast("array<string>")).alias("blocked_by"))
+    same = (normal_url(captures[url]) == verdicts["_url"]) & (captures[fetched].cast("timestamp") == verdicts["_at"])
+    return captures.join(verdicts, same, "left").select(*[captures[c] for c in captures.columns], F.coalesce(verdicts["_lists"], F.array().cast("array<string>")).alias("blocked_by"))

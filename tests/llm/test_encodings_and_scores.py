@@ -167,3 +167,13 @@ def test_quality_of_held_out_documents(spark):
     got = {r.doc_id: r for r in quality.score_quality(docs, labels).collect()}
     assert len(got) == 401 and all((got[i].score >= 0.5) == bool(i % 2) for i in range(200, 400))
     assert {r.score for r in quality.score_quality(docs, labels.limit(0)).collect()} == {0.5}
+
+
+def test_repeated_slashes_and_clashing_columns_change_no_verdict(spark):
+    at = "2024-05-01 00:00:00"
+    rows = [("https://ok.example/a//b/c", at, "own", "own"), ("https://ok.example/a/b", at, "own", "own"), ("https://ok.example/a", at, "own", None)]
+    captures = spark.createDataFrame(rows, "url string, fetched_at string, _url string, _lists string")
+    entries = spark.createDataFrame([("ads", "ok.example/a//b", "add", "2024-01-01")], "list string, value string, action string, dated string")
+    found = url_lists.apply_lists(captures, entries)
+    assert found.columns == [*captures.columns, "blocked_by"]
+    assert {r.url: r.blocked_by for r in found.collect()} == {rows[0][0]: ["ads"], rows[1][0]: ["ads"], rows[2][0]: []}
