@@ -26,11 +26,12 @@ import math
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
@@ -55,11 +56,24 @@ NEAR_RUNS = {
 }
 #: All whole paragraphs that hold such a longest run.
 PARAGRAPHS = {PARAGRAPH_WORDS: tuple(range(ANCHOR_WORDS + 1))}
+#: Texts that a Python worker is handed and works on together; they may be long.
 TEXTS_AT_ONCE = 256
 #: Up to so many document keys are broadcast, about 50 MB; beyond, Spark shuffles.
 BROADCAST_DOCS = 1_000_000
 
 
+@contextmanager
+def _few_texts_at_once(spark: SparkSession) -> Iterator[None]:
+    """Jobs run within it pass TEXTS_AT_ONCE rows at a time between Spark and Python, which bounds the memory of both."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(TEXTS_AT_ONCE))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def bands_for(recall: float = RECALL, similarity: float = SIMILARITY) -> int:
     """Bands of one minimum each that find a pair of the given similarity with this probability."""
     return max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity) - 1e-9))
@@ -297,10 +311,13 @@ def _surroundings(docs: DataFrame, met: DataFrame, found: DataFrame, runs_around
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for doc, mark, text, places, each in zip(rows["doc"], rows["hash"], rows["text"], rows["places"], rows["spans"], strict=True):
+            around = []
+            for mark, text, places, each in zip(rows["hash"], rows["text"], rows["places"], rows["spans"], strict=True):
                 known = [(s["start"], s["stop"]) for s in (each if each is not None else ()) if s["hash"] == mark]
-                key, at, length, free = surroundings(text, np.asarray(places, np.int64), known, runs_around)
-                yield pd.DataFrame({"key": key, "doc": doc, "at": at, "length": length, "free": free})
+                around.append(surroundings(text, np.asarray(places, np.int64), known, runs_around))
+            if around:
+                key, at, length, free = map(np.concatenate, zip(*around, strict=True))
+                yield pd.DataFrame({"key": key, "doc": np.repeat(rows["doc"].to_numpy(), [len(x[0]) for x in around]), "at": at, "length": length, "free": free})
 
     few = docs.join(broadcast_if_small(per_doc.select("doc"), BROADCAST_DOCS), "doc", "left_semi")
     return few.join(per_doc, "doc").select("doc", "hash", "text", "places", "spans").mapInPandas(run, "key long, doc long, at int, length int, free boolean")
@@ -314,15 +331,16 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     named = docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()).select(
         F.col(doc_id).cast("long").alias("doc"), F.xxhash64(text).alias("hash"), F.col(text).alias("text")
     )
-    met = materialize(_beside_first(materialize(_minima(named, bands_for(recall)), "minima")), "met")
-    found = materialize(_verified(named, met), "found")
-    # The first document may have only part of what later ones share, so these also meet by the words around:
-    # first by a few runs, and where the first document with such a run has too little, by whole paragraphs.
-    for runs_around, reach in ((NEAR_RUNS, PARAGRAPH_WORDS - ANCHOR_WORDS), (PARAGRAPHS, ANCHOR_WORDS)):
-        around = materialize(_surroundings(named, met, found, runs_around, reach), "surroundings")
-        again = materialize(_beside_first(around), "met")
-        found = materialize(found.unionByName(_verified(named, again.where("free"))).distinct(), "found")
-        met = again.where(F.col("length") == max(runs_around))
+    with _few_texts_at_once(docs.sparkSession):
+        met = materialize(_beside_first(materialize(_minima(named, bands_for(recall)), "minima")), "met")
+        found = materialize(_verified(named, met), "found")
+        # The first document may have only part of what later ones share, so these also meet by the words around:
+        # first by a few runs, and where the first document with such a run has too little, by whole paragraphs.
+        for runs_around, reach in ((NEAR_RUNS, PARAGRAPH_WORDS - ANCHOR_WORDS), (PARAGRAPHS, ANCHOR_WORDS)):
+            around = materialize(_surroundings(named, met, found, runs_around, reach), "surroundings")
+            again = materialize(_beside_first(around), "met")
+            found = materialize(found.unionByName(_verified(named, again.where("free"))).distinct(), "found")
+            met = again.where(F.col("length") == max(runs_around))
     return found.select(F.col("doc").alias("doc_id"), F.col("hash").alias("text_hash"), "start", "stop", F.col("doc2").alias("first_doc_id"))
 
 
