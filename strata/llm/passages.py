@@ -26,15 +26,15 @@ import math
 import re
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
+from strata.llm.workers import TEXTS_AT_ONCE, few_texts_at_once, return_memory
 from strata.operators.joins import broadcast_if_small
 from strata.operators.materialize import materialize
 
@@ -56,24 +56,10 @@ NEAR_RUNS = {
 }
 #: All whole paragraphs that hold such a longest run.
 PARAGRAPHS = {PARAGRAPH_WORDS: tuple(range(ANCHOR_WORDS + 1))}
-#: Texts that a Python worker is handed and works on together; they may be long.
-TEXTS_AT_ONCE = 256
 #: Up to so many document keys are broadcast, about 50 MB; beyond, Spark shuffles.
 BROADCAST_DOCS = 1_000_000
 
 
-@contextmanager
-def _few_texts_at_once(spark: SparkSession) -> Iterator[None]:
-    """Jobs run within it pass TEXTS_AT_ONCE rows at a time between Spark and Python, which bounds the memory of both."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, str(TEXTS_AT_ONCE))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def bands_for(recall: float = RECALL, similarity: float = SIMILARITY) -> int:
     """Bands of one minimum each that find a pair of the given similarity with this probability."""
     return max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity) - 1e-9))
@@ -141,6 +127,7 @@ def _minima(docs: DataFrame, bands: int) -> DataFrame:
                 part = rows.iloc[k : k + TEXTS_AT_ONCE]
                 key, owner, place = paragraph_minima(list(part["text"]), bands)
                 yield pd.DataFrame({"key": key, "doc": part["doc"].to_numpy()[owner], "at": place})
+        return_memory()
 
     return docs.select("doc", "text").mapInPandas(run, "key long, doc long, at int")
 
@@ -156,6 +143,7 @@ def _stretches(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 words = text.encode().lower().split()
                 out.append([b" ".join(words[s["start"] : s["stop"]]).decode() for s in each])
             yield pd.Series(out)
+        return_memory()
 
     per_doc = materialize(wanted.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "wanted")
     # While few documents are concerned, only their texts are shuffled.
@@ -269,8 +257,10 @@ def _verified(docs: DataFrame, met: DataFrame) -> DataFrame:
     stretches = materialize(_stretches(docs, pairs.select("doc", "start", "stop").unionByName(theirs).distinct()), "stretches")
 
     @F.pandas_udf("array<struct<a:int,b:int>>")
-    def verify(one: pd.Series, other: pd.Series) -> pd.Series:
-        return pd.Series([[{"a": a, "b": b} for a, b in shared_spans(x.split(" "), y.split(" "))] for x, y in zip(one, other, strict=True)])
+    def verify(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for one, other in batches:
+            yield pd.Series([[{"a": a, "b": b} for a, b in shared_spans(x.split(" "), y.split(" "))] for x, y in zip(one, other, strict=True)])
+        return_memory()
 
     second = stretches.select(F.col("doc").alias("doc2"), F.col("start").alias("start2"), F.col("stop").alias("stop2"), F.col("words").alias("words2"))
     compared = pairs.join(stretches, ["doc", "start", "stop"]).join(second, ["doc2", "start2", "stop2"])
@@ -318,6 +308,7 @@ def _surroundings(docs: DataFrame, met: DataFrame, found: DataFrame, runs_around
             if around:
                 key, at, length, free = map(np.concatenate, zip(*around, strict=True))
                 yield pd.DataFrame({"key": key, "doc": np.repeat(rows["doc"].to_numpy(), [len(x[0]) for x in around]), "at": at, "length": length, "free": free})
+        return_memory()
 
     few = docs.join(broadcast_if_small(per_doc.select("doc"), BROADCAST_DOCS), "doc", "left_semi")
     return few.join(per_doc, "doc").select("doc", "hash", "text", "places", "spans").mapInPandas(run, "key long, doc long, at int, length int, free boolean")
@@ -331,7 +322,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     named = docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()).select(
         F.col(doc_id).cast("long").alias("doc"), F.xxhash64(text).alias("hash"), F.col(text).alias("text")
     )
-    with _few_texts_at_once(docs.sparkSession):
+    with few_texts_at_once(docs.sparkSession):
         met = materialize(_beside_first(materialize(_minima(named, bands_for(recall)), "minima")), "met")
         found = materialize(_verified(named, met), "found")
         # The first document may have only part of what later ones share, so these also meet by the words around:
@@ -377,4 +368,6 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     same = (docs[doc_id] == F.col("_doc")) & (F.xxhash64(docs[text]) == F.col("_hash"))
     keys = broadcast_if_small(spans.select("_doc", "_hash"), BROADCAST_DOCS)
     changed = docs.join(keys, same, "left_semi").join(spans, same).withColumn(text, cut(docs[text], F.col("_spans"))).where(F.col(text).rlike(r"[^\t-\r ]")).select(*docs.columns)
+    with few_texts_at_once(docs.sparkSession):
+        changed = materialize(changed, "changed-texts")
     return docs.join(keys, same, "left_anti").unionByName(changed)

@@ -31,9 +31,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.llm.workers import TEXTS_AT_ONCE, return_memory
+
 SHARPNESS = 1.0
-#: Texts whose distinct words are filtered together.
-TEXTS_AT_ONCE = 256
 #: Filtered words kept for later texts, about 90 MB; texts with more distinct words are still filtered whole.
 KEPT_WORDS = 150_000
 SPACE = "▁"
@@ -278,6 +278,7 @@ def encode_pieces(docs: DataFrame, model: bytes, key: str = "doc_id", text: str
         finally:
             # Spark keeps idle workers, so the words go with the task.
             lattice._forget()
+            return_memory()
 
     return seeded.mapInArrow(run, _added(docs, column, T.ArrayType(T.IntegerType())))
 
