@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import decontamination, language_id, passages, piece_lattice, simhash
 from strata.llm.tokenizer_files import vocabulary
+from strata.llm.workers import few_texts_at_once
 from strata.operators.materialize import materialize
 
 #: Documents whose most likely language is less likely than this are rejected, as are those without letters.
@@ -20,13 +21,15 @@ LEAST_LANGUAGE_SCORE = 0.4
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language the network can tell."""
     model = language_id.learn_languages(docs)
-    found = language_id.identify(docs, model, column="_language")
+    with few_texts_at_once(spark):
+        found = materialize(language_id.identify(docs, model, column="_language"), "languages")
     return found.where((F.col("_language.lang") != language_id.UNDETERMINED) & (F.col("_language.score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return simhash.keep_one_of_each(docs)
+    with few_texts_at_once(spark):
+        return simhash.keep_one_of_each(docs)
 
 
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
