@@ -22,7 +22,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +31,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.workers import TEXTS_AT_ONCE, return_memory
+from strata.llm.workers import return_memory
 
 SHARPNESS = 1.0
-#: Filtered words kept for later texts, about 90 MB; texts with more distinct words are still filtered whole.
-KEPT_WORDS = 150_000
+#: Texts whose distinct words are filtered together.
+SAMPLED_AT_ONCE = 64
+#: Filtered words kept for later texts, about 50 MB; texts with more distinct words are still filtered whole.
+KEPT_WORDS = 80_000
 SPACE = "▁"
 #: Ways to cut a text into words, the finest first; the first that no piece of the vocabulary crosses is used.
 WORDS = tuple(map(re.compile, (r" *(?:[^\W_²]+|(?:[^\w \n]|[_²])+)|\n| +", r" *[^ \n]+|\n| +", r"(?s).+")))
@@ -105,12 +107,21 @@ class PieceLattice:
         self.edge_of, self.is_first = _Growing(np.int32), _Growing(np.bool_)
         self.first, self.length = _Growing(np.int32), _Growing(np.int32)
 
+    def _forget_late(self, kept: int) -> None:
+        """Forget all but the ``kept`` words that were met first, most of which are frequent."""
+        if len(self.number) > kept:
+            self.number = dict(islice(self.number.items(), kept))
+            nodes = int(self.first.room[kept])
+            edges = int(self.edge_of.room[nodes])
+            for values, size in ((self.first, kept), (self.length, kept), (self.edge_of, nodes), (self.is_first, nodes), (self.share, edges), (self.source, edges), (self.piece, edges)):
+                values.size = size
+
     def _learn(self, words: dict[str, None]) -> None:
         """Filter the words that aren't known yet."""
         new = [w for w in words if w not in self.number]
         if new and len(self.number) + len(new) > KEPT_WORDS:
-            self._forget()
-            new = list(words)
+            self._forget_late(KEPT_WORDS // 2)
+            new = [w for w in words if w not in self.number]
         if not new:
             return
         share, source, piece, edge_of, first, length = self._filter(new)
@@ -266,8 +277,8 @@ def encode_pieces(docs: DataFrame, model: bytes, key: str = "doc_id", text: str
             for rows in batches:
                 names = rows.schema.names[1:]
                 # Few texts at a time, so that the working arrays stay small.
-                for k in range(0, rows.num_rows, TEXTS_AT_ONCE):
-                    part = rows.slice(k, TEXTS_AT_ONCE)
+                for k in range(0, rows.num_rows, SAMPLED_AT_ONCE):
+                    part = rows.slice(k, SAMPLED_AT_ONCE)
                     seeds, *columns = part.columns
                     texts = columns[names.index(text)].to_pylist()
                     ids, sizes = lattice.sample([t or "" for t in texts], seeds.to_numpy(zero_copy_only=False))
