@@ -44,7 +44,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def piece_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a sampled segmentation of their text."""
-    return piece_lattice.encode_pieces(docs, vocabulary("piece_bpe_32k.model"))
+    with few_texts_at_once(spark):
+        return materialize(piece_lattice.encode_pieces(docs, vocabulary("piece_bpe_32k.model")), "pieces")
 
 
 STAGES = [
