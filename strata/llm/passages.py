@@ -368,6 +368,4 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     same = (docs[doc_id] == F.col("_doc")) & (F.xxhash64(docs[text]) == F.col("_hash"))
     keys = broadcast_if_small(spans.select("_doc", "_hash"), BROADCAST_DOCS)
     changed = docs.join(keys, same, "left_semi").join(spans, same).withColumn(text, cut(docs[text], F.col("_spans"))).where(F.col(text).rlike(r"[^\t-\r ]")).select(*docs.columns)
-    with few_texts_at_once(docs.sparkSession):
-        changed = materialize(changed, "changed-texts")
     return docs.join(keys, same, "left_anti").unionByName(changed)

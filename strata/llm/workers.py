@@ -13,16 +13,23 @@ from pyspark.sql import SparkSession
 TEXTS_AT_ONCE = 256
 
 
+SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def hand_over_few_texts(spark: SparkSession) -> None:
+    """Let the session pass TEXTS_AT_ONCE rows at a time to Python from now on, also in results that are computed later."""
+    spark.conf.set(SETTING, str(TEXTS_AT_ONCE))
+
+
 @contextmanager
 def few_texts_at_once(spark: SparkSession) -> Iterator[None]:
     """Jobs run within it pass TEXTS_AT_ONCE rows at a time between Spark and Python, which bounds the memory of both."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, str(TEXTS_AT_ONCE))
+    before = spark.conf.get(SETTING)
+    hand_over_few_texts(spark)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(SETTING, before)
 
 
 def return_memory() -> None:
