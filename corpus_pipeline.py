@@ -2,6 +2,8 @@
 
 A stage takes (spark, docs, sf_dir), docs being what its predecessor kept, and
 returns the documents it keeps with their columns; the last adds the pieces.
+Stages leave the session set to pass few texts at a time to Python workers, for
+what they return is computed when it is written.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import decontamination, language_id, passages, piece_lattice, simhash
 from strata.llm.tokenizer_files import vocabulary
-from strata.llm.workers import few_texts_at_once
+from strata.llm.workers import hand_over_few_texts
 from strata.operators.materialize import materialize
 
 #: Documents whose most likely language is less likely than this are rejected, as are those without letters.
@@ -21,19 +23,20 @@ LEAST_LANGUAGE_SCORE = 0.4
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language the network can tell."""
     model = language_id.learn_languages(docs)
-    with few_texts_at_once(spark):
-        found = materialize(language_id.identify(docs, model, column="_language"), "languages")
+    hand_over_few_texts(spark)
+    found = language_id.identify(docs, model, column="_language")
     return found.where((F.col("_language.lang") != language_id.UNDETERMINED) & (F.col("_language.score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    with few_texts_at_once(spark):
-        return simhash.keep_one_of_each(docs)
+    hand_over_few_texts(spark)
+    return simhash.keep_one_of_each(docs)
 
 
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has; n_chars follows the text."""
+    hand_over_few_texts(spark)
     return passages.remove_repeated_passages(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -44,8 +47,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def piece_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a sampled segmentation of their text."""
-    with few_texts_at_once(spark):
-        return materialize(piece_lattice.encode_pieces(docs, vocabulary("piece_bpe_32k.model")), "pieces")
+    hand_over_few_texts(spark)
+    return piece_lattice.encode_pieces(docs, vocabulary("piece_bpe_32k.model"))
 
 
 STAGES = [
