@@ -1,10 +1,15 @@
-"""Exact nearest neighbours of binary codes, by incremental multi-index hashing.
+"""Exact nearest neighbours of binary codes, by multi-index hashing.
 
 Vectors become 64-bit codes of their signs.  Every code is filed under each of
-its four 16-bit segments.  A search looks up all segments within radius 0 of its
-own, then 1, and so on: once radius r is done, every code within 4 (r + 1) - 1
-bits has been seen, so a query is answered as soon as its k-th neighbour is that
-close.  Only unanswered queries go on to the next radius.
+its segments of 8 or 16 bits.  Of two codes within b bits, one of the m segments
+differs in at most b / m bits, so a search with a known bound only compares codes
+filed under segments that close to its own.
+
+The bound is the distance of the k-th neighbour in a sample.  Each sample is
+sixteen times the one before, and the last one is the whole table, so a search
+meets about as many codes within its bound in a large table as in a small one.
+Codes and searches are shuffled in blocks of limited size; only the first sample,
+a few thousand codes, is known to every task.
 
 Vectors with one code are one entry, which keeps its k + 1 smallest ids, enough
 for any answer.  Neighbours are ordered by distance and then id, and a vector is
@@ -14,15 +19,26 @@ than k other vectors, all of them are returned.
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.materialize import materialize
+from strata.operators.materialize import known_rows, materialize
 
-SEGMENTS = 4
-SEGMENT_BITS = 64 // SEGMENTS
+CODE_BITS = 64
+#: From this many codes on, segments have 16 bits instead of 8.
+MANY_CODES = 1_000_000
+#: Codes in the first sample, at most about this many.
+FIRST_SAMPLE = 4096
+#: How many times larger each sample is than the one before.
+GROWTH = 16
+#: Filed codes, and searches, that meet in one task at once.
+BLOCK_ROWS = 250_000
+#: Distances computed at once.
+PAIRS_AT_ONCE = 2_000_000
 
 
 def sign_codes(vectors: DataFrame, vector_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -35,13 +51,68 @@ def sign_codes(vectors: DataFrame, vector_id: str = "vec_id", vector: str = "emb
     return vectors.where(usable).select(F.col(vector_id).cast("long").alias("id"), code.alias("code")).distinct()
 
 
-def _segments(code: str):
-    return F.posexplode(F.array(*[F.shiftrightunsigned(code, SEGMENT_BITS * k).bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1)) for k in range(SEGMENTS)]))
-
-
-def _flips(radius: int) -> list[int]:
-    """All ways to change ``radius`` bits of a segment."""
-    return [sum(1 << b for b in bits) for bits in combinations(range(SEGMENT_BITS), radius)]
+def _first_bounds(asked: DataFrame, sample: np.ndarray, k: int) -> DataFrame:
+    """(query, bound): the distance within which the sample has k + 1 codes, or 64."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            queries = rows["query"].to_numpy(np.int64)
+            bounds = np.full(len(queries), CODE_BITS, np.int32)
+            step = max(1, PAIRS_AT_ONCE // max(1, len(sample)))
+            for at in range(0, len(queries) if len(sample) > k else 0, step):
+                distances = np.bitwise_count((queries[at : at + step, None] ^ sample).view(np.uint64))
+                bounds[at : at + step] = np.partition(distances, k, axis=1)[:, k]
+            yield pd.DataFrame({"query": queries, "bound": bounds})
+
+    return asked.mapInPandas(run, "query long, bound int")
+
+
+def _segment(codes: np.ndarray, number: int, width: int) -> np.ndarray:
+    return (codes.view(np.uint64) >> np.uint64(number * width)).astype(np.uint16) & np.uint16((1 << width) - 1)
+
+
+def _matches(width: int):
+    """Compares a block of filed codes with a block of searches."""
+    segments = CODE_BITS // width
+
+    def run(filed: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        queries, bounds = asked["query"].to_numpy(np.int64), asked["bound"].to_numpy(np.int32)
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32))]
+        for number, rows in filed.groupby("segment"):
+            codes = rows["code"].to_numpy(np.int64)
+            values, own = _segment(codes, number, width), _segment(queries, number, width)
+            order = np.argsort(values, kind="stable")
+            codes, values = codes[order], values[order]
+            starts = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
+            for start, end in zip(starts, np.r_[starts[1:], len(values)], strict=True):
+                near = np.flatnonzero(np.bitwise_count(own ^ values[start]) <= bounds // segments)
+                step = max(1, PAIRS_AT_ONCE // max(1, len(near)))
+                for at in range(start, end if len(near) else start, step):
+                    some = codes[at : min(at + step, end)]
+                    distances = np.bitwise_count((some[:, None] ^ queries[near]).view(np.uint64))
+                    row, column = np.nonzero(distances <= bounds[near])
+                    found.append((queries[near[column]], some[row], distances[row, column].astype(np.int32)))
+        return pd.DataFrame(dict(zip(("query", "code", "distance"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
+
+    return run
+
+
+def _nearest(codes: DataFrame, rows: int, asked: DataFrame, searches: int, k: int) -> DataFrame:
+    """(query, code, distance) of the k + 1 nearest codes within each bound and all others as near as the last."""
+    width = 16 if rows >= MANY_CODES else 8
+    segments = CODE_BITS // width
+    blocks, parts = (max(1, -(-n // BLOCK_ROWS)) for n in (rows * segments, searches))
+    values = F.array(*[F.shiftrightunsigned("code", width * k).bitwiseAND(F.lit((1 << width) - 1)) for k in range(segments)])
+    # The code itself is part of the order, so that a frequent segment is spread over several blocks.
+    filed = codes.select("code", F.posexplode(values).alias("segment", "value")).repartitionByRange(blocks, "segment", "value", "code")
+    filed = filed.select("code", "segment", F.spark_partition_id().alias("block")).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    sent = asked.select("query", "bound", F.pmod(F.xxhash64("query"), F.lit(parts)).cast("int").alias("part")).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    )
+    pairs = filed.groupBy("block", "part").cogroup(sent.groupBy("block", "part")).applyInPandas(_matches(width), "query long, code long, distance int")
+    # A pair is found once for each segment that is close enough.
+    nearer = F.rank().over(Window.partitionBy("query").orderBy("distance"))
+    return pairs.distinct().withColumn("nearer", nearer).where(F.col("nearer") <= k + 1).drop("nearer")
 
 
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -51,36 +122,23 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     """
     ranked = codes.withColumn("n", F.row_number().over(Window.partitionBy("code").orderBy("id"))).where(F.col("n") <= k + 1)
     entries = materialize(ranked.groupBy("code").agg(F.array_sort(F.collect_list("id")).alias("ids")), "codes")
-    index = materialize(entries.select("code", F.size("ids").alias("n"), _segments("code").alias("segment", "value")), "index")
-    asked = materialize(queries.select(F.col("code").alias("query")).distinct().withColumn("bound", F.lit(64)), "queries")
-    found, answered = None, []
-    for radius in range(SEGMENT_BITS + 1):
-        probes = asked.select("query", "bound", _segments("query").alias("segment", "own")).select(
-            "query", "bound", "segment", F.explode(F.array(*map(F.lit, _flips(radius)))).alias("flip"), "own"
-        )
-        distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
-        # Codes beyond the k-th neighbour found so far can't be among the answers.
-        near = (probes["segment"] == index["segment"]) & (F.col("own").bitwiseXOR(F.col("flip")) == F.col("value")) & (distance <= F.col("bound"))
-        new = probes.join(index, near).select("query", "code", "n", distance.alias("distance"))
-        seen = (new if found is None else found.join(asked, "query", "left_semi").unionByName(new)).distinct()
-        nearer = Window.partitionBy("query").orderBy("distance").rangeBetween(Window.unboundedPreceding, -1)
-        before = F.coalesce(F.sum("n").over(nearer), F.lit(0))
-        # All codes at the distance of the last neighbour stay, for ties are broken by id.
-        found = materialize(seen.withColumn("before", before).where(F.col("before") <= k).drop("before"), "found")
-        covered = SEGMENTS * (radius + 1) - 1
-        state = found.groupBy("query").agg(F.sum("n").alias("n"), F.max("distance").alias("last"))
-        asked = asked.select("query").join(state, "query", "left")
-        done = (F.coalesce("n", F.lit(0)) > k) & (F.col("last") <= covered) if radius < SEGMENT_BITS else F.lit(True)
-        asked = materialize(asked.select("query", F.when(F.col("n") > k, F.col("last")).otherwise(64).alias("bound"), done.alias("done")), "queries")
-        answered.append(found.join(asked.where("done"), "query", "left_semi"))
-        asked = asked.where(~F.col("done")).select("query", "bound")
-        if asked.isEmpty():
-            break
-    hits = answered[0]
-    for more in answered[1:]:
-        hits = hits.unionByName(more)
+    asked = materialize(queries.select(F.col("code").alias("query")).distinct(), "queries")
+    rows, searches, share = known_rows(entries), known_rows(asked), 1
+    while rows > FIRST_SAMPLE * share:
+        share *= GROWTH
+
+    def sample(share: int) -> DataFrame:
+        return entries.select("code").where(F.pmod(F.xxhash64("code"), F.lit(share)) == 0)
+
+    bounds = _first_bounds(asked, np.array([r.code for r in sample(share).collect()], np.int64), k)
+    while share > GROWTH:
+        share //= GROWTH
+        nearest = _nearest(sample(share), rows // share, bounds, searches, k)
+        last = F.when(F.count(F.lit(1)) > k, F.max("distance")).otherwise(CODE_BITS).alias("bound")
+        bounds = materialize(nearest.groupBy("query").agg(last), "bounds")
+    hits = _nearest(entries.select("code"), rows, bounds, searches, k)
     listed = queries.select(F.col("id").alias("query_id"), F.col("code").alias("query")).join(
         hits.join(entries, "code").select("query", "distance", F.explode("ids").alias("neighbour_id")), "query"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbour_id"))
-    return listed.where("query_id != neighbour_id").withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "neighbour_id", F.col("distance").cast("int").alias("distance"))
+    return listed.where("query_id != neighbour_id").withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "neighbour_id", "distance")

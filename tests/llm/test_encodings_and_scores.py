@@ -112,6 +112,27 @@ def test_nearest_codes_match_a_full_scan(spark):
     assert hamming_search.nearest_codes(few.limit(0), few.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("many", [1_000_000, 100])
+def test_far_neighbours_are_found_in_few_jobs(spark, monkeypatch, many):
+    for name, value in {"FIRST_SAMPLE": 60, "GROWTH": 4, "BLOCK_ROWS": 2500, "PAIRS_AT_ONCE": 1000, "MANY_CODES": many}.items():
+        monkeypatch.setattr(hamming_search, name, value, raising=False)
+    rng = random.Random(7)
+    # Half of the codes share their last 16 bits.
+    signed = [(i, (rng.getrandbits(64) >> 16 << 16 if i % 2 else rng.getrandbits(64)) - (1 << 63)) for i in range(1500)]
+    table = spark.createDataFrame(signed, "id long, code long")
+    spark.sparkContext.setJobGroup(f"far-{many}", "")
+    try:
+        got = hamming_search.nearest_codes(table, table.where("id % 50 = 0"), k=4).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    want = set()
+    for q, a in signed[::50]:
+        others = sorted((((a ^ b) & (1 << 64) - 1).bit_count(), i) for i, b in signed if i != q)
+        want |= {(q, n, i, d) for n, (d, i) in enumerate(others[:4], 1)}
+    assert {tuple(r) for r in got} == want
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"far-{many}")) < 50
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     day = lambda d: dt.datetime(2024, 1, d)
     entries = [("bad", "Evil.example", "add", day(3)), ("bad", "evil.example", "add", day(4)), ("bad", "evil.example", "remove", day(10)), ("ads", "http://ok.example/ads/", "add", day(1)), (None, None, "add", day(1)), ("bad", "x.example", None, day(1))]
