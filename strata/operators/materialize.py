@@ -54,10 +54,19 @@ def materialize(df: DataFrame, purpose: str = "staged") -> DataFrame:
     """Compute ``df`` once, write it below the checkpoint folder and read it back."""
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
-    df.write.parquet(path)
-    staged = spark.read.parquet(path)
-    setattr(staged, ROWS_ATTRIBUTE, None)
-    return staged
+    df.write.parquet(path, compression="zstd")
+    return as_stored(spark.read.parquet(path))
+
+
+def as_stored(df: DataFrame) -> DataFrame:
+    """Mark a DataFrame that only reads Parquet files, so that its rows can be counted from their footers."""
+    setattr(df, ROWS_ATTRIBUTE, None)
+    return df
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` itself if it is materialised, else its materialised rows, for reading them several times."""
+    return df if getattr(df, ROWS_ATTRIBUTE, -1) != -1 else materialize(df)
 
 
 def with_known_rows(df: DataFrame, rows: int) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from strata.functions import match_key
 from strata.functions.measures import AS_WRITTEN, CONSISTENT, repair_sales
-from strata.operators.joins import flag_matches, rows_matching, rows_not_matching
+from strata.operators.joins import flag_matches, is_small, rows_matching, rows_not_matching
+from strata.operators.materialize import stored
 from strata.operators.quality import distinct_values, leading_space_rows, repeated_keys, rows_where
 from strata.sources.contracts import over_text_limit, require_layout, string_columns
 
@@ -204,18 +205,19 @@ def check_product_key_unique(dim_products: DataFrame) -> DataFrame:
 def check_fact_integrity(fact: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Fact rows whose product or customer key reaches no dimension row, with a flag per side.
 
-    Each side is tested against the distinct dimension keys through the
-    skew-safe join, so repeated keys cannot multiply fact rows and a hot
-    customer or NULL keys cannot overload one task.
+    Repeated dimension keys cannot multiply fact rows.  With a large dimension, the
+    fact's distinct keys are tested instead of its rows, which are not shuffled.
     """
-    with_product = flag_matches(fact, dim_products, F.col("product_key"), F.col("product_key")).withColumnRenamed(
-        "_matched", "_has_product"
-    )
-    flagged = flag_matches(with_product, dim_customers, F.col("customer_key"), F.col("customer_key")).select(
-        *fact.columns,
-        F.col("_has_product").isNull().alias("missing_product"),
-        F.col("_matched").isNull().alias("missing_customer"),
-    )
+    sides = {"missing_product": (dim_products, "product_key"), "missing_customer": (dim_customers, "customer_key")}
+    if not all(is_small(dim) for dim, _ in sides.values()):
+        fact = stored(fact)
+    flagged = fact
+    for name, (dim, key) in sides.items():
+        if is_small(dim):
+            flagged = flag_matches(flagged, dim, F.col(key), F.col(key)).withColumn(name, F.col("_matched").isNull()).drop("_matched")
+        else:
+            unmatched = fact.select(key).where(F.col(key).isNotNull()).distinct().join(dim.select(key), key, "left_anti")
+            flagged = flag_matches(flagged, unmatched, F.col(key), F.col(key)).withColumn(name, F.col("_matched").isNotNull() | F.col(key).isNull()).drop("_matched")
     return flagged.where(F.col("missing_product") | F.col("missing_customer"))
 
 

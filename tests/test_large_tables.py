@@ -27,6 +27,16 @@ def steps_before_the_shuffle(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
 
 
+def test_rows_are_not_shuffled_to_find_missing_keys(spark, fact, monkeypatch):
+    monkeypatch.setattr(joins.is_small, "__defaults__", (3,))
+    monkeypatch.setattr(joins.skew_safe_left_join, "__kwdefaults__", {"broadcast_rows": 3, "right_is_small": None})
+    customers, products = spark.range(1, 6).toDF("customer_key"), spark.range(1, 6).toDF("product_key")
+    found = checks.check_fact_integrity(fact, customers, products)
+    got = sorted((r.order_number or "", r.product_key or 0, r.missing_product, r.missing_customer) for r in found.collect())
+    assert got == [("", 1, False, True), ("b", 2, False, True), ("c", 0, True, False), ("c", 9, True, True)]
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_purchases_are_shuffled_once(fact):
     bought = recommendations.purchases(fact)
     assert {tuple(r) for r in bought.collect()} == {(1, 1, 1), (2, 1, 1), (8, 9, 1)}
