@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.materialize import as_stored
+
 POINTER_SCHEMA = T.StructType(
     [
         T.StructField("layer", T.StringType()),
@@ -152,7 +154,7 @@ class TableStore:
         path = self.current_path(layer, table)
         if path is None:
             raise LookupError(f"{layer}.{table} has not been published")
-        return self.spark.read.parquet(path)
+        return as_stored(self.spark.read.parquet(path))
 
     def read_rows(self, name: str, schema: T.StructType | str) -> DataFrame:
         found = read_if_exists(self.spark, os.path.join(self.root, name), schema)
