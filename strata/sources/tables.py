@@ -95,7 +95,7 @@ class TableStore:
         """Write ``df`` as a new version; its rows are counted from the file footers."""
         path = os.path.join(self.root, layer, table, f"{run_id}-{uuid.uuid4().hex[:8]}")
         started = time.monotonic()
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, compression="zstd")
         seconds = time.monotonic() - started
         return Written(layer, table, path, self.spark.read.parquet(path).count(), seconds)
 

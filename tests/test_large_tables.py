@@ -42,3 +42,10 @@ def test_purchases_are_shuffled_once(fact):
     assert {tuple(r) for r in bought.collect()} == {(1, 1, 1), (2, 1, 1), (8, 9, 1)}
     first_plan = bought._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     assert first_plan.count("Exchange") == 1
+
+
+def test_published_tables_are_stored_compactly(spark, tmp_path):
+    written = TableStore(spark, str(tmp_path)).write(spark.range(5), "gold", "numbers", "run")
+    files = list((tmp_path / "gold" / "numbers").rglob("*.parquet"))
+    stored = [pq.ParquetFile(f).metadata for f in files]
+    assert written.rows == 5 and {m.row_group(0).column(0).compression for m in stored if m.num_row_groups} == {"ZSTD"}
