@@ -1,7 +1,8 @@
 """Analytic reports over the gold star schema.
 
-Every report aggregates the fact with partial (map-side) aggregation before any
-shuffle, so hot products or customers cost one row per map task.  Windows only
+Sums are partially aggregated before any shuffle, so hot products or customers
+cost one row per map task.  Reports that count different orders or customers per
+product, customer or month shuffle the lines first: few of these values repeat within a task.  Windows only
 run over already-aggregated rows (months, categories, a product's years).
 """
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import match_key, month_start
-from strata.operators.joins import is_small, skew_safe_left_join
+from strata.operators.joins import NULL_GROUPS, is_small, skew_safe_left_join
 
 
 def _sum_bigint(c: str) -> Column:
@@ -24,6 +25,30 @@ def _sum_or_zero(c: str) -> Column:
     return F.coalesce(_sum_bigint(c), F.lit(0).cast("bigint"))
 
 
+def _with_distinct_counts(rows: DataFrame, group: str, counted: dict[str, str], sums: dict[str, Column]) -> DataFrame:
+    """Per group, how many different values each column of ``counted`` has, and bigint sums.
+
+    Most values are new to their group, so looking for repeats before the shuffle
+    would hold each task's rows in memory.  Each row is shuffled once per counted
+    column; the first of these carries the amounts.
+    """
+    amounts = list(sums)
+    entries = [
+        F.struct(F.lit(k).alias("_kind"), F.col(c).cast("string").alias("_value"), *[(sums[a] if k == 0 else F.lit(None)).cast("bigint").alias(a) for a in amounts])
+        for k, c in enumerate(counted.values())
+    ]
+    # Rows without a value are no repeats of each other and are spread over tasks.
+    spread = F.when(F.col("_value").isNull(), F.pmod(F.xxhash64(*rows.columns), F.lit(NULL_GROUPS))).otherwise(F.lit(0))
+    filed = rows.select("*", F.inline(F.array(*entries)).alias("_kind", "_value", *[f"_sum_{a}" for a in amounts]))
+    filed = filed.where("_kind = 0 or _value is not null").select(group, "_kind", "_value", spread.alias("_spread"), *[f"_sum_{a}" for a in amounts])
+    key = [group, "_kind", "_value", "_spread"]
+    values = filed.repartition(*key).groupBy(*key).agg(*[F.sum(f"_sum_{a}").alias(f"_sum_{a}") for a in amounts])
+    return values.groupBy(group).agg(
+        *[F.count_if((F.col("_kind") == k) & F.col("_value").isNotNull()).alias(name) for k, name in enumerate(counted)],
+        *[F.sum(f"_sum_{a}").alias(a) for a in amounts],
+    )
+
+
 def _with_attrs(rows: DataFrame, dim: DataFrame, key: str, attrs: list[str]) -> DataFrame:
     """Attach dimension attributes to rows by surrogate key (NULL key or miss gives NULL).
 
@@ -75,15 +100,11 @@ def report_customers(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
 
 def report_products(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Units, sales, orders and distinct buyers per product with fact rows."""
-    per_product = (
-        fact.where(F.col("product_key").isNotNull())
-        .groupBy("product_key")
-        .agg(
-            _sum_bigint("quantity").alias("units"),
-            _sum_bigint("sales_amount").alias("total_sales"),
-            F.count_distinct("order_number").alias("orders"),
-            F.count_distinct("customer_key").alias("buyers"),
-        )
+    per_product = _with_distinct_counts(
+        fact.where(F.col("product_key").isNotNull()).select("product_key", "order_number", "customer_key", "quantity", "sales_amount"),
+        "product_key",
+        {"orders": "order_number", "buyers": "customer_key"},
+        {"units": F.col("quantity"), "total_sales": F.col("sales_amount")},
     )
     dim = dim_products.select("product_key", "product_number", "product_name", "category")
     return per_product.join(dim, "product_key", "left").select(
