@@ -70,9 +70,13 @@ def _with_customer_attrs(fact: DataFrame, dim_customers: DataFrame, attrs: list[
 
 
 def report_customers(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Orders, lines, sales, units and first/last order date per customer with fact rows."""
+    """Orders, lines, sales, units and first/last order date per customer with fact rows.
+
+    Lines are shuffled before their orders are told apart, which needs little memory then.
+    """
     per_customer = (
         fact.where(F.col("customer_key").isNotNull())
+        .repartition("customer_key", "order_number")
         .groupBy("customer_key")
         .agg(
             F.count_distinct("order_number").alias("orders"),
@@ -114,17 +118,13 @@ def report_products(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
 
 def report_sales_monthly(fact: DataFrame) -> DataFrame:
     """Sales, units, orders, active customers and lines per calendar month of the order date."""
-    return (
-        fact.where(F.col("order_date").isNotNull())
-        .groupBy(month_start("order_date").alias("month"))
-        .agg(
-            _sum_bigint("sales_amount").alias("total_sales"),
-            _sum_bigint("quantity").alias("total_quantity"),
-            F.count_distinct("order_number").alias("orders"),
-            F.count_distinct("customer_key").alias("customers"),
-            F.count(F.lit(1)).alias("lines"),
-        )
-    )
+    dated = fact.where(F.col("order_date").isNotNull())
+    return _with_distinct_counts(
+        dated.select(month_start("order_date").alias("month"), "order_number", "customer_key", "quantity", "sales_amount"),
+        "month",
+        {"orders": "order_number", "customers": "customer_key"},
+        {"total_sales": F.col("sales_amount"), "total_quantity": F.col("quantity"), "lines": F.lit(1)},
+    ).select("month", "total_sales", "total_quantity", "orders", "customers", "lines")
 
 
 def sales_by_category_year(fact: DataFrame, dim_products: DataFrame) -> DataFrame:

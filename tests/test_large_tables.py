@@ -27,6 +27,15 @@ def steps_before_the_shuffle(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
 
 
+def test_reports_tell_orders_apart_after_the_shuffle(spark, fact):
+    products = spark.createDataFrame([(1, "n1", "one", "x"), (2, "n2", "two", "x")], "product_key long, product_number string, product_name string, category string")
+    by_product = reports.report_products(fact, products)
+    assert {r.product_key: (r.units, r.total_sales, r.orders, r.buyers) for r in by_product.collect()} == {1: (5, 17, 2, 2), 2: (None, None, 1, 0), 9: (1, 4, 1, 1)}
+    monthly = reports.report_sales_monthly(fact)
+    assert [tuple(r) for r in monthly.collect()] == [(dt.date(2024, 1, 1), 25, 7, 3, 4, 8)]
+    assert "Aggregate" not in steps_before_the_shuffle(monthly)
+
+
 def test_rows_are_not_shuffled_to_find_missing_keys(spark, fact, monkeypatch):
     monkeypatch.setattr(joins.is_small, "__defaults__", (3,))
     monkeypatch.setattr(joins.skew_safe_left_join, "__kwdefaults__", {"broadcast_rows": 3, "right_is_small": None})
