@@ -115,10 +115,10 @@ def check_order_number_spaces(bronze_sales: DataFrame) -> DataFrame:
 def check_repeated_sales_lines(bronze_sales: DataFrame) -> DataFrame:
     """Raw lines that occur more than once with every value equal, with the number of copies.
 
-    Grouping on all nine columns is partially aggregated map-side, so a line sent
-    many times costs one row per map task before the shuffle.
+    Most lines occur once, so counting them before the shuffle would only hold each
+    task's lines in memory.  They are shuffled first and counted in small partitions.
     """
-    counted = bronze_sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    counted = bronze_sales.repartition(*SALES_COLUMNS).groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1)
 
 

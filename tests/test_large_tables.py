@@ -27,6 +27,13 @@ def steps_before_the_shuffle(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
 
 
+def test_lines_are_counted_after_the_shuffle(spark, fact):
+    raw = spark.createDataFrame([("a", "p", 1, 1, 1, 1, 1, 1, None)] * 3 + [("b", "p", 1, 1, 1, 1, 1, 1, 1)], "sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt int, sls_ship_dt int, sls_due_dt int, sls_sales int, sls_quantity int, sls_price int")
+    repeated = checks.check_repeated_sales_lines(raw)
+    assert [(r.sls_ord_num, r.copies) for r in repeated.collect()] == [("a", 3)]
+    assert "Aggregate" not in steps_before_the_shuffle(repeated)
+
+
 def test_reports_tell_orders_apart_after_the_shuffle(spark, fact):
     products = spark.createDataFrame([(1, "n1", "one", "x"), (2, "n2", "two", "x")], "product_key long, product_number string, product_name string, category string")
     by_product = reports.report_products(fact, products)
