@@ -20,9 +20,10 @@ Null texts have null pieces.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -102,7 +103,8 @@ class PieceLattice:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[str, int] = {}
+        # Looking up a word that isn't known gives it the next number.
+        self.number: dict[str, int] = defaultdict(count().__next__)
         self.share, self.source, self.piece = _Growing(np.float64), _Growing(np.int32), _Growing(np.int32)
         self.edge_of, self.is_first = _Growing(np.int32), _Growing(np.bool_)
         self.first, self.length = _Growing(np.int32), _Growing(np.int32)
@@ -110,25 +112,21 @@ class PieceLattice:
     def _forget_late(self, kept: int) -> None:
         """Forget all but the ``kept`` words that were met first, most of which are frequent."""
         if len(self.number) > kept:
-            self.number = dict(islice(self.number.items(), kept))
+            self.number = defaultdict(count(kept).__next__, islice(self.number.items(), kept))
             nodes = int(self.first.room[kept])
             edges = int(self.edge_of.room[nodes])
             for values, size in ((self.first, kept), (self.length, kept), (self.edge_of, nodes), (self.is_first, nodes), (self.share, edges), (self.source, edges), (self.piece, edges)):
                 values.size = size
 
-    def _learn(self, words: dict[str, None]) -> None:
-        """Filter the words that aren't known yet."""
-        new = [w for w in words if w not in self.number]
-        if new and len(self.number) + len(new) > KEPT_WORDS:
-            self._forget_late(KEPT_WORDS // 2)
-            new = [w for w in words if w not in self.number]
+    def _learn(self) -> None:
+        """Filter the words that have a number, but no lattice yet."""
+        new = list(islice(reversed(self.number), len(self.number) - self.first.size))[::-1]
         if not new:
             return
         share, source, piece, edge_of, first, length = self._filter(new)
         nodes, edges = self.edge_of.size, self.share.size
         is_first = np.zeros(len(edge_of), np.bool_)
         is_first[first] = True
-        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
         for kept, values in (
             (self.share, share),
             (self.source, source + nodes),
@@ -199,8 +197,10 @@ class PieceLattice:
         """Pieces of all texts in a row, and how many each text has."""
         words = [self.word.findall(" " + t) for t in texts]
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        self._learn(dict.fromkeys(chain.from_iterable(words)))
+        if len(self.number) > KEPT_WORDS:
+            self._forget_late(KEPT_WORDS // 2)
         kind = np.fromiter(map(self.number.__getitem__, chain.from_iterable(words)), np.int64, int(sizes.sum()))
+        self._learn()
         if not len(kind):
             return np.zeros(0, np.int32), sizes
         kept = (self.share, self.source, self.piece, self.edge_of, self.first, self.length, self.is_first)
@@ -294,15 +294,22 @@ def encode_pieces(docs: DataFrame, model: bytes, key: str = "doc_id", text: str
     return seeded.mapInArrow(run, _added(docs, column, T.ArrayType(T.IntegerType())))
 
 
+def spelled_texts(lists: pa.ListArray, spelled: list[bytes]) -> list[str | None]:
+    """The text of each list of pieces; spelled has what each piece stands for."""
+    # Numbers leave Arrow one list at a time, not one by one.
+    ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+    each = zip(lists.is_valid().to_pylist(), ends, ends[1:], strict=False)
+    # The first piece begins with a space that the text doesn't have.
+    return [b"".join(map(spelled.__getitem__, ids[a:b].tolist())).decode(errors="replace")[1:] if valid else None for valid, a, b in each]
+
+
 def decode_pieces(docs: DataFrame, model: bytes, pieces: str = "pieces", column: str = "decoded") -> DataFrame:
     """The documents with the text that their pieces spell."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = pieces_as_bytes(sentencepiece.SentencePieceProcessor(model_proto=model))
         for rows in batches:
-            ids = (x.as_py() for x in rows.column(rows.schema.names.index(pieces)))
-            # The first piece begins with a space that the text doesn't have.
-            texts = [None if x is None else b"".join(map(spelled.__getitem__, x)).decode(errors="replace")[1:] for x in ids]
+            texts = spelled_texts(rows.column(rows.schema.names.index(pieces)), spelled)
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], [*rows.schema.names, column])
 
     return docs.mapInArrow(run, _added(docs, column, T.StringType()))

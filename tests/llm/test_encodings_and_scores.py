@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +58,21 @@ def test_words_kept_between_texts_change_nothing(monkeypatch):
     assert np.array_equal(np.concatenate([p for p, _ in parts]), whole) and np.array_equal(np.concatenate([n for _, n in parts]), sizes)
 
 
+def test_pieces_are_spelled_without_a_python_object_for_each():
+    spelled = [b" a", b"b", "é".encode()]
+    lists = pa.array([[0, 1], None, [], [2], [0, 2] * 200_000], pa.list_(pa.int32()))
+    assert piece_lattice.spelled_texts(lists.slice(0, 4), spelled) == ["ab", None, "", ""]
+    assert piece_lattice.spelled_texts(lists.slice(1, 2), spelled) == [None, ""]
+
+    def seconds(f):
+        start = time.process_time()
+        f()
+        return time.process_time() - start
+
+    # Arrow makes an object of its own for each number of a list that it turns into Python's.
+    assert min(seconds(lambda: piece_lattice.spelled_texts(lists, spelled)) for _ in range(3)) < min(seconds(lambda: [x.as_py() for x in lists]) for _ in range(3))
+
+
 def test_wavelet_matrix_answers_like_the_plain_sequence():
     rng = np.random.default_rng(0)
     for values in (rng.integers(0, 49408, 3000), rng.integers(0, 3, 1500), np.zeros(600, int), np.zeros(0, int), np.array([70000, 1])):
