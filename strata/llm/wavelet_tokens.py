@@ -16,9 +16,10 @@ from __future__ import annotations
 import re
 import struct
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress, count, islice
 
 import numpy as np
 import pandas as pd
@@ -49,7 +50,8 @@ class WaveletMatrix:
             ones = (values & values.dtype.type(1 << (depth - 1 - k))) != 0
             packed = np.packbits(ones)
             planes[k, : len(packed)] = packed
-            values = np.concatenate([values[~ones], values[ones]])
+            # Taking places is several times faster than a mask where digits change often.
+            values = np.concatenate([values.take(np.flatnonzero(~ones)), values.take(np.flatnonzero(ones))])
         counts = np.bitwise_count(planes.view(np.uint64)).reshape(depth, -1, BLOCK_BITS // 64).sum(axis=2, dtype=np.uint32)
         ranks = np.zeros((depth, counts.shape[1] + 1), np.uint32)
         np.cumsum(counts, axis=1, out=ranks[:, 1:])
@@ -123,8 +125,8 @@ class WaveletMatrix:
         for k in range(self.depth - 1, -1, -1):
             ones = np.unpackbits(self.planes[k], count=self.length).view(bool)
             before = np.empty_like(found)
-            before[~ones] = found[: self.zeros[k]]
-            before[ones] = found[self.zeros[k] :] | found.dtype.type(1 << (self.depth - 1 - k))
+            before[np.flatnonzero(~ones)] = found[: self.zeros[k]]
+            before[np.flatnonzero(ones)] = found[self.zeros[k] :] | found.dtype.type(1 << (self.depth - 1 - k))
             found = before
         return found
 
@@ -135,9 +137,10 @@ class WordTokenizer:
     Each distinct word passes through the tokenizer once and is then looked up.
     """
 
-    #: Distinct words kept between calls; texts that hold more in one call are still learnt whole.
+    #: Distinct words beyond which only the most frequent half is kept for the next call; texts that hold more in one call are still learnt whole.
     KEPT_WORDS = 400_000
-    STOP = re.compile(r"(?<=[^\W\d_])([.,;:!?])(?=[ \n]|$)")
+    #: A stop behind a letter, at the end of a word.
+    STOP = re.compile(r"[.,;:!?](?<=[^\W\d_].)(?=[ \n]|$)")
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -146,11 +149,28 @@ class WordTokenizer:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
         self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
-        self.number: dict[str, int] = {}
-        self.ids, self.begin, self.length = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def _learn(self, words: list[str]) -> None:
-        plain, other = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
+        # Looking up a word that isn't known gives it the next number.
+        self.number: dict[str, int] = defaultdict(count().__next__)
+        self.ids, self.begin, self.length, self.uses = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _forget_rare(self) -> None:
+        """Keep the words used most, half of those there is room for at most."""
+        half = self.KEPT_WORDS // 2
+        frequent = self.uses > -np.partition(-self.uses, half)[half]
+        kept = list(compress(self.number, frequent))
+        self.number = defaultdict(count(len(kept)).__next__, zip(kept, range(len(kept)), strict=True))
+        begin, self.length, self.uses = self.begin[frequent], self.length[frequent], self.uses[frequent]
+        ends = np.cumsum(self.length)
+        self.ids = self.ids[np.repeat(begin - (ends - self.length), self.length) + np.arange(int(self.length.sum()))]
+        self.begin = ends - self.length
+
+    def _learn(self) -> None:
+        """Encode the words that have a number, but no ids yet."""
+        words = list(islice(reversed(self.number), len(self.number) - len(self.begin)))[::-1]
+        if not words:
+            return
+        letters = np.fromiter(map(str.isalpha, words), np.bool_, len(words))
+        plain, other = list(compress(words, letters)), list(compress(words, ~letters))
         ids, lengths = [], []
         for k in range(0, len(plain), 1000):
             # A word of letters only is one unit, whose last token is marked.
@@ -168,31 +188,30 @@ class WordTokenizer:
         ids.append(np.fromiter(chain.from_iterable(each), np.uint32))
         lengths.append(np.fromiter(map(len, each), np.int64))
         length = np.concatenate(lengths)
-        self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(length) - length])
-        self.length = np.concatenate([self.length, length])
+        # Back from plain and other words to the order of their numbers.
+        order = np.argsort(np.argsort(~letters, kind="stable"))
+        begin = (len(self.ids) + np.cumsum(length) - length)[order]
         self.ids = np.concatenate([self.ids, *ids])
-        first = len(self.number)
-        self.number.update(zip(chain(plain, other), range(first, first + len(words)), strict=True))
+        self.length = np.concatenate([self.length, length[order]])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
+        self.begin = np.concatenate([self.begin, begin])
 
     def _words(self, text: str) -> list[str]:
         if any(s in text for s in self.special):
             return text.replace("\n", " ").split(" ")
         # The capital sigma has two small forms; the tokenizer always takes this one.
         plain = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return self.STOP.sub(r" \1", plain).replace("\n", " ").split(" ")
+        return self.STOP.sub(r" \g<0>", plain).replace("\n", " ").split(" ")
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each text followed by END_ID, and how many each has."""
+        if len(self.number) > self.KEPT_WORDS:
+            self._forget_rare()
         words = [self._words(t) for t in texts]
-        distinct = dict.fromkeys(chain.from_iterable(words))
-        new = [w for w in distinct if w not in self.number]
-        if new and len(self.number) + len(new) > self.KEPT_WORDS:
-            self.number, self.ids, self.begin, self.length = {}, self.ids[:0], self.begin[:0], self.length[:0]
-            new = list(distinct)
-        if new:
-            self._learn(new)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         kind = np.fromiter(map(self.number.__getitem__, chain.from_iterable(words)), np.int64, int(sizes.sum()))
+        self._learn()
+        self.uses += np.bincount(kind, minlength=len(self.uses))
         length = self.length[kind]
         ends = np.cumsum(length)
         # Every text has one word at least, if only an empty one.

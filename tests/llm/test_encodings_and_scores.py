@@ -112,6 +112,27 @@ def test_texts_may_hold_more_words_than_are_kept(monkeypatch):
     assert len(tokenizer.number) == 2
 
 
+def test_frequent_words_stay_known_when_there_are_too_many(monkeypatch):
+    monkeypatch.setattr(wavelet_tokens.WordTokenizer, "KEPT_WORDS", 4)
+    words = wavelet_tokens.WordTokenizer(vocabulary("word_bpe_49k.json").decode())
+    plain, asked = words.tokenizer, []
+
+    class Recorded:
+        def encode(self, text, **options):
+            asked.extend(text.split(" "))
+            return plain.encode(text, **options)
+
+        def encode_batch(self, texts, **options):
+            asked.extend(texts)
+            return plain.encode_batch(texts, **options)
+
+    words.tokenizer = Recorded()
+    for k in range(97, 117):
+        ids, sizes = words.encode([f"often often rare{chr(k)} {k}"])
+        assert ids.tolist() == [*plain.encode(f"often often rare{chr(k)} {k}", add_special_tokens=False).ids, 1] and sizes.tolist() == [len(ids)]
+    assert asked.count("often") == 1 and len(words.number) < 8
+
+
 def test_nearest_codes_match_a_full_scan(spark):
     rng = random.Random(6)
     codes = [rng.getrandbits(64) for _ in range(300)]
