@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from strata.llm.components import connected_components
 from strata.llm.workers import TEXTS_AT_ONCE, few_texts_at_once, return_memory
 from strata.operators.joins import broadcast_if_small
-from strata.operators.materialize import materialize
+from strata.operators.materialize import materialize, release, shuffles_removed_early
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -133,7 +133,7 @@ def _minima(docs: DataFrame, bands: int) -> DataFrame:
 
 
 def _stretches(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The words that ``wanted`` (doc, start, stop) names, as one string each, with the hash of their text."""
+    """The words that ``wanted`` (doc, start, stop) names, as one string each, with the hash of their text; materialised."""
 
     @F.pandas_udf("array<string>")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -150,7 +150,9 @@ def _stretches(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     few = docs.join(broadcast_if_small(per_doc.select("doc"), BROADCAST_DOCS), "doc", "left_semi")
     joined = few.join(per_doc, "doc").select("doc", "hash", F.explode(F.arrays_zip("spans", cut("text", "spans").alias("words"))).alias("x"))
     # Equal rows of the input give each stretch again.
-    return joined.select("doc", "hash", "x.spans.start", "x.spans.stop", "x.words").dropDuplicates(["doc", "hash", "start", "stop"])
+    stretches = materialize(joined.select("doc", "hash", "x.spans.start", "x.spans.stop", "x.words").dropDuplicates(["doc", "hash", "start", "stop"]), "stretches")
+    release(per_doc)
+    return stretches
 
 
 def _equal_runs(one: np.ndarray, other: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -239,22 +241,29 @@ def shared_spans(one: list[str], other: list[str], least: int = PARAGRAPH_WORDS,
 
 
 def _beside_first(places: DataFrame) -> DataFrame:
-    """Places (key, doc, at, ...) of keys that an earlier document has, with the smallest such id and its first and last place."""
+    """Places (key, doc, at, ...) of keys that an earlier document has, with the smallest such id and its first and last place; materialised.
+
+    The places given are released.
+    """
     keys = places.groupBy("key").agg(F.min("doc").alias("doc2"), F.max("doc").alias("last")).where("doc2 != last").drop("last")
     # Stored apart from the join, so that Spark can split the places of a frequent key.
-    shared = materialize(places.join(materialize(keys, "shared-keys"), "key"), "shared-places")
+    keys = materialize(keys, "shared-keys")
+    shared = materialize(places.join(keys, "key"), "shared-places")
+    release(places, keys)
     first = materialize(shared.where("doc = doc2").groupBy("key").agg(F.min("at").alias("at2"), F.max("at").alias("to2")), "first-places")
-    return shared.where("doc != doc2").join(first, "key")
+    met = materialize(shared.where("doc != doc2").join(first, "key"), "met")
+    release(shared, first)
+    return met
 
 
 def _verified(docs: DataFrame, met: DataFrame) -> DataFrame:
-    """The passages that documents share with those they met: doc, hash, start, stop, doc2."""
+    """The passages that documents share with those they met: doc, hash, start, stop, doc2; materialised."""
     begin, end = lambda at: F.greatest(F.min(at) - MARGIN, F.lit(0)), lambda at: F.max(at) + ANCHOR_WORDS + MARGIN
     # All that two documents may share lies between their first and last collisions.
     pairs = met.groupBy("doc", "doc2").agg(begin("at").alias("start"), end("at").alias("stop"), begin("at2").alias("start2"), end("to2").alias("stop2"))
     pairs = materialize(pairs, "pairs")
     theirs = pairs.select(F.col("doc2").alias("doc"), F.col("start2").alias("start"), F.col("stop2").alias("stop"))
-    stretches = materialize(_stretches(docs, pairs.select("doc", "start", "stop").unionByName(theirs).distinct()), "stretches")
+    stretches = _stretches(docs, pairs.select("doc", "start", "stop").unionByName(theirs).distinct())
 
     @F.pandas_udf("array<struct<a:int,b:int>>")
     def verify(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -265,7 +274,9 @@ def _verified(docs: DataFrame, met: DataFrame) -> DataFrame:
     second = stretches.select(F.col("doc").alias("doc2"), F.col("start").alias("start2"), F.col("stop").alias("stop2"), F.col("words").alias("words2"))
     compared = pairs.join(stretches, ["doc", "start", "stop"]).join(second, ["doc2", "start2", "stop2"])
     found = compared.select("doc", "hash", "doc2", "start", F.explode(verify("words", "words2")).alias("s"))
-    return found.select("doc", "hash", (F.col("start") + F.col("s.a")).alias("start"), (F.col("start") + F.col("s.b")).alias("stop"), "doc2")
+    found = materialize(found.select("doc", "hash", (F.col("start") + F.col("s.a")).alias("start"), (F.col("start") + F.col("s.b")).alias("stop"), "doc2"), "found")
+    release(pairs, stretches)
+    return found
 
 
 def surroundings(text: str, places: np.ndarray, spans: list[tuple[int, int]], runs_around: dict[int, tuple[int, ...]]) -> tuple[np.ndarray, ...]:
@@ -289,7 +300,7 @@ def surroundings(text: str, places: np.ndarray, spans: list[tuple[int, int]], ru
 
 
 def _surroundings(docs: DataFrame, met: DataFrame, found: DataFrame, runs_around: dict[int, tuple[int, ...]], reach: int) -> DataFrame:
-    """Surroundings (key, doc, at, length, free) of places whose key two later documents have, one of them outside the passages found.
+    """Surroundings (key, doc, at, length, free) of places whose key two later documents have, one of them outside the passages found; materialised.
 
     A paragraph around a place begins at most ``reach`` words before it.
     """
@@ -311,7 +322,10 @@ def _surroundings(docs: DataFrame, met: DataFrame, found: DataFrame, runs_around
         return_memory()
 
     few = docs.join(broadcast_if_small(per_doc.select("doc"), BROADCAST_DOCS), "doc", "left_semi")
-    return few.join(per_doc, "doc").select("doc", "hash", "text", "places", "spans").mapInPandas(run, "key long, doc long, at int, length int, free boolean")
+    around = few.join(per_doc, "doc").select("doc", "hash", "text", "places", "spans").mapInPandas(run, "key long, doc long, at int, length int, free boolean")
+    around = materialize(around, "surroundings")
+    release(per_doc)
+    return around
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", recall: float = RECALL) -> DataFrame:
@@ -322,23 +336,28 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     named = docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()).select(
         F.col(doc_id).cast("long").alias("doc"), F.xxhash64(text).alias("hash"), F.col(text).alias("text")
     )
-    with few_texts_at_once(docs.sparkSession):
-        met = materialize(_beside_first(materialize(_minima(named, bands_for(recall)), "minima")), "met")
-        found = materialize(_verified(named, met), "found")
+    with few_texts_at_once(docs.sparkSession), shuffles_removed_early(docs.sparkSession):
+        met = again = _beside_first(materialize(_minima(named, bands_for(recall)), "minima"))
+        found = _verified(named, met)
         # The first document may have only part of what later ones share, so these also meet by the words around:
         # first by a few runs, and where the first document with such a run has too little, by whole paragraphs.
         for runs_around, reach in ((NEAR_RUNS, PARAGRAPH_WORDS - ANCHOR_WORDS), (PARAGRAPHS, ANCHOR_WORDS)):
-            around = materialize(_surroundings(named, met, found, runs_around, reach), "surroundings")
-            again = materialize(_beside_first(around), "met")
-            found = materialize(found.unionByName(_verified(named, again.where("free"))).distinct(), "found")
+            around = _surroundings(named, met, found, runs_around, reach)
+            release(again)
+            again = _beside_first(around)
+            before, more = found, _verified(named, again.where("free"))
+            found = materialize(before.unionByName(more).distinct(), "found")
+            release(before, more)
             met = again.where(F.col("length") == max(runs_around))
+        release(again)
     return found.select(F.col("doc").alias("doc_id"), F.col("hash").alias("text_hash"), "start", "stop", F.col("doc2").alias("first_doc_id"))
 
 
 def passage_groups(docs: DataFrame, **options) -> DataFrame:
     """Repeated passages with the group of documents, by its smallest id, that such passages connect."""
     found = materialize(repeated_passages(docs, **options), "passages")
-    groups = connected_components(found.select("doc_id", "first_doc_id"), "doc_id", "first_doc_id")
+    with shuffles_removed_early(docs.sparkSession):
+        groups = connected_components(found.select("doc_id", "first_doc_id"), "doc_id", "first_doc_id")
     return found.join(groups, found["doc_id"] == groups["node"]).select(
         "doc_id", "first_doc_id", F.col("component").alias("group_id"), "text_hash", F.col("start").alias("start_word"), (F.col("stop") - F.col("start")).alias("n_words")
     )

@@ -13,10 +13,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_ATTRIBUTE = "strata_rows"
+PATH_ATTRIBUTE = "strata_path"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -55,7 +59,30 @@ def materialize(df: DataFrame, purpose: str = "staged") -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
     df.write.parquet(path, compression="zstd")
-    return as_stored(spark.read.parquet(path))
+    written = as_stored(spark.read.parquet(path))
+    setattr(written, PATH_ATTRIBUTE, path)
+    return written
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``materialize`` returned and that nothing will read again."""
+    for df in tables:
+        spark, path = df.sparkSession, getattr(df, PATH_ATTRIBUTE)
+        # Remote clients can't reach the files; these stay until the folder is cleaned.
+        if hasattr(spark, "_jvm"):
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def shuffles_removed_early(spark: SparkSession) -> Iterator[None]:
+    """Jobs run within it give back the disk of their shuffles as they end, not when the driver next collects its garbage."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def as_stored(df: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import pytest
 import xxhash
 
 from strata.llm import decontamination, language_id, passages, simhash
+from strata.operators.materialize import checkpoint_dir
 
 SCHEMA = "doc_id long, text string, lang string, words string"
 
@@ -155,6 +157,17 @@ def test_every_copy_within_a_document_goes(spark):
     assert {(r.doc_id, r.start, r.stop, r.first_doc_id) for r in found} == {(100 + k, at, at + 60, k) for k in range(20) for at in (0, 360, 620)}
 
 
+def test_only_the_passages_stay_on_disk(spark):
+    rng = random.Random(18)
+    passage = prose(rng, 60, 10**6)
+    docs = documents(spark, [(k, f"{prose(rng, 70, 10**6)} {passage} {prose(rng, 70, 10**6)}") for k in range(6)])
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    found = passages.repeated_passages(docs)
+    assert [x.name.split("-")[0] for x in set(folder.iterdir()) - before] == ["found"]
+    assert {(r.doc_id, r.start, r.stop) for r in found.collect()} == {(k, 70, 130) for k in range(1, 6)}
+
+
 def test_a_passage_is_found_though_an_earlier_document_quotes_part_of_it(spark):
     rng = random.Random(16)
     rows, fresh = [], lambda n: prose(rng, n, 10**6)
