@@ -13,7 +13,6 @@ rows without an id come first.  An end id follows the tokens of each document.
 
 from __future__ import annotations
 
-import re
 import struct
 import unicodedata
 from collections import defaultdict
@@ -23,6 +22,8 @@ from itertools import chain, compress, count, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ END_ID = 1
 #: Tokens after which a shard is closed; a longer document still stays in one shard.
 SHARD_TOKENS = 1 << 21
 BLOCK_BITS = 512
+WHITE = " \t\n\v\f\r"
+#: Each byte's kind: white space, a letter, another ASCII character, or a part of a longer character.
+KINDS = bytes(3 if i > 127 else 0 if chr(i) in WHITE else 1 if chr(i).isalpha() else 2 for i in range(256))
+#: Which characters of two bytes are letters.
+LETTERS = np.array([chr(i).isalpha() for i in range(1 << 11)])
 
 
 class WaveletMatrix:
@@ -132,20 +138,21 @@ class WaveletMatrix:
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer that drops white space and never joins words.
+    """Encodes texts with a tokenizer that drops white space, ignores case and never joins words.
 
     Each distinct word passes through the tokenizer once and is then looked up.
     """
 
     #: Distinct words beyond which only the most frequent half is kept for the next call; texts that hold more in one call are still learnt whole.
     KEPT_WORDS = 400_000
-    #: A stop behind a letter, at the end of a word.
-    STOP = re.compile(r"[.,;:!?](?<=[^\W\d_].)(?=[ \n]|$)")
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
+        from tokenizers.normalizers import Sequence
 
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.normalizing = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        # It gets only words of small ASCII letters, which have one form.
+        self.tokenizer.normalizer = Sequence([])
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
         self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
@@ -169,52 +176,83 @@ class WordTokenizer:
         words = list(islice(reversed(self.number), len(self.number) - len(self.begin)))[::-1]
         if not words:
             return
-        letters = np.fromiter(map(str.isalpha, words), np.bool_, len(words))
-        plain, other = list(compress(words, letters)), list(compress(words, ~letters))
+        # Small ASCII letters, other letters, and the rest.
+        kind = np.fromiter((2 if not w.isalpha() else 0 if w.isascii() and w.islower() else 1 for w in words), np.int8, len(words))
         ids, lengths = [], []
-        for k in range(0, len(plain), 1000):
-            # A word of letters only is one unit, whose last token is marked.
-            some = plain[k : k + 1000]
-            found = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, np.uint32)
-            ends = np.flatnonzero(self.ends_word[found])
-            if len(ends) == len(some):
-                ids.append(found)
-                lengths.append(np.diff(ends, prepend=-1))
-            else:  # a letter came apart into a letter and a mark
-                each = [e.ids for e in self.tokenizer.encode_batch(some, add_special_tokens=False)]
-                ids.append(np.fromiter(chain.from_iterable(each), np.uint32))
-                lengths.append(np.fromiter(map(len, each), np.int64))
-        each = [e.ids for e in self.tokenizer.encode_batch(other, add_special_tokens=False)]
+        for k, tokenizer in enumerate([self.tokenizer, self.normalizing]):
+            plain = list(compress(words, kind == k))
+            for at in range(0, len(plain), 1000):
+                # A word of letters only is one unit, whose last token is marked.
+                some = plain[at : at + 1000]
+                found = np.array(tokenizer.encode(" ".join(some), add_special_tokens=False).ids, np.uint32)
+                ends = np.flatnonzero(self.ends_word[found])
+                if len(ends) == len(some):
+                    ids.append(found)
+                    lengths.append(np.diff(ends, prepend=-1))
+                else:  # a letter came apart into a letter and a mark
+                    each = [e.ids for e in tokenizer.encode_batch(some, add_special_tokens=False)]
+                    ids.append(np.fromiter(chain.from_iterable(each), np.uint32))
+                    lengths.append(np.fromiter(map(len, each), np.int64))
+        each = [e.ids for e in self.normalizing.encode_batch(list(compress(words, kind == 2)), add_special_tokens=False)]
         ids.append(np.fromiter(chain.from_iterable(each), np.uint32))
         lengths.append(np.fromiter(map(len, each), np.int64))
         length = np.concatenate(lengths)
-        # Back from plain and other words to the order of their numbers.
-        order = np.argsort(np.argsort(~letters, kind="stable"))
+        # Back from the order of their kinds to that of their numbers.
+        order = np.argsort(np.argsort(kind, kind="stable"))
         begin = (len(self.ids) + np.cumsum(length) - length)[order]
         self.ids = np.concatenate([self.ids, *ids])
         self.length = np.concatenate([self.length, length[order]])
         self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
         self.begin = np.concatenate([self.begin, begin])
 
-    def _words(self, text: str) -> list[str]:
-        if any(s in text for s in self.special):
-            return text.replace("\n", " ").split(" ")
+    def _plain(self, text: str) -> tuple[str, bool]:
+        """The text in small letters and True, or as it is and False where these may change its tokens."""
         # The capital sigma has two small forms; the tokenizer always takes this one.
-        plain = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return self.STOP.sub(r" \g<0>", plain).replace("\n", " ").split(" ")
+        plain = text.replace("Σ", "σ").lower()
+        normal = text.isascii() or (unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", plain))
+        if normal and not any(s.lower() in plain for s in self.special):
+            return plain, True
+        return text, False
+
+    def _words(self, texts: list[str]) -> tuple[pa.LargeStringArray, np.ndarray]:
+        """Words of all texts in a row, and how many each text has.
+
+        A word starts at each white space and, in texts of small letters, where
+        letters end, for the tokenizer never joins a letter with what isn't one.
+        Each text has one word at least, if only an empty one.
+        """
+        plain, small = zip(*map(self._plain, texts), strict=True)
+        # With a space before each text.
+        parts = [t.encode() for t in plain]
+        data = b" ".join([b"", *parts])
+        begin = np.cumsum([0, *(len(t) + 1 for t in parts)])
+        kinds, code = np.frombuffer(data.translate(KINDS), np.uint8), np.frombuffer(data, np.uint8)
+        starts = kinds == 0
+        starts[1:] |= (kinds[1:] == 2) & (kinds[:-1] == 1)
+        if not data.isascii():
+            behind = np.flatnonzero((kinds[1:] == 2) & (kinds[:-1] == 3)) + 1
+            lead = code[behind - 2].astype(np.int64)
+            two = (lead >= 0xC2) & (lead < 0xE0)
+            starts[behind[two]] = LETTERS[(lead[two] & 31) << 6 | code[behind[two] - 1] & 63]
+        for k in np.flatnonzero(~np.array(small)):
+            starts[begin[k] : begin[k + 1]] = kinds[begin[k] : begin[k + 1]] == 0
+        places = np.flatnonzero(starts)
+        offsets = np.append(places, len(data))
+        words = pa.LargeStringArray.from_buffers(len(places), pa.py_buffer(offsets), pa.py_buffer(data))
+        return words, np.diff(np.searchsorted(places, begin))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each text followed by END_ID, and how many each has."""
         if len(self.number) > self.KEPT_WORDS:
             self._forget_rare()
-        words = [self._words(t) for t in texts]
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        kind = np.fromiter(map(self.number.__getitem__, chain.from_iterable(words)), np.int64, int(sizes.sum()))
+        words, sizes = self._words(texts)
+        found = words.dictionary_encode()
+        distinct = pc.utf8_ltrim(found.dictionary, WHITE).to_numpy(zero_copy_only=False)
+        kind = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))[found.indices.to_numpy()]
         self._learn()
         self.uses += np.bincount(kind, minlength=len(self.uses))
         length = self.length[kind]
         ends = np.cumsum(length)
-        # Every text has one word at least, if only an empty one.
         stops = ends[np.cumsum(sizes) - 1]
         total = np.diff(stops, prepend=0) + 1
         flat = self.ids[np.repeat(self.begin[kind] - (ends - length), length) + np.arange(int(length.sum()))]
@@ -249,8 +287,8 @@ def write_shards(docs: DataFrame, definition: str, path: str, doc_id: str = "doc
             return pd.DataFrame({"part": [part], "shard": [shard], "n_tokens": [len(ids)], "doc_ids": [names], "sizes": [sizes], "tokens": [tokens]})
 
         for rows in batches:
-            for k in range(0, len(rows), 256):
-                few = rows.iloc[k : k + 256]
+            # About as many characters at once as a shard has tokens, for texts may be long.
+            for _, few in rows.groupby(rows["text"].str.len().cumsum() // shard_tokens):
                 ids, sizes = tokenizer.encode(list(few["text"]))
                 held.append((ids, sizes, few["doc_id"].to_numpy(object)))
                 count += len(ids)

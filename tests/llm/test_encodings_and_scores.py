@@ -133,6 +133,21 @@ def test_frequent_words_stay_known_when_there_are_too_many(monkeypatch):
     assert asked.count("often") == 1 and len(words.number) < 8
 
 
+def test_words_are_learnt_without_the_signs_behind_them():
+    words = wavelet_tokens.WordTokenizer(vocabulary("word_bpe_49k.json").decode())
+    signs = [".", "...", "***", "!?", "(1)", "'s"]
+    texts = [f"{word}{sign}\tпривет{sign}" for word in ("often", "Seldom", "never") for sign in ["", *signs]]
+    ids, _ = words.encode(texts)
+    assert ids.tolist() == [i for t in texts for i in (*words.normalizing.encode(t, add_special_tokens=False).ids, 1)]
+    assert len(words.number) == 4 + len(signs)
+
+
+def test_letters_with_several_forms_get_the_tokenizers_ids():
+    words = wavelet_tokens.WordTokenizer(vocabulary("word_bpe_49k.json").decode())
+    for text in ["J\u030c, j\u030c.", "İ, i\u0307!", "E\u0301. É.", "ΑΣ. ας", "<|ENDOFTEXT|> A.", "A.<|endoftext|>B."]:
+        assert words.encode([text])[0].tolist() == [*words.normalizing.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_nearest_codes_match_a_full_scan(spark):
     rng = random.Random(6)
     codes = [rng.getrandbits(64) for _ in range(300)]
